@@ -60,6 +60,30 @@ def _window_start(days: int) -> Column:
     return F.col("applied_at") - F.make_dt_interval(F.lit(days))
 
 
+def lookback_pairs(apps: DataFrame, txns: DataFrame, lookback_days: int = LOOKBACK_DAYS,
+                   bucket_days: int = BUCKET_DAYS, include_lower: bool = True) -> DataFrame:
+    """Pairs (application, transaction) of the same client with the transaction in the look-back window.
+
+    The window is ``[applied_at - lookback_days, applied_at)``, or open at the
+    lower end when ``include_lower`` is false. It is an equi-join on
+    ``(client_id, bucket)`` plus the exact range as a residual condition, so no
+    nested loop is planned and a hot client spreads over many keys.
+    """
+    keys = apps.select(
+        "application_id", "client_id", "applied_at",
+        F.explode(F.sequence(_bucket(_window_start(lookback_days), bucket_days),
+                             _bucket(F.col("applied_at"), bucket_days))).alias("bucket"))
+    tx = txns.withColumnRenamed("client_id", "t_client_id").withColumn(
+        "t_bucket", _bucket(F.col("txn_ts"), bucket_days))
+    lower = (tx["txn_ts"] >= _window_start(lookback_days)) if include_lower \
+        else (tx["txn_ts"] > _window_start(lookback_days))
+    return keys.join(
+        tx,
+        (keys["client_id"] == tx["t_client_id"]) & (keys["bucket"] == tx["t_bucket"])
+        & lower & (tx["txn_ts"] < keys["applied_at"]),
+        "inner").drop("t_client_id", "t_bucket", "bucket")
+
+
 def lookback_aggregates(apps: DataFrame, txns: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """Windowed transaction measures per application, for applications with any transaction in 180 days.
 
@@ -67,23 +91,15 @@ def lookback_aggregates(apps: DataFrame, txns: DataFrame, bucket_days: int = BUC
     transactions. Returns one row per application that has at least one transaction
     in its 180-day window.
     """
-    keys = apps.select(
-        "application_id", "client_id", "applied_at",
-        F.explode(F.sequence(_bucket(_window_start(LOOKBACK_DAYS), bucket_days),
-                             _bucket(F.col("applied_at"), bucket_days))).alias("bucket"))
     parsed = F.from_json(F.col("details"), DETAILS)
     is_object = F.json_object_keys(F.col("details")).isNotNull()
     tx = txns.select(
-        F.col("client_id").alias("t_client_id"), "txn_ts", "amount", "direction", "category",
+        "client_id", "txn_ts", "amount", "direction", "category",
         F.when(is_object, parsed["merchant"]).alias("merchant"),
         F.when(is_object, parsed["channel"]).alias("channel"),
-        F.when(is_object, parsed["geo"]["city"]).alias("city"),
-        _bucket(F.col("txn_ts"), bucket_days).alias("t_bucket"))
-    joined = keys.join(
-        tx,
-        (keys["client_id"] == tx["t_client_id"]) & (keys["bucket"] == tx["t_bucket"])
-        & (tx["txn_ts"] >= _window_start(LOOKBACK_DAYS)) & (tx["txn_ts"] < keys["applied_at"]),
-        "inner")
+        F.when(is_object, parsed["geo"]["city"]).alias("city"))
+    joined = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx,
+                            LOOKBACK_DAYS, bucket_days)
     out = F.col("direction") == "out"
     inn = F.col("direction") == "in"
     w30 = F.col("txn_ts") >= _window_start(30)
@@ -149,3 +165,27 @@ def credit_features(apps: DataFrame, txns: DataFrame, clients: DataFrame,
         "inflow_coverage_90d": safe_ratio(F.col("in_sum_90d"), F.col("out_sum_90d")),
     })
     return df.select(*FEATURE_VIEW_COLUMNS)
+
+
+def client_spend_profile(apps: DataFrame, txns: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """Last-month outflow over monthly income and the night share of 90-day outflows.
+
+    A transaction counts when it precedes the application and its age in whole
+    days is at most 30 (or 90). Night uses the payload's local ``hour``
+    (23:00-05:59); a NULL hour is not night. Missing values become 0.
+    """
+    hour = F.when(F.json_object_keys(F.col("details")).isNotNull(),
+                  F.from_json(F.col("details"), DETAILS)["hour"])
+    tx = txns.filter(F.col("direction") == "out").select("client_id", "txn_ts", "amount", hour.alias("hour"))
+    pairs = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx,
+                           91, bucket_days, include_lower=False)
+    in30 = F.col("txn_ts") > _window_start(31)
+    aggs = pairs.groupBy("application_id").agg(
+        F.sum(F.when(in30, F.col("amount"))).alias("out_30"),
+        F.count("*").alias("n_90"),
+        F.count_if((F.col("hour") >= 23) | (F.col("hour") < 6)).alias("night_90"))
+    df = apps.select("application_id", "income").join(aggs, "application_id", "left")
+    util = F.coalesce(safe_ratio(F.col("out_30"), F.col("income")), F.lit(0.0))
+    util = F.when(F.col("out_30").isNull(), F.lit(0.0)).otherwise(util)
+    night = F.coalesce(safe_ratio(F.col("night_90"), F.col("n_90")), F.lit(0.0))
+    return df.select("application_id", util.alias("spend_util_30d"), night.alias("night_share_90d"))
