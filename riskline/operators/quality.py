@@ -16,24 +16,30 @@ def _violations(rules: list[tuple[str, Column]]) -> Column:
                                      for name, cond in rules]))
 
 
-APPLICATION_RULES = [
-    ("amount_not_positive", F.col("amount") <= 0),
-    ("term_not_allowed", ~F.col("term_months").isin(ALLOWED_TERMS)),
-    ("purpose_too_long", F.char_length("purpose") > 64),
-    ("employment_status_too_long", F.char_length("employment_status") > 32),
-]
-TRANSACTION_RULES = [
-    ("direction_not_allowed", ~F.col("direction").isin("in", "out")),
-    ("category_too_long", F.char_length("category") > 64),
-]
+def application_rules() -> list[tuple[str, Column]]:
+    """Declared rules of loan applications, in reporting order."""
+    return [
+        ("amount_not_positive", F.col("amount") <= 0),
+        ("term_not_allowed", ~F.col("term_months").isin(ALLOWED_TERMS)),
+        ("purpose_too_long", F.char_length("purpose") > 64),
+        ("employment_status_too_long", F.char_length("employment_status") > 32),
+    ]
+
+
+def transaction_rules() -> list[tuple[str, Column]]:
+    """Declared rules of account transactions, in reporting order."""
+    return [
+        ("direction_not_allowed", ~F.col("direction").isin("in", "out")),
+        ("category_too_long", F.char_length("category") > 64),
+    ]
 
 
 def check_constraints(apps: DataFrame, txns: DataFrame) -> DataFrame:
     """Distinct rows breaking at least one rule, with every rule each breaks."""
     a = apps.select(F.lit("loan_applications").alias("table_name"),
-                    F.col("application_id").alias("row_id"), _violations(APPLICATION_RULES).alias("violations"))
+                    F.col("application_id").alias("row_id"), _violations(application_rules()).alias("violations"))
     t = txns.select(F.lit("account_txns").alias("table_name"),
-                    F.col("txn_id").alias("row_id"), _violations(TRANSACTION_RULES).alias("violations"))
+                    F.col("txn_id").alias("row_id"), _violations(transaction_rules()).alias("violations"))
     return a.unionByName(t).filter(F.size("violations") > 0)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from riskline.functions.contract import APPROVAL_THRESHOLD
 from riskline.functions.expressions import month_name, rounded_share
 
-APPROVE = F.col("decision") == "approve"
+def approved() -> Column:
+    return F.col("decision") == "approve"
 
 
 def approval_rate(n_approved: Column, n: Column, places: int | None = None) -> Column:
@@ -34,7 +35,7 @@ def enrich_decisions(decisions: DataFrame, apps: DataFrame, clients: DataFrame |
 def approval_by(enriched: DataFrame, column: str) -> DataFrame:
     """Approval rate (3 places, half up) and decision count per value of ``column``."""
     return (enriched.groupBy(column)
-            .agg(F.count_if(APPROVE).alias("_approved"), F.count("*").alias("n_decisions"))
+            .agg(F.count_if(approved()).alias("_approved"), F.count("*").alias("n_decisions"))
             .select(column, approval_rate(F.col("_approved"), F.col("n_decisions"), 3).alias("approval_rate"),
                     "n_decisions")
             .orderBy(F.desc("approval_rate"), F.asc_nulls_first(column)))
@@ -70,8 +71,9 @@ def score_histogram(decisions: DataFrame, bins: int = 40) -> DataFrame:
     counts = decisions.groupBy("decision", b.alias("bin")).agg(F.count("*").alias("n_decisions"))
 
     def edge(k: Column) -> Column:
-        exact = (F.lit(lo).cast("decimal(38,0)") * F.lit(bins) + k.cast("decimal(38,0)") * F.lit(span))
-        return (exact / F.lit(bins * 1_000_000).cast("decimal(38,0)")).cast("double")
+        # lo + k*(hi-lo)/bins, as one exact integer numerator divided once in double
+        numerator = F.lit(lo).cast("long") * F.lit(bins) + k.cast("long") * F.lit(span).cast("long")
+        return numerator.cast("double") / F.lit(float(bins * 1_000_000))
 
     return counts.select("decision", "bin", edge(F.col("bin")).alias("bin_low"),
                          edge(F.col("bin") + 1).alias("bin_high"), "n_decisions")
@@ -143,7 +145,7 @@ def first_production_ids(apps: DataFrame, since: str = "2026-01-01 00:00:00", li
 def decision_kpis(decisions: DataFrame, start: str, end: str, last_n: int = 20_000) -> DataFrame:
     """Count and approval rate over a decided_at range and over the latest ``last_n`` rows."""
     def kpi(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count("*").alias("n_decisions"), F.count_if(APPROVE).alias("_a")).select(
+        return df.agg(F.count("*").alias("n_decisions"), F.count_if(approved()).alias("_a")).select(
             F.lit(name).alias("window"), "n_decisions",
             approval_rate(F.col("_a"), F.col("n_decisions")).alias("approval_rate"))
 
@@ -155,7 +157,7 @@ def decision_kpis(decisions: DataFrame, start: str, end: str, last_n: int = 20_0
 
 def daily_decisions(decisions: DataFrame) -> DataFrame:
     return (decisions.groupBy(F.to_date("decided_at").alias("day"))
-            .agg(F.count("*").alias("n_decisions"), F.count_if(APPROVE).alias("_a"))
+            .agg(F.count("*").alias("n_decisions"), F.count_if(approved()).alias("_a"))
             .select("day", "n_decisions", approval_rate(F.col("_a"), F.col("n_decisions")).alias("approval_rate")))
 
 
@@ -163,4 +165,4 @@ def daily_approved_volume(enriched: DataFrame) -> DataFrame:
     """Approved amount per day; NULL on a day with only declines."""
     return (enriched.groupBy(F.to_date("decided_at").alias("day"))
             .agg(F.count("*").alias("n_decisions"),
-                 F.sum(F.when(APPROVE, F.col("amount"))).cast("decimal(24,2)").alias("approved_amount")))
+                 F.sum(F.when(approved(), F.col("amount"))).cast("decimal(24,2)").alias("approved_amount")))

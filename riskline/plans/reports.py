@@ -140,3 +140,183 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.load_summary(tb.read_table(spark, tables_dir, "borrowers"),
                            tb.read_table(spark, tables_dir, "loan_applications"),
                            tb.read_table(spark, tables_dir, "account_txns"))
+
+
+# Reference SQL (DuckDB dialect) for the report jobs; tests compare the Spark
+# jobs with these. Rounding half up is written as floor(x * 10^k + 0.5) on
+# exact integer ratios.
+APPROVAL_BY_REGION_SQL = """
+WITH j AS (SELECT d.decision, b.region FROM decision_log d
+           JOIN (SELECT DISTINCT * FROM loan_applications) a USING (application_id)
+           JOIN borrowers b ON b.client_id = a.client_id)
+SELECT region, floor((count(*) FILTER (WHERE decision = 'approve')) * 1000.0 / count(*) + 0.5) / 1000 AS approval_rate,
+       count(*) AS n_decisions
+FROM j GROUP BY region ORDER BY approval_rate DESC
+"""
+
+APPROVAL_BY_PURPOSE_SQL = """
+WITH j AS (SELECT d.decision, a.purpose FROM decision_log d
+           JOIN (SELECT DISTINCT * FROM loan_applications) a USING (application_id))
+SELECT purpose, floor((count(*) FILTER (WHERE decision = 'approve')) * 1000.0 / count(*) + 0.5) / 1000 AS approval_rate,
+       count(*) AS n_decisions
+FROM j GROUP BY purpose ORDER BY approval_rate DESC
+"""
+
+DECISION_MIX_SQL = """
+SELECT model_version, decision, count(*) AS n_decisions FROM decision_log GROUP BY 1, 2
+"""
+
+SCORE_DISTRIBUTION_SQL = """
+SELECT round(score, 2)::DECIMAL(5,2) AS score_bucket, decision, count(*) AS n_decisions
+FROM decision_log GROUP BY 1, 2
+"""
+
+SCORE_HISTOGRAM_SQL = """
+WITH m AS (SELECT (min(score) * 1000000)::BIGINT AS lo, (max(score) * 1000000)::BIGINT AS hi FROM decision_log),
+b AS (SELECT d.decision,
+        CASE WHEN m.hi = m.lo THEN 0
+             ELSE least((((d.score * 1000000)::BIGINT - m.lo) * 40) // (m.hi - m.lo), 39) END AS bin, m.lo, m.hi
+      FROM decision_log d, m)
+SELECT decision, bin::INT AS bin, (lo * 40 + bin * (hi - lo))::DOUBLE / 40000000.0 AS bin_low,
+       (lo * 40 + (bin + 1) * (hi - lo))::DOUBLE / 40000000.0 AS bin_high, count(*) AS n_decisions
+FROM b GROUP BY decision, bin, lo, hi
+"""
+
+SHADOW_SUMMARY_SQL = """
+SELECT count(challenger_score) AS n_shadow,
+  round(avg(abs(score - challenger_score)), 4)::DOUBLE AS mean_abs_gap FROM decision_log
+"""
+
+RECENT_DECISIONS_SQL = """
+SELECT * FROM decision_log ORDER BY decision_id DESC LIMIT 50
+"""
+
+RECENT_SHADOW_DECISIONS_SQL = """
+SELECT * FROM decision_log WHERE challenger_score IS NOT NULL ORDER BY decision_id DESC LIMIT 10
+"""
+
+SCORE_SUMMARY_BY_MONTH_SQL = """
+SELECT strftime(decided_at, '%Y-%m') AS batch_name, count(*) AS n, avg(score::DOUBLE) AS mean,
+  stddev_samp(score::DOUBLE) AS std, min(score::DOUBLE) AS min,
+  quantile_cont(score::DOUBLE, 0.1) AS p10, quantile_cont(score::DOUBLE, 0.5) AS p50,
+  quantile_cont(score::DOUBLE, 0.9) AS p90, max(score::DOUBLE) AS max
+FROM decision_log GROUP BY 1
+"""
+
+REVIEW_BAND_SQL = """
+SELECT decision_id, application_id, score::DOUBLE AS score, abs(score - 0.157) <= 0.05 AS in_band
+FROM decision_log
+"""
+
+COHORT_DEFAULT_RATE_SQL = """
+SELECT date_trunc('month', applied_at)::DATE AS cohort_month, count(*) AS n_apps,
+  avg(has_default_12m::INT) AS default_rate
+FROM (SELECT DISTINCT * FROM loan_applications) WHERE has_default_12m IS NOT NULL GROUP BY 1
+"""
+
+FIRST_PRODUCTION_IDS_SQL = """
+SELECT DISTINCT application_id FROM loan_applications WHERE applied_at >= TIMESTAMP '2026-01-01'
+ORDER BY application_id LIMIT 5
+"""
+
+DECISION_KPIS_SQL = """
+SELECT 'range' AS "window", count(*) AS n_decisions, avg((decision = 'approve')::INT) AS approval_rate
+FROM decision_log WHERE decided_at >= TIMESTAMP '2026-05-03' AND decided_at < TIMESTAMP '2026-08-01'
+UNION ALL
+SELECT 'latest', count(*), avg((decision = 'approve')::INT)
+FROM (SELECT * FROM decision_log ORDER BY decision_id DESC LIMIT 20000)
+"""
+
+DAILY_DECISIONS_SQL = """
+SELECT decided_at::DATE AS day, count(*) AS n_decisions, avg((decision = 'approve')::INT) AS approval_rate
+FROM decision_log GROUP BY 1
+"""
+
+DAILY_APPROVED_VOLUME_SQL = """
+SELECT d.decided_at::DATE AS day, count(*) AS n_decisions,
+  sum(a.amount) FILTER (WHERE d.decision = 'approve') AS approved_amount
+FROM decision_log d JOIN (SELECT DISTINCT * FROM loan_applications) a USING (application_id) GROUP BY 1
+"""
+
+LATEST_MODEL_VERSION_SQL = """
+SELECT model_name, max(version) AS version FROM model_versions GROUP BY 1
+"""
+
+ALIAS_RESOLUTION_SQL = """
+SELECT model_name, alias, version, coalesce(threshold, 0.35) AS threshold, test_auc FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_name, alias ORDER BY registered_at DESC, version DESC) AS rn
+  FROM model_versions WHERE alias IS NOT NULL) WHERE rn = 1
+"""
+
+_LATEST_DRIFT = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_name ORDER BY event_id DESC) AS rn
+               FROM monitoring_log WHERE report_type = 'data_drift') WHERE rn = 1
+"""
+
+MEAN_SCORE_BY_MONTH_SQL = f"""
+SELECT strptime(batch_name || '-01', '%Y-%m-%d')::DATE AS month_start,
+  json_extract(metrics, '$.score.mean')::DOUBLE AS mean_score
+FROM ({_LATEST_DRIFT}) WHERE regexp_full_match(batch_name, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+"""
+
+QUALITY_BY_MONTH_SQL = """
+SELECT batch_name, json_extract(metrics, '$.n_rows')::BIGINT AS n_rows,
+  round(json_extract_string(metrics, '$.missing_income')::DECIMAL(38,18), 3)::DOUBLE AS missing_income,
+  round(json_extract_string(metrics, '$.missing_employment_status')::DECIMAL(38,18), 3)::DOUBLE
+    AS missing_employment_status
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_name ORDER BY event_id DESC) AS rn
+      FROM monitoring_log WHERE report_type = 'data_quality') WHERE rn = 1)
+"""
+
+LATEST_DRIFT_STATUS_SQL = """
+WITH d AS (SELECT * FROM monitoring_log WHERE report_type = 'data_drift')
+SELECT (SELECT json_extract(metrics, '$.share_drifted')::DOUBLE FROM d ORDER BY event_id DESC LIMIT 1) AS latest_share,
+  (SELECT max(batch_name) FROM d) AS latest_batch,
+  (SELECT drift_detected::INT FROM d WHERE batch_name = (SELECT max(batch_name) FROM d)
+   ORDER BY event_id DESC LIMIT 1) AS drift_flag
+"""
+
+EVENTS_PER_BATCH_SQL = """
+SELECT batch_name, count(*) AS n_events FROM monitoring_log WHERE report_type = 'data_drift' GROUP BY 1
+"""
+
+RETRAIN_SIGNAL_SQL = """
+WITH l AS (SELECT coalesce((SELECT json_extract(metrics, '$.share_drifted')::DOUBLE FROM monitoring_log
+                            WHERE report_type = 'data_drift' ORDER BY event_id DESC LIMIT 1), 0.0) AS s)
+SELECT s AS latest_share, s >= 0.3 AS retrain FROM l
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'loan_applications' AS table_name, application_id AS row_id, client_id
+FROM (SELECT DISTINCT * FROM loan_applications) WHERE client_id NOT IN (SELECT client_id FROM borrowers)
+UNION ALL
+SELECT 'account_txns', txn_id, client_id
+FROM (SELECT DISTINCT * FROM account_txns) WHERE client_id NOT IN (SELECT client_id FROM borrowers)
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT 'borrowers' AS table_name, client_id AS key_value, count(*) AS n_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM borrowers b2 WHERE b2.client_id = b.client_id)) AS n_variants
+FROM borrowers b GROUP BY client_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'loan_applications', application_id, count(*), count(DISTINCT (client_id, applied_at, amount, term_months,
+  purpose, income, employment_status, age, credit_history_months, num_open_loans, has_default_12m))
+FROM loan_applications GROUP BY application_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'account_txns', txn_id, count(*), count(DISTINCT (client_id, txn_ts, amount, direction, category, details))
+FROM account_txns GROUP BY txn_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'decision_log', decision_id, count(*), count(DISTINCT (application_id, model_version, score, decision,
+  challenger_score, decided_at))
+FROM decision_log GROUP BY decision_id HAVING count(*) >= 2
+"""
+
+LOAD_SUMMARY_SQL = """
+SELECT 'borrowers' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM borrowers)) AS n_rows,
+  NULL::DOUBLE AS default_rate
+UNION ALL
+SELECT 'loan_applications', (SELECT count(*) FROM (SELECT DISTINCT * FROM loan_applications)),
+  (SELECT avg(has_default_12m::INT) FROM (SELECT DISTINCT * FROM loan_applications))
+UNION ALL
+SELECT 'account_txns', (SELECT count(*) FROM (SELECT DISTINCT * FROM account_txns)), NULL
+"""

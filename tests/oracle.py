@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -51,6 +52,11 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, datetime.datetime) != isinstance(b, datetime.datetime) and \
+            isinstance(a, datetime.date) and isinstance(b, datetime.date):
+        da = a.date() if isinstance(a, datetime.datetime) else a
+        db = b.date() if isinstance(b, datetime.datetime) else b
+        return da == db
     if hasattr(a, "replace") and hasattr(a, "tzinfo") and hasattr(b, "tzinfo"):
         return a.replace(tzinfo=None) == b.replace(tzinfo=None)
     return a == b
