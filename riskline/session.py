@@ -59,3 +59,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a writing job, under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, "riskline-work", job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one expensive input (such as the feature view) feeds several
+    jobs; the checkpoint survives the loss of an executor, unlike a cache.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
