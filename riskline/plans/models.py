@@ -235,3 +235,20 @@ def monitor_batches(spark: SparkSession, tables_dir: str, created_at: str = "202
     path = os.path.join(work_dir(spark, "monitoring"), "monitoring_log", "append-0")
     rows.write.mode("errorifexists").parquet(path)
     return spark.read.schema(tb.SCHEMAS["monitoring_log"]).parquet(path)
+
+
+def stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications scored as they arrive on a stream, the production model resolved per micro-batch."""
+    from riskline.streaming import decisions as sd
+
+    store = work_dir(spark, "models")
+    root = work_dir(spark, "stream_decisions")
+
+    def resolve():
+        return _model_for_alias(spark, tables_dir, store, "production")
+
+    def score(features: DataFrame, champion) -> DataFrame:
+        return score_requests(features, champion, None)
+
+    return sd.stream_decisions(spark, tables_dir, root, tb.transactions(spark, tables_dir),
+                               tb.borrowers(spark, tables_dir), resolve, score)
