@@ -140,13 +140,18 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+# Marker a quoted empty field reads as, so an empty text stays distinct from NULL (an unquoted empty field).
+EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read headerless CSV written by :func:`write_csv` back with the declared schema."""
     text_schema = ", ".join(
         f"`{f.name}` {'string' if f.dataType.typeName() in ('boolean', 'timestamp_ntz') else f.dataType.simpleString()}"
         for f in schema.fields)
     raw = (spark.read.schema(text_schema).option("header", False).option("quote", '"').option("escape", '"')
-           .option("nullValue", "").option("multiLine", True).option("mode", "FAILFAST")
+           .option("nullValue", "").option("emptyValue", EMPTY_MARK)
+           .option("multiLine", True).option("mode", "FAILFAST")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     cols = []
@@ -156,6 +161,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
             c = F.when(c == "t", F.lit(True)).when(c == "f", F.lit(False))
         elif f.dataType.typeName() == "timestamp_ntz":
             c = F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        elif f.dataType.typeName() == "string":
+            c = F.when(c == EMPTY_MARK, F.lit("")).otherwise(c)
         cols.append(c.cast(f.dataType).alias(f.name))
     return raw.select(*cols)
 
