@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from riskline.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -145,5 +146,6 @@ def alert_notifications(alerts: DataFrame, evaluated_until: DataFrame) -> DataFr
     ``evaluated_until`` gives, per rule, the last evaluated time; alerts still
     firing then are followed up to it.
     """
+    ship_package(alerts.sparkSession)
     firing = alerts.filter(F.col("firing_at").isNotNull()).join(evaluated_until, "rule", "inner")
     return firing.groupBy("rule").applyInPandas(_notify, NOTIFICATION_SCHEMA)

@@ -11,6 +11,7 @@ from riskline.functions.contract import APPROVAL_THRESHOLD
 from riskline.functions.stats import normal_two_sided_p
 from riskline.operators.evaluation import business_summary, roc_auc_gini
 from riskline.operators.ordered import running_sums
+from riskline.session import ship_package
 
 Z_975 = 1.96  # two-sided 5 % critical value used by the sizing rule
 Z_POWER_80 = 0.8416212335729143  # standard normal quantile of 0.8
@@ -86,6 +87,7 @@ def segment_test_duration(apps: DataFrame, sizes: DataFrame, by: list[str], hold
 
 def arm_readout(rows: DataFrame, threshold: float = APPROVAL_THRESHOLD) -> DataFrame:
     """Per arm (A, B): approval, bad rate, mean score and cost; pooled z test of approval rates."""
+    ship_package(rows.sparkSession)
     per_arm = business_summary(rows, "y", "score", "amount", threshold, by=["arm"])
     stats = per_arm.select("arm", "n", "n_approved").groupBy().pivot("arm", ["A", "B"]).agg(
         F.first("n").alias("n"), F.first("n_approved").alias("k"))

@@ -34,7 +34,10 @@ SUM_TYPE = T.DecimalType(22, 2)
 
 
 def parse_details(txns: DataFrame) -> DataFrame:
-    """Typed payload fields; an absent or null key, or a payload that is not an object, gives NULL."""
+    """Typed payload fields per transaction; an absent or null key, or a payload that is not an object, gives NULL.
+
+    Identical copies of a transaction give one row (de-duplicated after projection).
+    """
     parsed = F.from_json(F.col("details"), DETAILS)
     is_object = F.json_object_keys(F.col("details")).isNotNull()
     fields = {
@@ -42,7 +45,7 @@ def parse_details(txns: DataFrame) -> DataFrame:
         "hour": parsed["hour"], "city": parsed["geo"]["city"], "country": parsed["geo"]["country"],
     }
     cols = [F.when(is_object, expr).alias(name) for name, expr in fields.items()]
-    return txns.select("txn_id", *cols)
+    return txns.select("txn_id", *cols).distinct()
 
 
 def eligible_applications(apps: DataFrame, scoring_from: str = SCORING_FROM) -> DataFrame:
@@ -87,17 +90,18 @@ def lookback_pairs(apps: DataFrame, txns: DataFrame, lookback_days: int = LOOKBA
 def lookback_aggregates(apps: DataFrame, txns: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """Windowed transaction measures per application, for applications with any transaction in 180 days.
 
-    ``apps`` needs application_id, client_id, applied_at; ``txns`` the de-duplicated
-    transactions. Returns one row per application that has at least one transaction
-    in its 180-day window.
+    ``apps`` needs application_id, client_id, applied_at; ``txns`` are the
+    transactions as landed (identical copies are counted once here). Returns one
+    row per application that has at least one transaction in its 180-day window.
     """
+    # One parse per payload; a payload that is not an object parses to NULL fields.
     parsed = F.from_json(F.col("details"), DETAILS)
-    is_object = F.json_object_keys(F.col("details")).isNotNull()
+    # Identical copies are removed after projecting to the few fields used, so
+    # the (possibly kB-long) payload never crosses a shuffle.
     tx = txns.select(
-        "client_id", "txn_ts", "amount", "direction", "category",
-        F.when(is_object, parsed["merchant"]).alias("merchant"),
-        F.when(is_object, parsed["channel"]).alias("channel"),
-        F.when(is_object, parsed["geo"]["city"]).alias("city"))
+        "txn_id", "client_id", "txn_ts", "amount", "direction", "category",
+        parsed["merchant"].alias("merchant"), parsed["channel"].alias("channel"),
+        parsed["geo"]["city"].alias("city")).distinct()
     joined = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx,
                             LOOKBACK_DAYS, bucket_days)
     out = F.col("direction") == "out"
@@ -133,8 +137,9 @@ def credit_features(apps: DataFrame, txns: DataFrame, clients: DataFrame,
                     bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """The 32-column feature view: one row per eligible application.
 
-    ``apps`` and ``txns`` must already have identical copies removed
-    (see :func:`riskline.sources.tables.distinct_rows`). With
+    ``apps`` must have identical copies removed (see
+    :func:`riskline.sources.tables.distinct_rows`); identical copies of
+    transactions are removed here, after projection. With
     ``integer_shares=True`` the night and mobile shares are truncated integer
     quotients, as the original database computed them.
     """
@@ -174,9 +179,9 @@ def client_spend_profile(apps: DataFrame, txns: DataFrame, bucket_days: int = BU
     days is at most 30 (or 90). Night uses the payload's local ``hour``
     (23:00-05:59); a NULL hour is not night. Missing values become 0.
     """
-    hour = F.when(F.json_object_keys(F.col("details")).isNotNull(),
-                  F.from_json(F.col("details"), DETAILS)["hour"])
-    tx = txns.filter(F.col("direction") == "out").select("client_id", "txn_ts", "amount", hour.alias("hour"))
+    hour = F.from_json(F.col("details"), DETAILS)["hour"]
+    tx = txns.filter(F.col("direction") == "out").select(
+        "txn_id", "client_id", "txn_ts", "amount", hour.alias("hour")).distinct()
     pairs = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx,
                            91, bucket_days, include_lower=False)
     in30 = F.col("txn_ts") > _window_start(31)

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from riskline.session import ship_package
 
 PERIOD = 12
 SEASONAL_MIN_POINTS = 24
@@ -104,6 +105,7 @@ def _forecast_group(horizon: int):
 
 def forecast_default_rate(series: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecast each segment's monthly default rate ``horizon`` months past its last month."""
+    ship_package(series.sparkSession)
     return series.groupBy("segment").applyInPandas(_forecast_group(horizon), FORECAST_SCHEMA)
 
 
@@ -125,4 +127,5 @@ def _backtest_group(holdout: int):
 
 def forecast_backtest(series: DataFrame, holdout: int = 6) -> DataFrame:
     """Refit without the last ``holdout`` months; mean absolute percentage error against them."""
+    ship_package(series.sparkSession)
     return series.groupBy("segment").applyInPandas(_backtest_group(holdout), BACKTEST_SCHEMA)

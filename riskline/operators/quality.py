@@ -35,12 +35,15 @@ def transaction_rules() -> list[tuple[str, Column]]:
 
 
 def check_constraints(apps: DataFrame, txns: DataFrame) -> DataFrame:
-    """Distinct rows breaking at least one rule, with every rule each breaks."""
+    """Distinct rows breaking at least one rule, with every rule each breaks.
+
+    Identical copies collapse after projection to (table, row id, violations).
+    """
     a = apps.select(F.lit("loan_applications").alias("table_name"),
                     F.col("application_id").alias("row_id"), _violations(application_rules()).alias("violations"))
     t = txns.select(F.lit("account_txns").alias("table_name"),
                     F.col("txn_id").alias("row_id"), _violations(transaction_rules()).alias("violations"))
-    return a.unionByName(t).filter(F.size("violations") > 0)
+    return a.unionByName(t).filter(F.size("violations") > 0).distinct()
 
 
 def orphan_rows(apps: DataFrame, txns: DataFrame, clients: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def orphan_rows(apps: DataFrame, txns: DataFrame, clients: DataFrame) -> DataFra
         F.lit("loan_applications").alias("table_name"), F.col("application_id").alias("row_id"), "client_id")
     t = txns.join(ids, "client_id", "left_anti").select(
         F.lit("account_txns").alias("table_name"), F.col("txn_id").alias("row_id"), "client_id")
-    return a.unionByName(t)
+    return a.unionByName(t).distinct()
 
 
 def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

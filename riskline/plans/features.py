@@ -11,19 +11,19 @@ from riskline.sources import tables as tb
 
 def credit_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point-in-time credit features per eligible application."""
-    return feat.credit_features(tb.applications(spark, tables_dir), tb.transactions(spark, tables_dir),
+    return feat.credit_features(tb.applications(spark, tables_dir), tb.raw_transactions(spark, tables_dir),
                                 tb.borrowers(spark, tables_dir))
 
 
 def credit_features_integer_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature view with night and mobile shares as truncated integer quotients."""
-    return feat.credit_features(tb.applications(spark, tables_dir), tb.transactions(spark, tables_dir),
+    return feat.credit_features(tb.applications(spark, tables_dir), tb.raw_transactions(spark, tables_dir),
                                 tb.borrowers(spark, tables_dir), integer_shares=True)
 
 
 def parse_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fields of each transaction's JSON payload, one row per txn_id."""
-    return feat.parse_details(tb.transactions(spark, tables_dir))
+    return feat.parse_details(tb.raw_transactions(spark, tables_dir))
 
 
 def production_features(spark: SparkSession, tables_dir: str, since: str) -> DataFrame:
@@ -33,7 +33,7 @@ def production_features(spark: SparkSession, tables_dir: str, since: str) -> Dat
     only the transactions of those clients' windows are joined.
     """
     apps = tb.applications(spark, tables_dir).filter(F.col("applied_at") >= F.lit(since).cast("timestamp_ntz"))
-    return feat.credit_features(apps, tb.transactions(spark, tables_dir), tb.borrowers(spark, tables_dir))
+    return feat.credit_features(apps, tb.raw_transactions(spark, tables_dir), tb.borrowers(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating what

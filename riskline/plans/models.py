@@ -189,7 +189,7 @@ def score_applications(spark: SparkSession, tables_dir: str, decided_at: str = "
     requested = tb.read_table(spark, tables_dir, "score_payloads").select("application_id").dropna().distinct()
     apps = tb.applications(spark, tables_dir).join(requested, "application_id", "left_semi")
     from riskline.operators.features import credit_features
-    features = credit_features(apps, tb.transactions(spark, tables_dir), tb.borrowers(spark, tables_dir))
+    features = credit_features(apps, tb.raw_transactions(spark, tables_dir), tb.borrowers(spark, tables_dir))
     if champion is None:
         from riskline.operators.scoring import fallback_scoring
         scored = fallback_scoring(features)
@@ -250,5 +250,5 @@ def stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     def score(features: DataFrame, champion) -> DataFrame:
         return score_requests(features, champion, None)
 
-    return sd.stream_decisions(spark, tables_dir, root, tb.transactions(spark, tables_dir),
+    return sd.stream_decisions(spark, tables_dir, root, tb.raw_transactions(spark, tables_dir),
                                tb.borrowers(spark, tables_dir), resolve, score)

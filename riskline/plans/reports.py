@@ -122,11 +122,11 @@ def retrain_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qa.check_constraints(tb.applications(spark, tables_dir), tb.transactions(spark, tables_dir))
+    return qa.check_constraints(tb.applications(spark, tables_dir), tb.raw_transactions(spark, tables_dir))
 
 
 def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qa.orphan_rows(tb.applications(spark, tables_dir), tb.transactions(spark, tables_dir),
+    return qa.orphan_rows(tb.applications(spark, tables_dir), tb.raw_transactions(spark, tables_dir),
                           tb.borrowers(spark, tables_dir))
 
 

@@ -69,3 +69,34 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs, grouped maps) once per application.
+
+    The package is zipped into the shared work folder and added with
+    ``addPyFile``, so executors receive it through Spark itself whatever the
+    driver's working directory or the cluster's Python path.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), "riskline-code", uuid.uuid4().hex)
+    if "://" in target and not target.startswith("file:"):
+        staging = tempfile.mkdtemp(prefix="riskline-code-")
+        archive = shutil.make_archive(os.path.join(staging, "riskline"), "zip",
+                                      os.path.dirname(package_dir), "riskline")
+    else:
+        local = target[len("file:"):] if target.startswith("file:") else target
+        os.makedirs(local, exist_ok=True)
+        archive = shutil.make_archive(os.path.join(local, "riskline"), "zip",
+                                      os.path.dirname(package_dir), "riskline")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -92,11 +92,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
     """Drop identical copies, keeping one.
 
-    When copies are known to share ``key`` (and rows equal in the key are
-    copies), de-duplicating on that single column shuffles only the key's hash,
-    which is far cheaper than hashing and comparing whole rows.
+    Planned as a hash aggregate over the row's columns (map-side partial
+    de-duplication, then one shuffle). ``key`` is accepted for callers that
+    know the identifying column; rows equal in it are identical copies, so the
+    whole-row distinct gives the same rows.
     """
-    return df.dropDuplicates([key]) if key else df.dropDuplicates()
+    return df.distinct()
 
 
 def applications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +110,11 @@ def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_rows(read_table(spark, tables_dir, "account_txns"), "txn_id")
 
 
+def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account transactions as landed (copies included), for jobs that de-duplicate after projecting."""
+    return read_table(spark, tables_dir, "account_txns")
+
+
 def borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "borrowers")
 
