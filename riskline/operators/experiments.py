@@ -113,3 +113,44 @@ def normal_quantile(p: float) -> float:
         else:
             hi = mid
     return (lo + hi) / 2
+
+
+UPLIFT_COVARIATES = ["risk", "amount", "income", "term_months", "age", "credit_history_months", "num_open_loans"]
+
+
+def two_model_uplift(rows: DataFrame, covariates: list[str] = UPLIFT_COVARIATES, folds: int = 3,
+                     rounds: int = 200, depth: int = 3, rate: float = 0.05, seed: int = 42,
+                     id_col: str = "application_id") -> DataFrame:
+    """Out-of-fold conversion probabilities under treatment and control, their difference and own-arm score.
+
+    Rows are split into ``folds`` by a seeded hash of the id. For each fold, one
+    boosted model per arm is fitted on that arm's rows outside the fold, and
+    both models score every row of the fold.
+    """
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    # Trees split on a sentinel for missing values.
+    prepared = rows.select(id_col, "treatment", F.col("converted").cast("double").alias("label"),
+                           *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in covariates]) \
+        .withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(folds)).cast("int"))
+    data = VectorAssembler(inputCols=covariates, outputCol="features").transform(prepared)
+    parts = []
+    for k in range(folds):
+        held = data.filter(F.col("fold") == k)
+        scored = held.select(id_col, "treatment", "label")
+        for arm, name in [(1, "p_treated"), (0, "p_control")]:
+            train = data.filter((F.col("fold") != k) & (F.col("treatment") == arm))
+            model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed,
+                                  checkpointInterval=10).fit(train)
+            preds = model.transform(held).select(id_col, vector_to_array("probability")[1].alias(name))
+            scored = scored.join(preds, id_col, "inner")
+        parts.append(scored)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(id_col, "treatment", F.col("label").cast("int").alias("converted"), "p_treated", "p_control",
+                      (F.col("p_treated") - F.col("p_control")).alias("uplift"),
+                      F.when(F.col("treatment") == 1, F.col("p_treated")).otherwise(F.col("p_control"))
+                      .alias("own_arm_score"))

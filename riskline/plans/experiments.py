@@ -9,6 +9,7 @@ from riskline.operators import experiments as ex
 from riskline.operators import scoring as sc
 from riskline.plans.evaluation import scored_outcomes
 from riskline.plans.scoring import SCORECARD_SCORES_SQL
+from riskline.session import materialize
 from riskline.sources import tables as tb
 
 
@@ -111,3 +112,15 @@ SELECT region, daily_volume, n_per_arm,
 FROM s JOIN v USING (region)
 """.replace("{sizes}", SEGMENT_SAMPLE_SIZE_SQL)
 
+
+
+def two_model_uplift(spark: SparkSession, tables_dir: str, rounds: int = 40) -> DataFrame:
+    """Per arm, out-of-fold boosted conversion models; treated and control probabilities and uplift.
+
+    Six boosted fits run per call, so rounds default to 40 here (200 in the operator).
+    """
+    apps = tb.applications(spark, tables_dir)
+    rows = _experiment_rows(spark, tables_dir).join(
+        apps.select("application_id", "amount", "income", "term_months", "age", "credit_history_months",
+                    "num_open_loans"), "application_id", "inner")
+    return ex.two_model_uplift(materialize(rows), rounds=rounds)
