@@ -85,3 +85,14 @@ SELECT e.application_id, e.client_id, e.applied_at, e.purpose,
 FROM elig e JOIN agg g USING (application_id)
 LEFT JOIN borrowers b ON b.client_id = e.client_id
 """
+
+PARSE_DETAILS_SQL = """
+SELECT DISTINCT txn_id,
+  CASE WHEN json_type(details) = 'OBJECT' THEN json_extract_string(details, '$.merchant') END AS merchant,
+  CASE WHEN json_type(details) = 'OBJECT' THEN json_extract_string(details, '$.channel') END AS channel,
+  CASE WHEN json_type(details) = 'OBJECT' THEN TRY_CAST(json_extract(details, '$.mcc') AS INT) END AS mcc,
+  CASE WHEN json_type(details) = 'OBJECT' THEN TRY_CAST(json_extract(details, '$.hour') AS INT) END AS hour,
+  CASE WHEN json_type(details) = 'OBJECT' THEN json_extract_string(details, '$.geo.city') END AS city,
+  CASE WHEN json_type(details) = 'OBJECT' THEN json_extract_string(details, '$.geo.country') END AS country
+FROM account_txns
+"""

@@ -92,3 +92,14 @@ def recent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten latest ingested alerts."""
     alerts = ld.ingest_alerts(tb.read_table(spark, tables_dir, "alert_webhooks"))
     return alerts.orderBy(F.desc("received_at")).limit(10)
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose result is a plain read of the input.
+CSV_INTERCHANGE_SQL = "SELECT DISTINCT * FROM loan_applications"
+READ_EVOLVED_DECISION_LOG_SQL = "SELECT * FROM decision_log"
+
+COMPACT_MONITORING_LOG_SQL = """
+SELECT event_id, batch_name, report_type, drift_detected, metrics, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_name, report_type ORDER BY event_id DESC) AS rn
+  FROM monitoring_log) WHERE rn = 1
+"""

@@ -320,3 +320,38 @@ SELECT 'loan_applications', (SELECT count(*) FROM (SELECT DISTINCT * FROM loan_a
 UNION ALL
 SELECT 'account_txns', (SELECT count(*) FROM (SELECT DISTINCT * FROM account_txns)), NULL
 """
+
+CHECK_CONSTRAINTS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM loan_applications), t AS (SELECT DISTINCT * FROM account_txns),
+v AS (
+  SELECT 'loan_applications' AS table_name, application_id AS row_id, list_filter([
+    CASE WHEN amount <= 0 THEN 'amount_not_positive' END,
+    CASE WHEN term_months NOT IN (6, 12, 24, 36, 48, 60) THEN 'term_not_allowed' END,
+    CASE WHEN length(purpose) > 64 THEN 'purpose_too_long' END,
+    CASE WHEN length(employment_status) > 32 THEN 'employment_status_too_long' END], lambda x: x IS NOT NULL)
+    AS violations FROM a
+  UNION ALL
+  SELECT 'account_txns', txn_id, list_filter([
+    CASE WHEN direction NOT IN ('in', 'out') THEN 'direction_not_allowed' END,
+    CASE WHEN length(category) > 64 THEN 'category_too_long' END], lambda x: x IS NOT NULL) FROM t)
+SELECT * FROM v WHERE len(violations) > 0
+"""
+
+DRIFT_BY_MONTH_SQL = f"""
+SELECT batch_name, event_id, json_extract(metrics, '$.share_drifted')::DOUBLE AS share_drifted,
+  list_transform(json_extract(metrics, '$.top_drifted')::JSON[],
+                 lambda p: {{'name': json_extract_string(p, '$[0]'), 'value': json_extract(p, '$[1]')::DOUBLE}})
+    AS top_drifted
+FROM ({_LATEST_DRIFT})
+"""
+
+MONITORING_HISTORY_SQL = """
+SELECT event_id, batch_name, json_extract(metrics, '$.share_drifted')::DOUBLE AS share_drifted,
+  json_extract(metrics, '$.score.mean')::DOUBLE AS mean_score,
+  CASE WHEN len(json_extract(metrics, '$.top_drifted')::JSON[]) > 0 THEN array_to_string(list_transform(
+    json_extract(metrics, '$.top_drifted')::JSON[],
+    lambda p: json_extract_string(p, '$[0]') || ':' ||
+      round(json_extract_string(p, '$[1]')::DECIMAL(38,18), 2)::DECIMAL(38,2)::VARCHAR), ', ') END AS top_drifted,
+  created_at
+FROM monitoring_log WHERE report_type = 'data_drift'
+"""

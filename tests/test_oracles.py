@@ -51,6 +51,19 @@ CASES = [
     ("experiments", "experiment_summary", []),
     ("experiments", "segment_sample_size", ["region"]),
     ("experiments", "segment_test_duration", ["region"]),
+    ("monitoring", "column_drift", ["batch_name", "column_name"]),
+    ("monitoring", "dataset_drift", ["batch_name"]),
+    ("monitoring", "top_drifted_features", ["batch_name", "rank"]),
+    ("scoring", "score_payload_batch", ["payload_id"]),
+    ("scoring", "client_spend_profile", ["application_id"]),
+    ("scoring", "assign_arms", ["application_id"]),
+    ("features", "parse_details", ["txn_id"]),
+    ("reports", "check_constraints", ["table_name", "row_id"]),
+    ("reports", "drift_by_month", ["batch_name"]),
+    ("reports", "monitoring_history", ["event_id"]),
+    ("landing", "compact_monitoring_log", ["batch_name", "report_type"]),
+    ("landing", "csv_interchange", ["application_id"]),
+    ("landing", "read_evolved_decision_log", ["decision_id"]),
     ("streams", "request_rate", ["window_start", "handler", "status_class"]),
     ("streams", "error_rate", ["window_start"]),
     ("streams", "latency_quantiles", ["window_start"]),
@@ -66,7 +79,7 @@ def test_matches_reference_sql(spark, sf001, module, name, key):
     assert_same(getattr(mod, name)(spark, sf001), duck(sf001, sql), key, rel=1e-7)
 
 
-ODD_CASES = [c for c in CASES if c[0] in ("features", "reports", "evaluation", "scoring")]
+ODD_CASES = [c for c in CASES if c[0] in ("features", "reports", "evaluation", "scoring", "monitoring")]
 
 
 @pytest.mark.parametrize("module,name,key", ODD_CASES, ids=[c[1] for c in ODD_CASES])
