@@ -9,10 +9,12 @@ Plan shape (designed for a fact table of billions of transactions where one
 client may hold a tenth of them):
 
 * the payload is parsed once, before the join, into the three fields used;
-* the interval join is an equi-join on ``(client_id, time bucket)``: each
-  application is replicated over the at most seven 30-day buckets its 180-day
-  window touches, so a very active client's transactions are spread over many
-  join keys instead of one, and adaptive execution can still split a hot key;
+* the interval join is an equi-join on ``(client_id, time bucket, salt)``:
+  each application is replicated over the at most seven 30-day buckets its
+  180-day window touches, so a very active client's transactions are spread
+  over many join keys instead of one; a (client, bucket) key that still holds
+  more than a task's budget of rows is salted (its transactions spread by a
+  hash of the id, its applications replicated per salt);
 * it is an inner join, so either side of a skewed key can be split; clients
   without transactions are restored by the left join to the applications;
 * one aggregate computes all thirteen windowed measures per application.
@@ -63,31 +65,60 @@ def _window_start(days: int) -> Column:
     return F.col("applied_at") - F.make_dt_interval(F.lit(days))
 
 
+# Transactions per join task above which a (client, bucket) key is split across salts.
+ROWS_PER_KEY = 2_000_000
+
+
+def hot_keys(txns: DataFrame, bucket_days: int = BUCKET_DAYS, rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
+    """(client, bucket) keys holding more than ``rows_per_key`` transactions, with a salt count each.
+
+    Counted on the landed rows (two columns, partial aggregation), as the count
+    only balances work. The result has at most ``total rows / rows_per_key``
+    rows, which is the bound that makes it safe to broadcast.
+    """
+    counts = txns.groupBy(F.col("client_id").alias("t_client_id"),
+                          _bucket(F.col("txn_ts"), bucket_days).alias("t_bucket")).agg(F.count("*").alias("_n"))
+    return counts.filter(F.col("_n") > rows_per_key).select(
+        "t_client_id", "t_bucket", F.ceil(F.col("_n") / F.lit(rows_per_key)).cast("int").alias("_salts"))
+
+
 def lookback_pairs(apps: DataFrame, txns: DataFrame, lookback_days: int = LOOKBACK_DAYS,
-                   bucket_days: int = BUCKET_DAYS, include_lower: bool = True) -> DataFrame:
+                   bucket_days: int = BUCKET_DAYS, include_lower: bool = True,
+                   rows_per_key: int = ROWS_PER_KEY, hot: DataFrame | None = None) -> DataFrame:
     """Pairs (application, transaction) of the same client with the transaction in the look-back window.
 
     The window is ``[applied_at - lookback_days, applied_at)``, or open at the
     lower end when ``include_lower`` is false. It is an equi-join on
-    ``(client_id, bucket)`` plus the exact range as a residual condition, so no
-    nested loop is planned and a hot client spreads over many keys.
+    ``(client_id, bucket, salt)`` plus the exact range as a residual condition,
+    so no nested loop is planned. Keys with more than ``rows_per_key``
+    transactions are split: their transactions spread over salts by a hash of
+    the transaction id, and their applications are replicated once per salt.
+    ``hot`` may be given (see :func:`hot_keys`) when it can be counted more
+    cheaply than from ``txns``.
     """
+    hot = F.broadcast(hot if hot is not None else hot_keys(txns, bucket_days, rows_per_key))
+    tx = txns.withColumnRenamed("client_id", "t_client_id").withColumn(
+        "t_bucket", _bucket(F.col("txn_ts"), bucket_days))
+    tx = tx.join(hot, ["t_client_id", "t_bucket"], "left").withColumn(
+        "t_salt", F.pmod(F.xxhash64(F.col("txn_id")), F.coalesce(F.col("_salts"), F.lit(1)))).drop("_salts")
     keys = apps.select(
         "application_id", "client_id", "applied_at",
         F.explode(F.sequence(_bucket(_window_start(lookback_days), bucket_days),
                              _bucket(F.col("applied_at"), bucket_days))).alias("bucket"))
-    tx = txns.withColumnRenamed("client_id", "t_client_id").withColumn(
-        "t_bucket", _bucket(F.col("txn_ts"), bucket_days))
+    keys = keys.join(hot, (keys["client_id"] == hot["t_client_id"]) & (keys["bucket"] == hot["t_bucket"]), "left") \
+        .select("application_id", "client_id", "applied_at", "bucket",
+                F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("salt"))
     lower = (tx["txn_ts"] >= _window_start(lookback_days)) if include_lower \
         else (tx["txn_ts"] > _window_start(lookback_days))
     return keys.join(
         tx,
         (keys["client_id"] == tx["t_client_id"]) & (keys["bucket"] == tx["t_bucket"])
-        & lower & (tx["txn_ts"] < keys["applied_at"]),
-        "inner").drop("t_client_id", "t_bucket", "bucket")
+        & (keys["salt"] == tx["t_salt"]) & lower & (tx["txn_ts"] < keys["applied_at"]),
+        "inner").drop("t_client_id", "t_bucket", "t_salt", "bucket", "salt")
 
 
-def lookback_aggregates(apps: DataFrame, txns: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+def lookback_aggregates(apps: DataFrame, txns: DataFrame, bucket_days: int = BUCKET_DAYS,
+                        rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
     """Windowed transaction measures per application, for applications with any transaction in 180 days.
 
     ``apps`` needs application_id, client_id, applied_at; ``txns`` are the
@@ -103,7 +134,8 @@ def lookback_aggregates(apps: DataFrame, txns: DataFrame, bucket_days: int = BUC
         parsed["merchant"].alias("merchant"), parsed["channel"].alias("channel"),
         parsed["geo"]["city"].alias("city")).distinct()
     joined = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx,
-                            LOOKBACK_DAYS, bucket_days)
+                            LOOKBACK_DAYS, bucket_days, rows_per_key=rows_per_key,
+                            hot=hot_keys(txns, bucket_days, rows_per_key))
     out = F.col("direction") == "out"
     inn = F.col("direction") == "in"
     w30 = F.col("txn_ts") >= _window_start(30)
@@ -134,7 +166,7 @@ SUM_COLUMNS = ["out_sum_30d", "out_sum_90d", "out_sum_180d", "in_sum_90d"]
 
 def credit_features(apps: DataFrame, txns: DataFrame, clients: DataFrame,
                     scoring_from: str = SCORING_FROM, integer_shares: bool = False,
-                    bucket_days: int = BUCKET_DAYS) -> DataFrame:
+                    bucket_days: int = BUCKET_DAYS, rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
     """The 32-column feature view: one row per eligible application.
 
     ``apps`` must have identical copies removed (see
@@ -144,7 +176,7 @@ def credit_features(apps: DataFrame, txns: DataFrame, clients: DataFrame,
     quotients, as the original database computed them.
     """
     eligible = eligible_applications(apps, scoring_from)
-    aggs = lookback_aggregates(eligible, txns, bucket_days)
+    aggs = lookback_aggregates(eligible, txns, bucket_days, rows_per_key)
     base = eligible.join(aggs, "application_id", "left")
     profile = clients.select("client_id", F.col("first_seen_at"))
     df = base.join(profile, "client_id", "left")
@@ -172,7 +204,8 @@ def credit_features(apps: DataFrame, txns: DataFrame, clients: DataFrame,
     return df.select(*FEATURE_VIEW_COLUMNS)
 
 
-def client_spend_profile(apps: DataFrame, txns: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+def client_spend_profile(apps: DataFrame, txns: DataFrame, bucket_days: int = BUCKET_DAYS,
+                         rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
     """Last-month outflow over monthly income and the night share of 90-day outflows.
 
     A transaction counts when it precedes the application and its age in whole
@@ -183,7 +216,8 @@ def client_spend_profile(apps: DataFrame, txns: DataFrame, bucket_days: int = BU
     tx = txns.filter(F.col("direction") == "out").select(
         "txn_id", "client_id", "txn_ts", "amount", hour.alias("hour")).distinct()
     pairs = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx,
-                           91, bucket_days, include_lower=False)
+                           91, bucket_days, include_lower=False, rows_per_key=rows_per_key,
+                           hot=hot_keys(txns.filter(F.col("direction") == "out"), bucket_days, rows_per_key))
     in30 = F.col("txn_ts") > _window_start(31)
     aggs = pairs.groupBy("application_id").agg(
         F.sum(F.when(in30, F.col("amount"))).alias("out_30"),

@@ -117,6 +117,9 @@ def test_independent_of_partitioning_and_bucket_width(spark, sf001):
     other = credit_features(apps.repartition(3), txns.repartition(11), clients,
                             bucket_days=7).orderBy("application_id").collect()
     assert base == other
+    # Salting hot (client, bucket) keys splits them across join tasks without changing any value.
+    salted = credit_features(apps, txns, clients, rows_per_key=20).orderBy("application_id").collect()
+    assert base == salted
 
 
 def test_windows_nest(spark, sf001):
