@@ -166,16 +166,22 @@ SUM_COLUMNS = ["out_sum_30d", "out_sum_90d", "out_sum_180d", "in_sum_90d"]
 
 def credit_features(apps: DataFrame, txns: DataFrame, clients: DataFrame,
                     scoring_from: str = SCORING_FROM, integer_shares: bool = False,
-                    bucket_days: int = BUCKET_DAYS, rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
+                    bucket_days: int = BUCKET_DAYS, rows_per_key: int = ROWS_PER_KEY,
+                    only_their_clients: bool = False) -> DataFrame:
     """The 32-column feature view: one row per eligible application.
 
     ``apps`` must have identical copies removed (see
     :func:`riskline.sources.tables.distinct_rows`); identical copies of
     transactions are removed here, after projection. With
     ``integer_shares=True`` the night and mobile shares are truncated integer
-    quotients, as the original database computed them.
+    quotients, as the original database computed them. ``only_their_clients``
+    semi-joins the transactions to the applications' clients first, which pays
+    off when ``apps`` is a small request set (lookups, micro-batches).
     """
     eligible = eligible_applications(apps, scoring_from)
+    if only_their_clients:
+        # For a few requested applications, keep only their clients' transactions before any shuffle.
+        txns = txns.join(eligible.select("client_id").distinct(), "client_id", "left_semi")
     aggs = lookback_aggregates(eligible, txns, bucket_days, rows_per_key)
     base = eligible.join(aggs, "application_id", "left")
     profile = clients.select("client_id", F.col("first_seen_at"))

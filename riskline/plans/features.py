@@ -96,3 +96,9 @@ SELECT DISTINCT txn_id,
   CASE WHEN json_type(details) = 'OBJECT' THEN json_extract_string(details, '$.geo.country') END AS country
 FROM account_txns
 """
+
+CREDIT_FEATURES_INTEGER_SHARES_SQL = CREDIT_FEATURES_SQL.replace(
+    "g.night_out_cnt_90d::DOUBLE / nullif(g.out_cnt_90d, 0) AS night_share_90d",
+    "(g.night_out_cnt_90d // nullif(g.out_cnt_90d, 0))::DOUBLE AS night_share_90d").replace(
+    "g.mobile_out_cnt_90d::DOUBLE / nullif(g.out_cnt_90d, 0) AS mobile_share_90d",
+    "(g.mobile_out_cnt_90d // nullif(g.out_cnt_90d, 0))::DOUBLE AS mobile_share_90d")

@@ -189,7 +189,8 @@ def score_applications(spark: SparkSession, tables_dir: str, decided_at: str = "
     requested = tb.read_table(spark, tables_dir, "score_payloads").select("application_id").dropna().distinct()
     apps = tb.applications(spark, tables_dir).join(requested, "application_id", "left_semi")
     from riskline.operators.features import credit_features
-    features = credit_features(apps, tb.raw_transactions(spark, tables_dir), tb.borrowers(spark, tables_dir))
+    features = credit_features(apps, tb.raw_transactions(spark, tables_dir), tb.borrowers(spark, tables_dir),
+                               only_their_clients=True)
     if champion is None:
         from riskline.operators.scoring import fallback_scoring
         scored = fallback_scoring(features)

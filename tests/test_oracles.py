@@ -58,6 +58,9 @@ CASES = [
     ("scoring", "client_spend_profile", ["application_id"]),
     ("scoring", "assign_arms", ["application_id"]),
     ("features", "parse_details", ["txn_id"]),
+    ("features", "credit_features_integer_shares", ["application_id"]),
+    ("scoring", "lookup_features", ["payload_id"]),
+    ("monitoring", "missing_shares", ["batch_name"]),
     ("reports", "check_constraints", ["table_name", "row_id"]),
     ("reports", "drift_by_month", ["batch_name"]),
     ("reports", "monitoring_history", ["event_id"]),
