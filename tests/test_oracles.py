@@ -61,6 +61,7 @@ CASES = [
     ("features", "credit_features_integer_shares", ["application_id"]),
     ("scoring", "lookup_features", ["payload_id"]),
     ("monitoring", "missing_shares", ["batch_name"]),
+    ("monitoring", "column_profile", ["side", "column_name"]),
     ("reports", "check_constraints", ["table_name", "row_id"]),
     ("reports", "drift_by_month", ["batch_name"]),
     ("reports", "monitoring_history", ["event_id"]),
@@ -90,3 +91,13 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, module, name, key):
     mod = importlib.import_module(f"riskline.plans.{module}")
     sql = getattr(mod, name.upper() + "_SQL")
     assert_same(getattr(mod, name)(spark, odd), duck(odd, sql), key, rel=1e-7)
+
+
+def test_drift_test_statistics_match_reference_sql(spark, sf001):
+    from riskline.plans import monitoring
+
+    got = monitoring.drift_tests(spark, sf001)
+    assert_same(got, duck(sf001, monitoring.DRIFT_TEST_STATISTICS_SQL), ["batch_name", "column_name"],
+                ["batch_name", "column_name", "test", "statistic"], rel=1e-7)
+    bad = got.filter("(p_value < 0 OR p_value > 1) OR (drifted != (p_value < 0.05))").count()
+    assert bad == 0
