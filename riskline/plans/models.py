@@ -228,14 +228,9 @@ def monitor_batches(spark: SparkSession, tables_dir: str, created_at: str = "202
         F.to_json(F.struct(*[c for c in quality.columns if c not in ("batch_name", "drift_detected")]))
         .alias("metrics"))
     events = drift_events.unionByName(quality_events)
-    existing = tb.read_table(spark, tables_dir, "monitoring_log")
-    top = existing.agg(F.max("event_id").alias("m")).first()["m"] or 0
-    rows = events.select((F.lit(int(top)) + F.lit(1) + F.monotonically_increasing_id()).alias("event_id"),
-                         "batch_name", "report_type", "drift_detected", "metrics",
-                         F.lit(created_at).cast("timestamp_ntz").alias("created_at"))
-    path = os.path.join(work_dir(spark, "monitoring"), "monitoring_log", "append-0")
-    rows.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(tb.SCHEMAS["monitoring_log"]).parquet(path)
+    log_path = os.path.join(work_dir(spark, "monitoring"), "monitoring_log")
+    return ld.append_monitoring_events(tb.read_table(spark, tables_dir, "monitoring_log"), events, log_path,
+                                       created_at)
 
 
 def stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:

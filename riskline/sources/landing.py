@@ -227,3 +227,18 @@ def append_decisions(existing_log: DataFrame, scored: DataFrame, log_path: str,
 def read_log_folder(spark: SparkSession, log_path: str, table: str) -> DataFrame:
     """Read every appended batch under a log folder with the table's declared schema."""
     return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(log_path)
+
+
+def append_monitoring_events(existing_log: DataFrame, events: DataFrame, log_path: str, created_at: str) -> DataFrame:
+    """Append (batch_name, report_type, drift_detected, metrics) events in one write; returns them.
+
+    Event ids continue above the existing log's highest id, so "latest per
+    batch and type" picks the new reports.
+    """
+    top = existing_log.agg(F.max("event_id").alias("m")).first()["m"] or 0
+    rows = events.select((F.lit(int(top)) + F.lit(1) + F.monotonically_increasing_id()).alias("event_id"),
+                         "batch_name", "report_type", "drift_detected", "metrics",
+                         F.lit(created_at).cast("timestamp_ntz").alias("created_at"))
+    target = os.path.join(log_path, f"append-{uuid.uuid4().hex}")
+    rows.write.mode("errorifexists").parquet(target)
+    return existing_log.sparkSession.read.schema(SCHEMAS["monitoring_log"]).parquet(target)
