@@ -15,9 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.functions.contract import (
-    APPROVAL_THRESHOLD, DEFAULT_STORED_THRESHOLD, MODEL_INPUTS, SCORING_FROM,
-)
+from riskline.functions.contract import DEFAULT_STORED_THRESHOLD, MODEL_INPUTS, SCORING_FROM
 from riskline.functions.expressions import decide
 from riskline.operators import drift as dr
 from riskline.operators import evaluation as ev

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskline.operators import training as tr
 from riskline.plans.features import credit_features
 from riskline.session import materialize
-from riskline.sources import tables as tb
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
