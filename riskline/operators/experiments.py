@@ -120,12 +120,13 @@ UPLIFT_COVARIATES = ["risk", "amount", "income", "term_months", "age", "credit_h
 
 def two_model_uplift(rows: DataFrame, covariates: list[str] = UPLIFT_COVARIATES, folds: int = 3,
                      rounds: int = 200, depth: int = 3, rate: float = 0.05, seed: int = 42,
-                     id_col: str = "application_id") -> DataFrame:
+                     id_col: str = "application_id", parallelism: int = 4) -> DataFrame:
     """Out-of-fold conversion probabilities under treatment and control, their difference and own-arm score.
 
     Rows are split into ``folds`` by a seeded hash of the id. For each fold, one
     boosted model per arm is fitted on that arm's rows outside the fold, and
-    both models score every row of the fold.
+    both models score every row of the fold. The six fits are independent and
+    are submitted up to ``parallelism`` at a time.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
@@ -136,15 +137,24 @@ def two_model_uplift(rows: DataFrame, covariates: list[str] = UPLIFT_COVARIATES,
                            *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in covariates]) \
         .withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(folds)).cast("int"))
     data = VectorAssembler(inputCols=covariates, outputCol="features").transform(prepared)
+
+    def fit(task):
+        k, arm = task
+        train = data.filter((F.col("fold") != k) & (F.col("treatment") == arm))
+        return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed,
+                             checkpointInterval=10).fit(train)
+
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = [(k, arm) for k in range(folds) for arm in (1, 0)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = dict(zip(tasks, pool.map(fit, tasks)))
     parts = []
     for k in range(folds):
         held = data.filter(F.col("fold") == k)
         scored = held.select(id_col, "treatment", "label")
         for arm, name in [(1, "p_treated"), (0, "p_control")]:
-            train = data.filter((F.col("fold") != k) & (F.col("treatment") == arm))
-            model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed,
-                                  checkpointInterval=10).fit(train)
-            preds = model.transform(held).select(id_col, vector_to_array("probability")[1].alias(name))
+            preds = models[(k, arm)].transform(held).select(id_col, vector_to_array("probability")[1].alias(name))
             scored = scored.join(preds, id_col, "inner")
         parts.append(scored)
     out = parts[0]

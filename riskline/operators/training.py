@@ -191,19 +191,32 @@ def stratified_folds(train: DataFrame, k: int = 5, seed: int = 42, id_col: str =
 
 
 def cross_validated_auc(train: DataFrame, folds: DataFrame, families: dict[str, dict | None],
-                        id_col: str = "application_id") -> DataFrame:
-    """AUC per (family, fold): preprocessing and model refitted on the other folds each time."""
+                        id_col: str = "application_id", parallelism: int = 4) -> DataFrame:
+    """AUC per (family, fold): preprocessing and model refitted on the other folds each time.
+
+    The family x fold fits are independent, so up to ``parallelism`` of them are
+    submitted at once from driver threads (as MLlib's cross-validator does);
+    the scored folds are evaluated together in one grouped AUC.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from riskline.operators.evaluation import roc_auc_gini
 
     data = train.join(folds.select(id_col, "fold"), id_col, "inner")
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    scored = None
-    for family, params in families.items():
-        for k in fold_ids:
-            model = fit_classifier(data.filter(F.col("fold") != k), family, params)
-            part = raw_scores(model, data.filter(F.col("fold") == k)).select(
-                F.lit(family).alias("family"), F.lit(k).alias("fold"), "target", "raw_score")
-            scored = part if scored is None else scored.unionByName(part)
+    tasks = [(family, params, k) for family, params in families.items() for k in fold_ids]
+
+    def fit(task):
+        family, params, k = task
+        model = fit_classifier(data.filter(F.col("fold") != k), family, params)
+        return raw_scores(model, data.filter(F.col("fold") == k)).select(
+            F.lit(family).alias("family"), F.lit(k).alias("fold"), "target", "raw_score")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(fit, tasks))
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
     return roc_auc_gini(scored, "target", "raw_score", ["family", "fold"])
 
 
