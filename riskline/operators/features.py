@@ -82,9 +82,17 @@ def hot_keys(txns: DataFrame, bucket_days: int = BUCKET_DAYS, rows_per_key: int
         "t_client_id", "t_bucket", F.ceil(F.col("_n") / F.lit(rows_per_key)).cast("int").alias("_salts"))
 
 
+def salting_plan(txns: DataFrame, bucket_days: int = BUCKET_DAYS,
+                 rows_per_key: int = ROWS_PER_KEY) -> DataFrame | None:
+    """Hot keys to salt, or None when the whole table fits one key's budget (no key can be hot)."""
+    if txns.count() <= rows_per_key:
+        return None
+    return hot_keys(txns, bucket_days, rows_per_key)
+
+
 def lookback_pairs(apps: DataFrame, txns: DataFrame, lookback_days: int = LOOKBACK_DAYS,
                    bucket_days: int = BUCKET_DAYS, include_lower: bool = True,
-                   rows_per_key: int = ROWS_PER_KEY, hot: DataFrame | None = None) -> DataFrame:
+                   hot: DataFrame | None = None) -> DataFrame:
     """Pairs (application, transaction) of the same client with the transaction in the look-back window.
 
     The window is ``[applied_at - lookback_days, applied_at)``, or open at the
@@ -93,21 +101,25 @@ def lookback_pairs(apps: DataFrame, txns: DataFrame, lookback_days: int = LOOKBA
     so no nested loop is planned. Keys with more than ``rows_per_key``
     transactions are split: their transactions spread over salts by a hash of
     the transaction id, and their applications are replicated once per salt.
-    ``hot`` may be given (see :func:`hot_keys`) when it can be counted more
-    cheaply than from ``txns``.
+    ``hot`` lists those keys (see :func:`salting_plan`); None means no key is hot.
     """
-    hot = F.broadcast(hot if hot is not None else hot_keys(txns, bucket_days, rows_per_key))
     tx = txns.withColumnRenamed("client_id", "t_client_id").withColumn(
         "t_bucket", _bucket(F.col("txn_ts"), bucket_days))
-    tx = tx.join(hot, ["t_client_id", "t_bucket"], "left").withColumn(
-        "t_salt", F.pmod(F.xxhash64(F.col("txn_id")), F.coalesce(F.col("_salts"), F.lit(1)))).drop("_salts")
     keys = apps.select(
         "application_id", "client_id", "applied_at",
         F.explode(F.sequence(_bucket(_window_start(lookback_days), bucket_days),
                              _bucket(F.col("applied_at"), bucket_days))).alias("bucket"))
-    keys = keys.join(hot, (keys["client_id"] == hot["t_client_id"]) & (keys["bucket"] == hot["t_bucket"]), "left") \
-        .select("application_id", "client_id", "applied_at", "bucket",
-                F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("salt"))
+    if hot is None:
+        tx = tx.withColumn("t_salt", F.lit(0).cast("long"))
+        keys = keys.withColumn("salt", F.lit(0))
+    else:
+        hot = F.broadcast(hot)
+        tx = tx.join(hot, ["t_client_id", "t_bucket"], "left").withColumn(
+            "t_salt", F.pmod(F.xxhash64(F.col("txn_id")), F.coalesce(F.col("_salts"), F.lit(1)))).drop("_salts")
+        keys = keys.join(hot, (keys["client_id"] == hot["t_client_id"]) & (keys["bucket"] == hot["t_bucket"]),
+                         "left").select("application_id", "client_id", "applied_at", "bucket",
+                                        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+                                        .alias("salt"))
     lower = (tx["txn_ts"] >= _window_start(lookback_days)) if include_lower \
         else (tx["txn_ts"] > _window_start(lookback_days))
     return keys.join(
@@ -134,8 +146,7 @@ def lookback_aggregates(apps: DataFrame, txns: DataFrame, bucket_days: int = BUC
         parsed["merchant"].alias("merchant"), parsed["channel"].alias("channel"),
         parsed["geo"]["city"].alias("city")).distinct()
     joined = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx,
-                            LOOKBACK_DAYS, bucket_days, rows_per_key=rows_per_key,
-                            hot=hot_keys(txns, bucket_days, rows_per_key))
+                            LOOKBACK_DAYS, bucket_days, hot=salting_plan(txns, bucket_days, rows_per_key))
     out = F.col("direction") == "out"
     inn = F.col("direction") == "in"
     w30 = F.col("txn_ts") >= _window_start(30)
@@ -221,9 +232,9 @@ def client_spend_profile(apps: DataFrame, txns: DataFrame, bucket_days: int = BU
     hour = F.from_json(F.col("details"), DETAILS)["hour"]
     tx = txns.filter(F.col("direction") == "out").select(
         "txn_id", "client_id", "txn_ts", "amount", hour.alias("hour")).distinct()
-    pairs = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx,
-                           91, bucket_days, include_lower=False, rows_per_key=rows_per_key,
-                           hot=hot_keys(txns.filter(F.col("direction") == "out"), bucket_days, rows_per_key))
+    pairs = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx, 91, bucket_days,
+                           include_lower=False,
+                           hot=salting_plan(txns.filter(F.col("direction") == "out"), bucket_days, rows_per_key))
     in30 = F.col("txn_ts") > _window_start(31)
     aggs = pairs.groupBy("application_id").agg(
         F.sum(F.when(in30, F.col("amount"))).alias("out_30"),
