@@ -124,3 +124,27 @@ def two_model_uplift(spark: SparkSession, tables_dir: str, rounds: int = 40) ->
         apps.select("application_id", "amount", "income", "term_months", "age", "credit_history_months",
                     "num_open_loans"), "application_id", "inner")
     return ex.two_model_uplift(materialize(rows), rounds=rounds)
+
+# Everything but the p-value (which needs the normal tail function).
+ARM_READOUT_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY application_id ORDER BY decision_id DESC) AS rn
+                 FROM decision_log) WHERE rn = 1),
+r AS (SELECT CASE WHEN l.application_id % 100 < 5 THEN 'A' ELSE 'B' END AS arm, l.score::DOUBLE AS s,
+        a.has_default_12m::INT AS y, a.amount::DOUBLE AS amt
+      FROM latest l JOIN (SELECT DISTINCT * FROM loan_applications) a USING (application_id)
+      WHERE a.has_default_12m IS NOT NULL AND l.application_id % 100 < 10),
+g AS (SELECT arm, count(*) AS n, avg((s <= 0.157)::INT) AS approval_rate, sum((s <= 0.157)::INT) AS k,
+        (count(*) FILTER (WHERE s <= 0.157 AND y = 1)) / greatest(sum((s <= 0.157)::INT), 1) AS bad_rate_among_approved,
+        avg(s) AS mean_score,
+        (coalesce(sum(amt) FILTER (WHERE s <= 0.157 AND y = 1), 0)
+          + 0.2 * coalesce(sum(amt) FILTER (WHERE s > 0.157 AND y = 0), 0)) / greatest(count(*), 1)
+          AS cost_per_applicant
+      FROM r GROUP BY arm),
+t AS (SELECT (SELECT n FROM g WHERE arm = 'A') AS na, (SELECT n FROM g WHERE arm = 'B') AS nb,
+             (SELECT k FROM g WHERE arm = 'A') AS ka, (SELECT k FROM g WHERE arm = 'B') AS kb),
+z AS (SELECT CASE WHEN na > 0 AND nb > 0 AND (ka + kb) / (na + nb) > 0 AND (ka + kb) / (na + nb) < 1 THEN
+        (ka / na - kb / nb) / sqrt((ka + kb) / (na + nb) * (1 - (ka + kb) / (na + nb)) * (1 / na + 1 / nb)) END AS z
+      FROM t)
+SELECT arm, n, approval_rate, bad_rate_among_approved, mean_score, cost_per_applicant, z FROM g, z
+"""

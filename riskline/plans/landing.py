@@ -103,3 +103,34 @@ SELECT event_id, batch_name, report_type, drift_detected, metrics, created_at FR
   SELECT *, row_number() OVER (PARTITION BY batch_name, report_type ORDER BY event_id DESC) AS rn
   FROM monitoring_log) WHERE rn = 1
 """
+
+LOAD_PORTFOLIO_SQL = """
+WITH b AS (SELECT DISTINCT * FROM borrowers),
+a AS (SELECT DISTINCT * FROM loan_applications),
+t AS (SELECT DISTINCT * FROM account_txns),
+ar AS (SELECT count(*) AS n FROM a WHERE NOT (coalesce(amount > 0, false)
+         AND coalesce(term_months IN (6, 12, 24, 36, 48, 60), false)
+         AND client_id IN (SELECT client_id FROM borrowers))),
+tr AS (SELECT count(*) AS n FROM t WHERE NOT (coalesce(direction IN ('in', 'out'), false)
+         AND client_id IN (SELECT client_id FROM borrowers)))
+SELECT 'borrowers' AS table_name, (SELECT count(*) FROM borrowers) AS rows_read,
+  (SELECT count(*) FROM borrowers) - (SELECT count(*) FROM b) AS copies_dropped, 0 AS rows_rejected,
+  (SELECT count(*) FROM b) AS rows_loaded
+UNION ALL
+SELECT 'loan_applications', (SELECT count(*) FROM loan_applications),
+  (SELECT count(*) FROM loan_applications) - (SELECT count(*) FROM a), (SELECT n FROM ar),
+  (SELECT count(*) FROM a) - (SELECT n FROM ar)
+UNION ALL
+SELECT 'account_txns', (SELECT count(*) FROM account_txns),
+  (SELECT count(*) FROM account_txns) - (SELECT count(*) FROM t), (SELECT n FROM tr),
+  (SELECT count(*) FROM t) - (SELECT n FROM tr)
+"""
+
+INGEST_ALERTS_SQL = """
+SELECT received_at, json_extract_string(body, '$.title') AS title,
+  coalesce(json_extract_string(body, '$.message'), '') AS message,
+  coalesce(json_extract_string(body, '$.state'), 'firing') AS state,
+  coalesce(TRY_CAST(json_extract(body, '$.labels') AS MAP(VARCHAR, VARCHAR)), MAP {}) AS labels
+FROM alert_webhooks
+WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.title') = 'VARCHAR'
+"""

@@ -101,3 +101,15 @@ def test_drift_test_statistics_match_reference_sql(spark, sf001):
                 ["batch_name", "column_name", "test", "statistic"], rel=1e-7)
     bad = got.filter("(p_value < 0 OR p_value > 1) OR (drifted != (p_value < 0.05))").count()
     assert bad == 0
+
+
+@pytest.mark.parametrize("module,name,key,columns", [
+    ("landing", "load_portfolio", ["table_name"], None),
+    ("landing", "ingest_alerts", ["received_at", "title", "message"], None),
+    ("experiments", "arm_readout", ["arm"],
+     ["arm", "n", "approval_rate", "bad_rate_among_approved", "mean_score", "cost_per_applicant", "z"]),
+])
+def test_more_jobs_match_reference_sql(spark, sf001, module, name, key, columns):
+    mod = importlib.import_module(f"riskline.plans.{module}")
+    assert_same(getattr(mod, name)(spark, sf001), duck(sf001, getattr(mod, name.upper() + "_SQL")), key, columns,
+                rel=1e-7)
