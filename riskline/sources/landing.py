@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskline.functions.json_schemas import ALERT_BODY
 from riskline.operators.quality import ALLOWED_TERMS
+from riskline.sources import fs
 from riskline.sources.tables import SCHEMAS
 
 LOAD_ORDER = ["borrowers", "loan_applications", "account_txns"]
@@ -46,10 +47,9 @@ def _pointer(root: str) -> str:
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the snapshot the pointer names, or None before the first load."""
     pointer = _pointer(root)
-    try:
-        name = spark.read.text(pointer).first()
-    except Exception:
+    if not fs.exists(spark, pointer):
         return None
+    name = spark.read.text(pointer).first()
     return os.path.join(root, "snapshots", name[0].strip()) if name else None
 
 

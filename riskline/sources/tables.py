@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskline.sources import fs
+
 D14_2 = T.DecimalType(14, 2)
 D12_2 = T.DecimalType(12, 2)
 D8_6 = T.DecimalType(8, 6)
@@ -76,17 +78,17 @@ ROW_KEYS = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of a table: ``<tables_dir>/<name>.parquet`` or a ``<name>`` folder."""
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Location of a table: ``<tables_dir>/<name>.parquet`` (file or folder), else a ``<name>`` folder."""
     candidate = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.exists(candidate) or "://" in tables_dir:
+    if fs.exists(spark, candidate):
         return candidate
     return os.path.join(tables_dir, name)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landing table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, tables_dir, name))
 
 
 def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
