@@ -100,3 +100,25 @@ def month_name(ts: Column) -> Column:
 def ts_literal(value: str) -> Column:
     """A timestamp-without-zone literal."""
     return F.lit(value).cast("timestamp_ntz")
+
+
+def ntz_micros(ts_ntz: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without zone, by calendar arithmetic.
+
+    Built from the date and the wall-clock fields, so daylight-saving rules of
+    the session zone never enter (they would in a cast or a timestamp difference).
+    """
+    return (F.unix_date(F.to_date(ts_ntz)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(ts_ntz).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts_ntz).cast("long") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), ts_ntz) * F.lit(1_000_000)).cast("long"))
+
+
+def ntz_as_utc(ts_ntz: Column) -> Column:
+    """A timestamp without zone read as UTC wall time, as an instant (independent of the session zone)."""
+    return F.timestamp_micros(ntz_micros(ts_ntz))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant (independent of the session zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskline.functions.contract import FEATURE_VIEW_COLUMNS, SCORING_FROM
-from riskline.functions.expressions import safe_ratio, ts_literal
+from riskline.functions.expressions import ntz_micros, safe_ratio, ts_literal
 from riskline.functions.json_schemas import DETAILS
 
 BUCKET_DAYS = 30
@@ -200,8 +200,7 @@ def credit_features(apps: DataFrame, txns: DataFrame, clients: DataFrame,
     fills = {c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in COUNT_COLUMNS}
     fills.update({c: F.coalesce(F.col(c), F.lit(0).cast(SUM_TYPE)).cast(SUM_TYPE) for c in SUM_COLUMNS})
     df = df.withColumns(fills)
-    tenure = (F.timestamp_diff("MICROSECOND", F.col("first_seen_at"), F.col("applied_at"))
-              / F.lit(86_400_000_000.0))
+    tenure = (ntz_micros(F.col("applied_at")) - ntz_micros(F.col("first_seen_at"))) / F.lit(86_400_000_000.0)
     if integer_shares:
         def share(num: str) -> Column:
             return F.when(F.col("out_cnt_90d") != 0,

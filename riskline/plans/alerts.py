@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.functions.expressions import ntz_as_utc
 from riskline.functions.json_schemas import DRIFT_METRICS
 from riskline.operators import alerting as al
 from riskline.session import materialize
@@ -30,7 +31,7 @@ def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         "step_seconds", F.lit(60).cast("long"))
     drift = tb.read_table(spark, tables_dir, "monitoring_log").filter(F.col("report_type") == "data_drift").select(
         F.lit("DataDriftHigh").alias("rule"), F.lit("all").alias("series"),
-        F.col("created_at").cast("timestamp").alias("t"),
+        ntz_as_utc(F.col("created_at")).alias("t"),
         F.from_json("metrics", DRIFT_METRICS)["share_drifted"].alias("value"),
         F.lit(None).cast("long").alias("step_seconds"))
     return minute.unionByName(drift)

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.functions.expressions import ntz_as_utc, utc_date
 from riskline.streaming.sources import read_latest, read_stream, run_to_end, upsert_by_batch
 
 LATENCY_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0]
@@ -101,7 +102,7 @@ def uptime(spark: SparkSession, tables_dir: str, root: str, watermark: str = "1
     agg = (stream.withWatermark("probed_at", watermark)
            .groupBy("target", F.window("probed_at", "1 day").alias("w"))
            .agg(F.count("*").alias("n_probes"), F.sum("up").alias("n_up")))
-    flat = agg.select("target", F.to_date(F.col("w.start")).alias("day"), "n_probes", "n_up")
+    flat = agg.select("target", utc_date(F.col("w.start")).alias("day"), "n_probes", "n_up")
     table = _run(spark, flat, root, ["target", "day"])
     return table.select("target", "day", "n_probes", (F.col("n_up") / F.col("n_probes")).alias("uptime"))
 
@@ -109,11 +110,11 @@ def uptime(spark: SparkSession, tables_dir: str, root: str, watermark: str = "1
 def daily_decisions(spark: SparkSession, tables_dir: str, root: str, watermark: str = "2 days") -> DataFrame:
     """Running daily decision counts and approvals from the decision log read as a stream."""
     stream = read_stream(spark, tables_dir, "decision_log").withColumn(
-        "decided_ts", F.col("decided_at").cast("timestamp"))
+        "decided_ts", ntz_as_utc(F.col("decided_at")))
     agg = (stream.withWatermark("decided_ts", watermark)
            .groupBy(F.window("decided_ts", "1 day").alias("w"))
            .agg(F.count("*").alias("n_decisions"), F.count_if(F.col("decision") == "approve").alias("n_approved")))
-    flat = agg.select(F.to_date(F.col("w.start")).alias("day"), "n_decisions", "n_approved")
+    flat = agg.select(utc_date(F.col("w.start")).alias("day"), "n_decisions", "n_approved")
     table = _run(spark, flat, root, ["day"])
     return table.select("day", "n_decisions", "n_approved",
                         (F.col("n_approved") / F.col("n_decisions")).alias("approval_rate"))
