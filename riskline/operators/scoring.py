@@ -75,3 +75,11 @@ def assign_arms(apps: DataFrame) -> DataFrame:
     r = F.pmod(F.col("application_id"), F.lit(100))
     arm = F.when(r < 5, "A").when(r < 10, "B").otherwise("none")
     return apps.select("application_id", arm.alias("arm"))
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate scored batches by column name, keeping duplicates."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

@@ -123,3 +123,21 @@ def borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "decision_log")
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register each landing table as a temporary view named after it; returns the names."""
+    names = names or list(SCHEMAS)
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return names
+
+
+def sql_query(spark: SparkSession, tables_dir: str, sql: str, params: dict | None = None) -> DataFrame:
+    """Run SQL over the landing tables with named ``:param`` markers bound to ``params``.
+
+    Values are bound as literals by Spark (never spliced into the text), and the
+    query is planned by Catalyst like any DataFrame job.
+    """
+    register_views(spark, tables_dir)
+    return spark.sql(sql, args=params or {})

@@ -75,3 +75,21 @@ def test_production_reload_leaves_base_rows(spark, scratch):
     ld.replace_production_range(new, path)
     ids = sorted(r["client_id"] for r in spark.read.parquet(path).collect())
     assert ids == [1, 10_000_002]
+
+
+def test_sql_query_binds_named_parameters(spark, sf001):
+    from riskline.sources.tables import sql_query
+
+    df = sql_query(spark, sf001, "SELECT count(*) AS n FROM decision_log WHERE decision = :d AND score <= :s",
+                   {"d": "approve", "s": 0.157})
+    direct = spark.read.parquet(os.path.join(sf001, "decision_log.parquet")).filter(
+        "decision = 'approve' AND score <= 0.157").count()
+    assert df.first()["n"] == direct
+
+
+def test_union_batches_keeps_duplicates(spark):
+    from riskline.operators.scoring import union_batches
+
+    a = spark.createDataFrame([(1, 0.1)], "application_id long, score double")
+    b = spark.createDataFrame([(0.1, 1)], "score double, application_id long")
+    assert union_batches(a, b, a).count() == 3
