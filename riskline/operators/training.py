@@ -121,7 +121,7 @@ def balanced_weights(train: DataFrame, label: str = "target") -> Column:
 
 
 def make_learner(family: str, train: DataFrame, params: dict | None = None):
-    """An MLlib estimator for a model family, with the reference hyperparameters unless overridden."""
+    """An MLlib estimator for a model family, with the documented hyperparameters unless overridden."""
     p = dict(params or {})
     if family == "logistic":
         n = train.count()

@@ -83,7 +83,7 @@ def rank_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.spearman(shadowed, "score", "challenger_score")
 
 
-# Reference SQL (DuckDB dialect) for the evaluation jobs, stated with plain
+# Oracle SQL (DuckDB dialect) for the evaluation jobs, stated with plain
 # window functions over the scored rows; tests compare the Spark jobs with it.
 SCORED_OUTCOMES_SQL = """
 WITH latest AS (

@@ -56,7 +56,7 @@ def arm_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.arm_readout(rows.join(arms, "application_id", "inner"))
 
 
-# Reference SQL (DuckDB dialect) for the experiment jobs; tests compare with it.
+# Oracle SQL (DuckDB dialect) for the experiment jobs; tests compare with it.
 _EXPERIMENT_ROWS = """
 SELECT t.application_id, t.treatment, t.converted, s.score AS risk
 FROM offer_trial t JOIN ({scorecard}) s USING (application_id)

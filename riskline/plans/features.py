@@ -36,7 +36,7 @@ def production_features(spark: SparkSession, tables_dir: str, since: str) -> Dat
     return feat.credit_features(apps, tb.raw_transactions(spark, tables_dir), tb.borrowers(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) stating what
+# Oracle SQL (DuckDB dialect, tables registered as views by name) stating what
 # the feature view returns, written as a correlated-window aggregation rather
 # than a bucketed join; tests compare the Spark job with it.
 CREDIT_FEATURES_SQL = """

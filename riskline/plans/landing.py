@@ -94,7 +94,7 @@ def recent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.orderBy(F.desc("received_at")).limit(10)
 
 
-# Reference SQL (DuckDB dialect) for the jobs whose result is a plain read of the input.
+# Oracle SQL (DuckDB dialect) for the jobs whose result is a plain read of the input.
 CSV_INTERCHANGE_SQL = "SELECT DISTINCT * FROM loan_applications"
 READ_EVOLVED_DECISION_LOG_SQL = "SELECT * FROM decision_log"
 

@@ -142,7 +142,7 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                            tb.read_table(spark, tables_dir, "account_txns"))
 
 
-# Reference SQL (DuckDB dialect) for the report jobs; tests compare the Spark
+# Oracle SQL (DuckDB dialect) for the report jobs; tests compare the Spark
 # jobs with these. Rounding half up is written as floor(x * 10^k + 0.5) on
 # exact integer ratios.
 APPROVAL_BY_REGION_SQL = """

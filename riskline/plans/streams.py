@@ -32,7 +32,7 @@ def stream_alert_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.alert_ingest(spark, tables_dir, work_dir(spark, "alert_ingest"))
 
 
-# Reference SQL (DuckDB dialect) over the whole tables, stating what the streams
+# Oracle SQL (DuckDB dialect) over the whole tables, stating what the streams
 # return once every row has arrived; tests compare the stream results with it.
 REQUEST_RATE_SQL = """
 WITH w AS (SELECT date_trunc('minute', ts) - to_minutes(k) AS window_start, handler,

@@ -1,4 +1,4 @@
-"""Each job compared with reference SQL run by DuckDB over the same Parquet tables."""
+"""Each job compared with oracle SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name,key", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf001, module, name, key):
+def test_matches_oracle_sql(spark, sf001, module, name, key):
     mod = importlib.import_module(f"riskline.plans.{module}")
     sql = getattr(mod, name.upper() + "_SQL")
     assert_same(getattr(mod, name)(spark, sf001), duck(sf001, sql), key, rel=1e-7)
@@ -87,13 +87,13 @@ ODD_CASES = [c for c in CASES if c[0] in ("features", "reports", "evaluation", "
 
 
 @pytest.mark.parametrize("module,name,key", ODD_CASES, ids=[c[1] for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, module, name, key):
+def test_matches_oracle_sql_on_odd_rows(spark, odd, module, name, key):
     mod = importlib.import_module(f"riskline.plans.{module}")
     sql = getattr(mod, name.upper() + "_SQL")
     assert_same(getattr(mod, name)(spark, odd), duck(odd, sql), key, rel=1e-7)
 
 
-def test_drift_test_statistics_match_reference_sql(spark, sf001):
+def test_drift_test_statistics_match_oracle_sql(spark, sf001):
     from riskline.plans import monitoring
 
     got = monitoring.drift_tests(spark, sf001)
@@ -109,7 +109,7 @@ def test_drift_test_statistics_match_reference_sql(spark, sf001):
     ("experiments", "arm_readout", ["arm"],
      ["arm", "n", "approval_rate", "bad_rate_among_approved", "mean_score", "cost_per_applicant", "z"]),
 ])
-def test_more_jobs_match_reference_sql(spark, sf001, module, name, key, columns):
+def test_more_jobs_match_oracle_sql(spark, sf001, module, name, key, columns):
     mod = importlib.import_module(f"riskline.plans.{module}")
     assert_same(getattr(mod, name)(spark, sf001), duck(sf001, getattr(mod, name.upper() + "_SQL")), key, columns,
                 rel=1e-7)
