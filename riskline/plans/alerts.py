@@ -47,3 +47,11 @@ def alert_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = materialize(metric_series(spark, tables_dir))
     until = series.groupBy("rule").agg(F.max("t").alias("evaluated_until"))
     return al.alert_notifications(al.evaluate_rules(series), until)
+
+
+def error_rate_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HighErrorRate firing and resolved events, evaluated as a stateful stream over the request log."""
+    from riskline.session import work_dir
+    from riskline.streaming.alerts import error_rate_alerts
+
+    return error_rate_alerts(spark, tables_dir, work_dir(spark, "alert_stream"))

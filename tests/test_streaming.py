@@ -57,3 +57,20 @@ def test_alert_ingest_restart_has_no_loss_or_duplicates(spark, sf001, scratch):
     key = ["received_at", "title", "message", "state"]
     assert sorted(tuple(r[k] for k in key) for r in got.collect()) == \
         sorted(tuple(r[k] for k in key) for r in expected.collect())
+
+
+def test_stateful_alert_stream_matches_batch_rules(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from riskline.plans import alerts
+
+    tables = os.path.join(data_root, "sf0.1")
+    batch = alerts.sustained_alerts(spark, tables).filter(
+        (F.col("rule") == "HighErrorRate") & F.col("firing_at").isNotNull())
+    stream = alerts.error_rate_alert_stream(spark, tables)
+    fired = sorted((r["pending_at"], r["at"]) for r in stream.filter("event = 'firing'").collect())
+    assert fired == sorted((r["pending_at"], r["firing_at"]) for r in batch.collect())
+    resolved = sorted((r["pending_at"], r["at"], r["end_state"]) for r in stream.filter("event = 'resolved'").collect())
+    expected = sorted((r["pending_at"], r["resolved_at"], r["end_state"]) for r in batch.collect()
+                      if r["resolved_at"] is not None)
+    assert resolved == expected
