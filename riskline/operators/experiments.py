@@ -136,7 +136,9 @@ def two_model_uplift(rows: DataFrame, covariates: list[str] = UPLIFT_COVARIATES,
     prepared = rows.select(id_col, "treatment", F.col("converted").cast("double").alias("label"),
                            *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in covariates]) \
         .withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(folds)).cast("int"))
-    data = VectorAssembler(inputCols=covariates, outputCol="features").transform(prepared)
+    from riskline.operators.training import stable_layout
+
+    data = stable_layout(VectorAssembler(inputCols=covariates, outputCol="features").transform(prepared), id_col)
 
     def fit(task):
         k, arm = task

@@ -113,3 +113,13 @@ def test_training_rows_split_cutoffs(spark):
         (5, dt.datetime(2025, 10, 1), True)], "application_id long, applied_at timestamp_ntz, has_default_12m boolean")
     got = {r["application_id"]: (r["split"], r["target"]) for r in tr.training_rows(df).collect()}
     assert got == {1: ("train", 1), 2: ("validation", 0), 3: ("validation", 0), 5: ("test", 1)}
+
+
+def test_refit_with_same_seed_gives_same_output(planted):
+    train = planted.filter("split = 'train'")
+    test = planted.filter("split = 'test'")
+    params = {"numTrees": 10, "maxDepth": 4}
+    a = tr.raw_scores(tr.fit_classifier(train, "random_forest", params), test)
+    b = tr.raw_scores(tr.fit_classifier(train.repartition(5), "random_forest", params), test)
+    key = ["application_id"]
+    assert a.select(*key, "raw_score").orderBy(*key).collect() == b.select(*key, "raw_score").orderBy(*key).collect()
