@@ -19,13 +19,21 @@ from riskline.operators.ordered import running_sums
 
 
 def attach_totals(df: DataFrame, totals: DataFrame, by: list[str]) -> DataFrame:
-    """Join per-group totals (one small row per group) onto ``df``.
+    """Attach per-group totals (one small row per group) to ``df``.
 
-    A constant key column stands in for the grouping when there is none, so the
-    plan is an equi-join against a tiny table rather than a cartesian product.
+    With groups it is an equi-join on them; without, the single totals row is
+    read as typed literals, so no cartesian product is planned.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(totals.withColumn("_one", F.lit(1)), [*by, "_one"], "inner").drop("_one"))
+    if by:
+        return df.join(totals, by, "inner")
+    return with_scalars(df, totals)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df`` as typed literals."""
+    row = one_row.first()
+    return df.withColumns({f.name: F.lit(row[f.name] if row is not None else None).cast(f.dataType)
+                           for f in one_row.schema.fields})
 
 
 def _class_counts(df: DataFrame, label: str, score: str, by: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskline.functions.contract import APPROVAL_THRESHOLD
 from riskline.functions.stats import normal_two_sided_p
-from riskline.operators.evaluation import business_summary, roc_auc_gini
+from riskline.operators.evaluation import business_summary, roc_auc_gini, with_scalars
 from riskline.operators.ordered import running_sums
 from riskline.session import ship_package
 
@@ -29,8 +29,7 @@ def experiment_summary(rows: DataFrame) -> DataFrame:
     base = rows.agg(F.count("*").alias("n"), F.avg(F.col("converted").cast("double")).alias("conversion_rate"),
                     F.avg(F.col("treatment").cast("double")).alias("treated_share"))
     auc = roc_auc_gini(rows, "converted", "risk").select(F.col("auc").alias("risk_auc"))
-    return (base.withColumn("_one", F.lit(1))
-            .join(auc.withColumn("_one", F.lit(1)), "_one", "left").drop("_one"))
+    return with_scalars(base, auc)
 
 
 def cumulative_gain(rows: DataFrame, score: str = "risk", outcome: str = "converted",
@@ -40,20 +39,19 @@ def cumulative_gain(rows: DataFrame, score: str = "risk", outcome: str = "conver
                        {"rank": F.lit(1).cast("long"), "_cum": F.col(outcome).cast("long")},
                        descending=True, tie_cols=[id_col])
     totals = rows.agg(F.count("*").alias("_n"), F.sum(F.col(outcome).cast("long")).alias("_total"))
-    run = run.withColumn("_one", F.lit(1)).join(totals.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    run = with_scalars(run, totals)
     return run.select(id_col, "rank", (F.col("rank") / F.col("_n")).alias("cum_share"),
                       F.when(F.col("_total") > 0, F.col("_cum") / F.col("_total")).alias("cum_outcome"))
 
 
 def gain_metrics(curve: DataFrame) -> DataFrame:
     """Gain at the top 20 %, its lift, and the mean decile-end gain minus 0.5."""
-    n = curve.agg(F.max("rank").alias("_n"))
-    c = curve.withColumn("_one", F.lit(1)).join(n.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    c = with_scalars(curve, curve.agg(F.max("rank").alias("_n")))
     decile = F.ceil(F.lit(10) * F.col("rank") / F.col("_n"))
     ends = c.groupBy(decile.alias("decile")).agg(F.max_by("cum_outcome", "rank").alias("end_gain"))
     top = c.agg(F.max(F.when(F.col("cum_share") <= F.lit(0.2), F.col("cum_outcome"))).alias("uplift_at_20pct"))
     auuc = ends.agg((F.avg("end_gain") - F.lit(0.5)).alias("auuc_approx"))
-    out = top.withColumn("_one", F.lit(1)).join(auuc.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    out = with_scalars(top, auuc)
     return out.select("uplift_at_20pct", (F.col("uplift_at_20pct") / F.lit(0.2)).alias("top20_lift"),
                       "auuc_approx")
 
@@ -98,7 +96,7 @@ def arm_readout(rows: DataFrame, threshold: float = APPROVAL_THRESHOLD) -> DataF
     z = F.when(valid, (F.col("A_k") / na - F.col("B_k") / nb) / se)
     test = stats.select(z.alias("z")).withColumn("p_value", normal_two_sided_p(F.col("z"))).withColumn(
         "significant", F.when(F.col("p_value").isNotNull(), F.col("p_value") < F.lit(0.05)))
-    out = per_arm.withColumn("_one", F.lit(1)).join(test.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    out = with_scalars(per_arm, test)
     return out.select("arm", "n", "approval_rate", "bad_rate_among_approved", "mean_score",
                       "cost_per_applicant", "z", "p_value", "significant")
 

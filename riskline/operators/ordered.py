@@ -27,9 +27,12 @@ def _largest_group(df: DataFrame, group_cols: list[str]) -> int:
 
 
 def _with_totals(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Equi-join a small per-group table; a constant key stands in when there is no group."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(small.withColumn("_one", F.lit(1)), [*keys, "_one"], "inner").drop("_one"))
+    """Equi-join a small per-group table; without groups, its single row is added as typed literals."""
+    if keys:
+        return df.join(small, keys, "inner")
+    row = small.first()
+    return df.withColumns({f.name: F.lit(row[f.name] if row is not None else None).cast(f.dataType)
+                           for f in small.schema.fields})
 
 
 def _buckets(df: DataFrame, group_cols: list[str], key: str, n_buckets: int, descending: bool) -> DataFrame:

@@ -235,11 +235,13 @@ def cross_validated_auc(train: DataFrame, folds: DataFrame, families: dict[str,
 
 def select_champion(fold_auc: DataFrame, order: list[str]) -> DataFrame:
     """Mean and population deviation of fold AUC per family; highest mean wins, earlier family on ties."""
+    from riskline.operators.evaluation import with_scalars
+
     rank = F.create_map(*[x for i, f in enumerate(order) for x in (F.lit(f), F.lit(i))])
     summary = fold_auc.groupBy("family").agg(
         F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"), F.count("*").alias("n_folds"))
     best = summary.agg(F.max_by("family", F.struct(F.col("mean_auc"), -rank[F.col("family")])).alias("_best"))
-    return (summary.withColumn("_one", F.lit(1)).join(best.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    return (with_scalars(summary, best)
             .withColumn("is_champion", F.col("family") == F.col("_best")).drop("_best"))
 
 
@@ -252,7 +254,7 @@ def permutation_importance(model: PipelineModel, sample: DataFrame, columns: lis
     """
     from pyspark.sql import Window
 
-    from riskline.operators.evaluation import roc_auc_gini
+    from riskline.operators.evaluation import roc_auc_gini, with_scalars
 
     spark = sample.sparkSession
     base = sample.withColumn("_i", F.row_number().over(Window.orderBy(id_col)))
@@ -272,7 +274,7 @@ def permutation_importance(model: PipelineModel, sample: DataFrame, columns: lis
     scored = raw_scores(model, grid).select("column_name", "rep", "target", "raw_score")
     auc = roc_auc_gini(scored, "target", "raw_score", ["column_name", "rep"])
     baseline = roc_auc_gini(raw_scores(model, sample), "target", "raw_score").select(F.col("auc").alias("_base"))
-    drops = (auc.withColumn("_one", F.lit(1)).join(baseline.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    drops = (with_scalars(auc, baseline)
              .groupBy("column_name").agg(F.avg(F.col("_base") - F.col("auc")).alias("importance_mean"),
                                          F.stddev_pop(F.col("_base") - F.col("auc")).alias("importance_std")))
     return drops.orderBy(F.desc("importance_mean"), "column_name")
