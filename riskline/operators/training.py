@@ -150,7 +150,7 @@ def sample_weight(family: str, train: DataFrame) -> Column:
     return balanced_weights(train)
 
 
-def stable_layout(df: DataFrame, id_col: str = "application_id") -> DataFrame:
+def stable_layout(df: DataFrame, id_col: str = "application_id", partitions: int | None = None) -> DataFrame:
     """Rows in a layout fixed by their ids: hash-partitioned into a fixed count and sorted within partitions.
 
     Seeded learners that sample rows per partition (forests, boosting) then give
@@ -158,15 +158,17 @@ def stable_layout(df: DataFrame, id_col: str = "application_id") -> DataFrame:
     """
     if id_col not in df.columns:
         return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n, id_col).sortWithinPartitions(id_col)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(max(1, n), id_col).sortWithinPartitions(id_col)
 
 
 def fit_classifier(train: DataFrame, family: str, params: dict | None = None) -> PipelineModel:
     """Fit preprocessing on ``train`` only, then the classifier; returns one PipelineModel."""
-    train = stable_layout(train)
     prep = fit_preprocessor(train)
     prepared = prep.transform(train.withColumn("w", sample_weight(family, train)))
+    if family in ("random_forest", "boosted_trees"):
+        # Sampling learners: fix the row layout so the seed alone decides the model.
+        prepared = stable_layout(prepared)
     model = make_learner(family, train, params).fit(prepared)
     return PipelineModel(stages=[*prep.stages, model])
 
