@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.llm.components import connected_components
@@ -81,17 +81,30 @@ def _similar_size(a: str, b: str):
     return F.expr(f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})")
 
 
-def _star_pairs(lists: DataFrame) -> DataFrame:
-    """Pair every member of a posting list with one member of it, where they are not in one component yet."""
-    centres = lists.groupBy("key").agg(F.min(F.struct("set_key", "component", "n_shingles")).alias("c"))
+def _star_pairs(lists: DataFrame, order: Column) -> DataFrame:
+    """Pair every member of a posting list with its first member in ``order``, where they are not in one component yet."""
+    centres = lists.groupBy("key").agg(
+        F.min_by(F.struct("set_key", "component", "n_shingles"), F.struct(order, "set_key")).alias("c"))
     return (lists.join(centres, "key").where("component != c.component")
             .where(_similar_size("n_shingles", "c.n_shingles"))
             .select(F.col("set_key").alias("a"), F.col("c.set_key").alias("b")).distinct())
 
 
+def _common_centre_pairs(lists: DataFrame) -> DataFrame:
+    """Lists that share many members mostly share their centre too, so that few distinct pairs arise."""
+    return _star_pairs(lists, F.col("set_key"))
+
+
+def _own_centre_pairs(lists: DataFrame) -> DataFrame:
+    """Each list has a centre of its own, so that a set meets many members of a group it may belong to."""
+    return _star_pairs(lists, F.xxhash64("set_key", "key"))
+
+
 def _other_pairs(lists: DataFrame) -> DataFrame:
-    """Pair all members of a posting list that are in different components."""
-    mixed = lists.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    """Pair all members of a posting list that are in different components; of lists with the same members one is enough."""
+    mixed = (lists.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"),
+                                      F.expr("bit_xor(xxhash64(set_key))").alias("members"))
+             .where("lo < hi").groupBy("n", "members").agg(F.min("key").alias("key")))
     left = lists.join(mixed, "key", "left_semi")
     right = left.select("key", F.col("set_key").alias("b"), F.col("component").alias("cb"), F.col("n_shingles").alias("nb"))
     return (left.join(right, "key").where("set_key < b AND component != cb").where(_similar_size("n_shingles", "nb"))
@@ -124,8 +137,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Documents with equal shingle sets form one class, and only classes are
     compared. First every member of a posting list is compared with one member
-    of it, which joins most copies of one text in a single pass; then only members
-    still in different groups are compared with each other. Links are confirmed
+    of it, twice with different ones, which joins nearly all copies of one text;
+    then only members still in different groups are compared with each other. Links are confirmed
     on the whole sets.
 
     A null or blank text has no shingles and stays alone. Repeated rows are kept
@@ -141,7 +154,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     postings = stored(_rare_postings(classes), "postings")
     links = None
     lists = postings.withColumn("component", F.col("set_key"))
-    for pairs in (_star_pairs, _other_pairs):
+    for pairs in (_common_centre_pairs, _own_centre_pairs, _other_pairs):
         found = _links(pairs(lists), classes, docs)
         links = stored(found if links is None else links.union(found), "links")
         groups = connected_components(links)
