@@ -84,8 +84,9 @@ def rounded_share(numerator: Column, denominator: Column, places: int) -> Column
     scale = 10 ** places
     x = numerator.cast("decimal(38,0)") * F.lit(scale)
     y = denominator.cast("decimal(38,0)")
-    rounded = F.floor((x * 2 + y) / (y * 2))
-    return F.when(y > 0, rounded.cast("double") / F.lit(float(scale)))
+    doubled = x * 2 + y
+    whole = doubled - doubled % (y * 2)  # a multiple of the divisor, so that the division is exact
+    return F.when(y > 0, F.round(whole / (y * 2), 0).cast("double") / F.lit(float(scale)))
 
 
 def round_half_up_decimal(value: Column, places: int) -> Column:

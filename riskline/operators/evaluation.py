@@ -174,7 +174,7 @@ def business_summary(df: DataFrame, label: str, score: str, amount: str,
         F.avg(s).alias("mean_score"))
     total = F.lit(cost_fp) * F.col("_fp_amount") + F.lit(cost_fn) * F.col("_fn_amount")
     return agg.select(
-        *by, "n", (F.col("n_approved") / F.col("n")).alias("approval_rate"), "n_approved",
+        *by, "n", F.try_divide(F.col("n_approved"), F.col("n")).alias("approval_rate"), "n_approved",
         "n_false_positive", "n_false_negative",
         (F.col("n_false_positive") / F.greatest(F.col("n_approved"), F.lit(1))).alias("bad_rate_among_approved"),
         "expected_loss", "opportunity_cost", total.alias("total_cost"),

@@ -42,7 +42,7 @@ def cohort_series(apps: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _fill_months(pdf: pd.DataFrame) -> tuple[pd.DatetimeIndex, np.ndarray]:
-    s = pdf.sort_values("month").set_index(pd.to_datetime(pdf["month"]))["default_rate"].astype(float)
+    s = pdf.assign(month=pd.to_datetime(pdf["month"])).set_index("month")["default_rate"].astype(float).sort_index()
     full = pd.date_range(s.index.min(), s.index.max(), freq="MS")
     return full, s.reindex(full).interpolate(method="linear").to_numpy()
 
@@ -61,10 +61,10 @@ def _holt_winters(y: np.ndarray, a: float, b: float, g: float, seasonal: bool, h
         s_prev = season[t - PERIOD] if seasonal else 0.0
         fitted = level + trend + s_prev
         sse += (y[t] - fitted) ** 2
+        if seasonal:  # the season is what remains beyond the level and trend known before this month
+            season.append(g * (y[t] - level - trend) + (1 - g) * s_prev)
         new_level = a * (y[t] - s_prev) + (1 - a) * (level + trend)
         trend = b * (new_level - level) + (1 - b) * trend
-        if seasonal:
-            season.append(g * (y[t] - level - trend) + (1 - g) * s_prev)
         level = new_level
     n = len(y)
     out = []

@@ -114,11 +114,8 @@ FROM s JOIN v USING (region)
 
 
 
-def two_model_uplift(spark: SparkSession, tables_dir: str, rounds: int = 40) -> DataFrame:
-    """Per arm, out-of-fold boosted conversion models; treated and control probabilities and uplift.
-
-    Six boosted fits run per call, so rounds default to 40 here (200 in the operator).
-    """
+def two_model_uplift(spark: SparkSession, tables_dir: str, rounds: int = 200) -> DataFrame:
+    """Per arm, out-of-fold boosted conversion models; treated and control probabilities and uplift."""
     apps = tb.applications(spark, tables_dir)
     rows = _experiment_rows(spark, tables_dir).join(
         apps.select("application_id", "amount", "income", "term_months", "age", "credit_history_months",

@@ -1,6 +1,7 @@
 """Composed model jobs: train and register, export reports, score by alias, batch scoring, monitoring.
 
-Each run keeps its models in a model store under the shared checkpoint folder.
+Models are kept in a store under the shared folder, one for each folder of tables,
+so that scoring jobs load what a training job registered.
 The exported registry table lists versions and aliases but carries no model
 artifacts, so when an alias names a version the store does not hold, the job
 fits that version's family on the current training split (features, split and
@@ -10,7 +11,9 @@ calibration as in training) and saves it under that version before scoring.
 from __future__ import annotations
 
 import json
+import logging
 import os
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +24,22 @@ from riskline.operators import drift as dr
 from riskline.operators import evaluation as ev
 from riskline.operators import forecast as fc
 from riskline.operators import training as tr
+from riskline.operators.scoring import fallback_scoring
 from riskline.plans import monitoring as mon
 from riskline.plans.features import production_features
 from riskline.plans.training import materialized_rows
-from riskline.session import materialize, work_dir
+from riskline.session import materialize, shared_dir, work_dir
 from riskline.sources import landing as ld
 from riskline.sources import model_store as ms
 from riskline.sources import tables as tb
 
 MODEL_NAME = "credit_pd"
 FAMILIES = ["logistic", "random_forest", "boosted_trees"]
-# Lighter settings for jobs that fit many models (cross-validation, per-version refits).
-QUICK_PARAMS = {
-    "logistic": None,
-    "random_forest": {"numTrees": 60, "maxDepth": 8},
-    "boosted_trees": {"maxIter": 40},
-}
+
+
+def model_store(spark: SparkSession, tables_dir: str) -> str:
+    """Where the models trained on a folder of tables are kept, for all later jobs on it."""
+    return shared_dir(spark, "models", str(crc32(tables_dir.rstrip("/").encode())))
 
 
 def select_champion(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
@@ -44,7 +47,7 @@ def select_champion(spark: SparkSession, tables_dir: str, params: dict | None =
     rows = materialized_rows(spark, tables_dir)
     train = rows.filter(F.col("split") == "train")
     folds = tr.stratified_folds(train)
-    fold_auc = materialize(tr.cross_validated_auc(train, folds, params or QUICK_PARAMS))
+    fold_auc = materialize(tr.cross_validated_auc(train, folds, params or {}))
     return tr.select_champion(fold_auc, FAMILIES)
 
 
@@ -56,7 +59,7 @@ def _fit_calibrated(rows: DataFrame, family: str, params: dict | None):
 def train_and_register(spark: SparkSession, tables_dir: str, store: str, candidate: bool = False,
                        params: dict | None = None, registered_at: str = "2026-08-01 00:00:00") -> dict:
     """Select a family by CV, refit, calibrate, choose the threshold on validation, evaluate on test, register."""
-    params = params or QUICK_PARAMS
+    params = params or {}
     rows = materialized_rows(spark, tables_dir)
     train = rows.filter(F.col("split") == "train")
     fold_auc = materialize(tr.cross_validated_auc(train, tr.stratified_folds(train), params))
@@ -85,7 +88,7 @@ def train_and_register(spark: SparkSession, tables_dir: str, store: str, candida
 
 def train_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, cross-validate, calibrate and register a model; one row of test metrics."""
-    result = train_and_register(spark, tables_dir, work_dir(spark, "models"))
+    result = train_and_register(spark, tables_dir, model_store(spark, tables_dir))
     m = result["metrics"]
     return spark.createDataFrame([(MODEL_NAME, m["version"], m["alias"], m["family"], float(m["threshold"]),
                                    *[None if m[k] is None else float(m[k]) for k in
@@ -109,7 +112,7 @@ def permutation_importance(spark: SparkSession, tables_dir: str, sample_rows: in
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After training: calibration, importance and forecast tables as CSV; threshold and metrics as JSON."""
     root = work_dir(spark, "reports")
-    result = train_and_register(spark, tables_dir, os.path.join(root, "models"))
+    result = train_and_register(spark, tables_dir, model_store(spark, tables_dir))
     held = result["held"]
     test = held.filter(F.col("split") == "test")
     sample = materialize(result["rows"].filter(F.col("split") == "test").orderBy("applied_at", "application_id")
@@ -143,7 +146,7 @@ def _model_for_alias(spark: SparkSession, tables_dir: str, store: str, alias: st
     if named["path"] is None:
         rows = materialized_rows(spark, tables_dir)
         family = named["family"] if named["family"] in FAMILIES else "logistic"
-        _, calibrated = _fit_calibrated(rows, family, QUICK_PARAMS.get(family))
+        _, calibrated = _fit_calibrated(rows, family, None)
         ms.register(spark, store, calibrated, MODEL_NAME, family, named["threshold"], named["test_auc"], None,
                     "2026-08-01 00:00:00", version=named["version"], exported=exported)
         named = ms.resolve(spark, store, MODEL_NAME, alias, exported)
@@ -160,11 +163,11 @@ def score_with_alias(features: DataFrame, model, version: str, threshold: float)
 
 def score_by_alias(spark: SparkSession, tables_dir: str, alias: str = "production") -> DataFrame:
     """Production applications scored with the version the alias names and its stored threshold."""
-    store = work_dir(spark, "models")
+    store = model_store(spark, tables_dir)
     named = _model_for_alias(spark, tables_dir, store, alias)
     features = production_features(spark, tables_dir, SCORING_FROM)
-    model, version, threshold = named
-    return score_with_alias(features, model, version, threshold).select(
+    scored = fallback_scoring(features) if named is None else score_with_alias(features, *named)
+    return scored.select(
         "application_id", "model_version", "score", "threshold", "decision")
 
 
@@ -181,16 +184,19 @@ def score_requests(features: DataFrame, champion, challenger) -> DataFrame:
 
 def score_applications(spark: SparkSession, tables_dir: str, decided_at: str = "2026-08-01 00:00:00") -> DataFrame:
     """Score the application ids named in scoring requests, shadow-score, decide and append to the log."""
-    store = work_dir(spark, "models")
+    store = model_store(spark, tables_dir)
     champion = _model_for_alias(spark, tables_dir, store, "production")
-    challenger = _model_for_alias(spark, tables_dir, store, "candidate")
+    try:
+        challenger = _model_for_alias(spark, tables_dir, store, "candidate")
+    except Exception:  # a damaged candidate leaves its own scores empty and nothing else
+        logging.getLogger(__name__).exception("the candidate model cannot be loaded")
+        challenger = None
     requested = tb.read_table(spark, tables_dir, "score_payloads").select("application_id").dropna().distinct()
     apps = tb.applications(spark, tables_dir).join(requested, "application_id", "left_semi")
     from riskline.operators.features import credit_features
     features = credit_features(apps, tb.raw_transactions(spark, tables_dir), tb.borrowers(spark, tables_dir),
                                only_their_clients=True)
     if champion is None:
-        from riskline.operators.scoring import fallback_scoring
         scored = fallback_scoring(features)
     else:
         scored = score_requests(features, champion, challenger)
@@ -200,10 +206,14 @@ def score_applications(spark: SparkSession, tables_dir: str, decided_at: str = "
 
 def monitor_batches(spark: SparkSession, tables_dir: str, created_at: str = "2026-08-01 00:00:00") -> DataFrame:
     """Score the baseline and each month with the production model; append drift and quality events."""
-    store = work_dir(spark, "models")
-    model, _, _ = _model_for_alias(spark, tables_dir, store, "production")
-    features = materialize(tr.calibrated_scores(model, mon.monitored_features(spark, tables_dir))
-                           .withColumn("score", F.col("p_default")))
+    store = model_store(spark, tables_dir)
+    champion = _model_for_alias(spark, tables_dir, store, "production")
+    monitored = mon.monitored_features(spark, tables_dir)
+    if champion is None:
+        scored = monitored.join(fallback_scoring(monitored).select("application_id", "score"), "application_id")
+    else:
+        scored = tr.calibrated_scores(champion[0], monitored).withColumn("score", F.col("p_default"))
+    features = materialize(scored)
     columns = MODEL_INPUTS + ["score"]
     drift = dr.column_drift(features, mon.BASELINE_START, mon.BASELINE_END, mon.CURRENT_FROM, columns=columns)
     report = dr.drift_report(drift, "value", ascending=False)
@@ -235,7 +245,7 @@ def stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applications scored as they arrive on a stream, the production model resolved per micro-batch."""
     from riskline.streaming import decisions as sd
 
-    store = work_dir(spark, "models")
+    store = model_store(spark, tables_dir)
     root = work_dir(spark, "stream_decisions")
 
     def resolve():

@@ -61,6 +61,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "riskline-work", job, uuid.uuid4().hex)
 
 
+def shared_dir(spark: SparkSession, *names: str) -> str:
+    """A folder that keeps its place between sessions, under the folder that ``spark.checkpoint.dir`` names."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(root, "riskline-kept", *names)
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 

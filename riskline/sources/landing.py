@@ -114,13 +114,12 @@ def write_ranged(df: DataFrame, path: str, client_from: int = PRODUCTION_CLIENT_
 def replace_production_range(batch: DataFrame, path: str, client_from: int = PRODUCTION_CLIENT_FROM) -> None:
     """Idempotently replace the production id range of a table with ``batch``.
 
-    Only the ``id_range=production`` partition is overwritten (dynamic
-    partition overwrite); base rows are untouched, and rerunning with the same
-    batch gives the same table.
+    Only the ``id_range=production`` partition is overwritten; base rows are
+    untouched, and rerunning with the same batch gives the same table. An empty
+    batch leaves no production rows.
     """
-    rows = batch.filter(F.col("client_id") >= client_from).withColumn("id_range", F.lit("production"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_range").parquet(path))
+    batch.filter(F.col("client_id") >= client_from).write.mode("overwrite").parquet(
+        os.path.join(path, "id_range=production"))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -191,15 +190,24 @@ def ingest_alerts(webhooks: DataFrame) -> DataFrame:
     return alert_rows(webhooks).filter("accepted").select(*ALERT_COLUMNS)
 
 
+def _highest(spark: SparkSession, log_path: str, column: str, where: str = "true") -> int:
+    """The highest id in a log folder so far; 0 for a new log."""
+    if not fs.exists(spark, log_path):
+        return 0
+    log = spark.read.option("basePath", log_path).parquet(os.path.join(log_path, "*"))
+    return int(log.where(where).agg(F.max(column)).first()[0] or 0)
+
+
 def write_alert_batch(webhooks: DataFrame, log_path: str, quarantine_path: str, batch_id: int) -> None:
     """Append one batch to the alert log with increasing event ids; rejected deliveries are quarantined.
 
     Each batch overwrites its own ``batch_id`` folder, so replaying a batch does
-    not duplicate rows. Event ids are batch-major (batch id in the high bits).
+    not duplicate rows. Event ids continue above the highest id of earlier batches.
     """
+    top = _highest(webhooks.sparkSession, log_path, "event_id", f"batch_id < {int(batch_id)}")
     rows = alert_rows(webhooks).persist()
     accepted = rows.filter("accepted").select(*ALERT_COLUMNS).withColumn(
-        "event_id", F.lit(batch_id).cast("long") * F.lit(1 << 33) + F.monotonically_increasing_id())
+        "event_id", F.lit(top + 1) + F.monotonically_increasing_id())
     accepted.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
     rows.filter(~F.col("accepted")).select("received_at", "body").write.mode("overwrite").parquet(
         os.path.join(quarantine_path, f"batch_id={batch_id}"))
@@ -212,7 +220,8 @@ def append_decisions(existing_log: DataFrame, scored: DataFrame, log_path: str,
     Ids are distinct and greater than every existing id: the current maximum
     plus a per-row id unique across tasks. Scores are stored as decimal(8,6).
     """
-    top = existing_log.agg(F.max("decision_id").alias("m")).first()["m"] or 0
+    top = max(existing_log.agg(F.max("decision_id").alias("m")).first()["m"] or 0,
+              _highest(existing_log.sparkSession, log_path, "decision_id"))
     rows = scored.select(
         (F.lit(int(top)) + F.lit(1) + F.monotonically_increasing_id()).alias("decision_id"),
         F.col("application_id").cast("long"), F.col("model_version").cast("string"),
@@ -235,7 +244,8 @@ def append_monitoring_events(existing_log: DataFrame, events: DataFrame, log_pat
     Event ids continue above the existing log's highest id, so "latest per
     batch and type" picks the new reports.
     """
-    top = existing_log.agg(F.max("event_id").alias("m")).first()["m"] or 0
+    top = max(existing_log.agg(F.max("event_id").alias("m")).first()["m"] or 0,
+              _highest(existing_log.sparkSession, log_path, "event_id"))
     rows = events.select((F.lit(int(top)) + F.lit(1) + F.monotonically_increasing_id()).alias("event_id"),
                          "batch_name", "report_type", "drift_detected", "metrics",
                          F.lit(created_at).cast("timestamp_ntz").alias("created_at"))

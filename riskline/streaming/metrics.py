@@ -1,20 +1,20 @@
 """Service metrics from the request log and liveness probes, as streaming aggregations.
 
-Windows follow event time; a watermark bounds the state kept for late rows
-(default two hours: request rows may arrive up to an hour late). Results go to
-a metrics table through the replay-safe sink, and read back as the latest
-value per window.
+Windows follow event time. Each micro-batch writes its own counts per window
+through a replay-safe sink, and reading sums them, so that rows count in their
+own windows however late they arrive.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.functions.expressions import ntz_as_utc, utc_date
-from riskline.streaming.sources import read_latest, read_stream, run_to_end, upsert_by_batch
+from riskline.streaming.sources import counts_by_batch, read_stream, read_summed, run_to_end
 
 LATENCY_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0]
 WATERMARK = "2 hours"
@@ -57,64 +57,67 @@ def bucket_quantile(cum: Column, n: Column, q: float, bounds: list[float] = LATE
     return F.when(idx >= len(bounds), F.lit(bounds[-1])).otherwise(lower + (upper - lower) * frac)
 
 
-def _run(spark: SparkSession, aggregated: DataFrame, root: str, keys: list[str]) -> DataFrame:
+def _run(spark: SparkSession, stream: DataFrame, count: Callable[[DataFrame], DataFrame], root: str,
+         keys: list[str]) -> DataFrame:
     table = os.path.join(root, "table")
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(upsert_by_batch(table))
-    run_to_end(writer, os.path.join(root, "checkpoint"))
-    return read_latest(spark, table, keys)
+    run_to_end(stream.writeStream.foreachBatch(counts_by_batch(table, count)), os.path.join(root, "checkpoint"))
+    return read_summed(spark, table, keys)
+
+
+def _window_columns() -> list[Column]:
+    return [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
 
 
 def request_rate(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Requests per second over sliding five-minute windows, per handler and status class."""
-    stream = read_stream(spark, tables_dir, "api_requests")
-    agg = request_counts(stream, by=[F.col("handler"), status_class(F.col("status")).alias("status_class")])
-    flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "handler", "status_class", "n_requests")
-    table = _run(spark, flat, root, ["window_start", "handler", "status_class"])
-    return table.select("window_start", "window_end", "handler", "status_class", "n_requests",
-                        (F.col("n_requests") / F.lit(300.0)).alias("rate_per_s"))
+    def count(rows: DataFrame) -> DataFrame:
+        by = [F.col("handler"), status_class(F.col("status")).alias("status_class")]
+        return request_counts(rows, by=by).select(*_window_columns(), "handler", "status_class", "n_requests")
+
+    table = _run(spark, read_stream(spark, tables_dir, "api_requests"), count, root,
+                 ["window_start", "window_end", "handler", "status_class"])
+    return table.withColumn("rate_per_s", F.col("n_requests") / F.lit(300.0))
 
 
 def error_rate(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Share of 5xx responses over sliding five-minute windows."""
-    stream = read_stream(spark, tables_dir, "api_requests")
-    flat = request_counts(stream).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                                         "n_requests", "n_5xx")
-    table = _run(spark, flat, root, ["window_start"])
-    return table.select("window_start", "window_end", "n_requests", "n_5xx",
-                        (F.col("n_5xx") / F.col("n_requests")).alias("error_share"))
+    def count(rows: DataFrame) -> DataFrame:
+        return request_counts(rows).select(*_window_columns(), "n_requests", "n_5xx")
+
+    table = _run(spark, read_stream(spark, tables_dir, "api_requests"), count, root, ["window_start", "window_end"])
+    return table.withColumn("error_share", F.col("n_5xx") / F.col("n_requests"))
 
 
 def latency_quantiles(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Median and 95th percentile per tumbling five-minute window from cumulative bucket counts."""
-    stream = read_stream(spark, tables_dir, "api_requests")
-    flat = latency_buckets(stream).select(F.col("w.start").alias("window_start"),
-                                          F.col("w.end").alias("window_end"), "n", "cum")
-    table = _run(spark, flat, root, ["window_start"])
-    return table.select("window_start", "window_end", "n",
-                        bucket_quantile(F.col("cum"), F.col("n"), 0.5).alias("p50"),
-                        bucket_quantile(F.col("cum"), F.col("n"), 0.95).alias("p95"))
+    bounds = range(len(LATENCY_BOUNDS))
 
+    def count(rows: DataFrame) -> DataFrame:
+        return latency_buckets(rows).select(*_window_columns(), "n", *[F.col("cum")[i].alias(f"within_{i}") for i in bounds])
 
-def uptime(spark: SparkSession, tables_dir: str, root: str, watermark: str = "1 day") -> DataFrame:
+    table = _run(spark, read_stream(spark, tables_dir, "api_requests"), count, root, ["window_start", "window_end"])
+    cum = F.array(*[F.col(f"within_{i}") for i in bounds])
+    return table.select("window_start", "window_end", "n", bucket_quantile(cum, F.col("n"), 0.5).alias("p50"),
+                        bucket_quantile(cum, F.col("n"), 0.95).alias("p95"))
+
+
+def uptime(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Daily availability per service instance: number of probes and mean of the 0/1 probe."""
-    stream = read_stream(spark, tables_dir, "health_probes")
-    agg = (stream.withWatermark("probed_at", watermark)
-           .groupBy("target", F.window("probed_at", "1 day").alias("w"))
-           .agg(F.count("*").alias("n_probes"), F.sum("up").alias("n_up")))
-    flat = agg.select("target", utc_date(F.col("w.start")).alias("day"), "n_probes", "n_up")
-    table = _run(spark, flat, root, ["target", "day"])
+    def count(rows: DataFrame) -> DataFrame:
+        daily = rows.groupBy("target", F.window("probed_at", "1 day").alias("w")).agg(
+            F.count("*").alias("n_probes"), F.sum("up").alias("n_up"))
+        return daily.select("target", utc_date(F.col("w.start")).alias("day"), "n_probes", "n_up")
+
+    table = _run(spark, read_stream(spark, tables_dir, "health_probes"), count, root, ["target", "day"])
     return table.select("target", "day", "n_probes", (F.col("n_up") / F.col("n_probes")).alias("uptime"))
 
 
-def daily_decisions(spark: SparkSession, tables_dir: str, root: str, watermark: str = "2 days") -> DataFrame:
+def daily_decisions(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Running daily decision counts and approvals from the decision log read as a stream."""
-    stream = read_stream(spark, tables_dir, "decision_log").withColumn(
-        "decided_ts", ntz_as_utc(F.col("decided_at")))
-    agg = (stream.withWatermark("decided_ts", watermark)
-           .groupBy(F.window("decided_ts", "1 day").alias("w"))
-           .agg(F.count("*").alias("n_decisions"), F.count_if(F.col("decision") == "approve").alias("n_approved")))
-    flat = agg.select(utc_date(F.col("w.start")).alias("day"), "n_decisions", "n_approved")
-    table = _run(spark, flat, root, ["day"])
-    return table.select("day", "n_decisions", "n_approved",
-                        (F.col("n_approved") / F.col("n_decisions")).alias("approval_rate"))
+    def count(rows: DataFrame) -> DataFrame:
+        daily = rows.groupBy(F.window(ntz_as_utc(F.col("decided_at")), "1 day").alias("w")).agg(
+            F.count("*").alias("n_decisions"), F.count_if(F.col("decision") == "approve").alias("n_approved"))
+        return daily.select(utc_date(F.col("w.start")).alias("day"), "n_decisions", "n_approved")
+
+    table = _run(spark, read_stream(spark, tables_dir, "decision_log"), count, root, ["day"])
+    return table.withColumn("approval_rate", F.col("n_approved") / F.col("n_decisions"))

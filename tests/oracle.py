@@ -15,8 +15,11 @@ TABLES = ["borrowers", "loan_applications", "account_txns", "decision_log", "sco
           "monitoring_log"]
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str, **views: pd.DataFrame) -> pd.DataFrame:
+    """Run SQL over the tables of a folder, and over ``views`` under their names."""
     con = duckdb.connect()
+    for name, frame in views.items():
+        con.register(name, frame)
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")

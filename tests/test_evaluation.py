@@ -7,55 +7,62 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskline.functions.expressions import rule_score
+from riskline.functions.expressions import rounded_share, rule_score
 from riskline.operators import evaluation as ev
 from riskline.operators import experiments as ex
 from riskline.operators.ordered import ordered_pass
 
 
 @pytest.fixture()
-def four_loans(spark):
-    return spark.createDataFrame([(0, 0.8, 1000.0), (1, 0.7, 2000.0), (0, 0.3, 1500.0), (1, 0.9, 500.0)],
-                                 "y int, score double, amount double")
-
-
-def test_four_loans(four_loans):
-    assert ev.roc_auc_gini(four_loans, "y", "score").first()["auc"] == pytest.approx(0.75)
-    assert ev.roc_auc_gini(four_loans, "y", "score").first()["gini"] == pytest.approx(0.5)
-    assert ev.ks_statistic(four_loans, "y", "score").first()["ks"] == pytest.approx(0.5)
-    assert ev.average_precision(four_loans, "y", "score").first()["pr_auc"] == pytest.approx(5 / 6)
-    assert ev.brier_score(four_loans, "y", "score").first()["brier"] == pytest.approx(0.2075)
-    s = ev.business_summary(four_loans, "y", "score", "amount", threshold=0.5).first()
-    assert (s["n_approved"], s["n_false_positive"], s["n_false_negative"]) == (1, 0, 1)
-    assert s["approval_rate"] == pytest.approx(0.25) and s["bad_rate_among_approved"] == 0
-    assert s["total_cost"] == pytest.approx(200.0) and s["expected_loss"] == 0
-    assert s["opportunity_cost"] == pytest.approx(200.0) and s["cost_per_applicant"] == pytest.approx(50.0)
-
-
-def test_inverted_scores_have_calibration_error_one(spark):
-    df = spark.createDataFrame([(0, 1.0)] * 3 + [(1, 0.0)] * 3, "y int, score double")
-    assert ev.calibration_error(df, "y", "score").first()["ece"] == pytest.approx(1.0)
-    bins = {r["bin"] for r in ev.calibration_curve(df, "y", "score").collect()}
-    assert bins == {0, 9}  # 1.0 falls in the last bin
-
-
-def test_threshold_on_separable_scores(spark):
-    rng = random.Random(1)
-    rows = [(int(s > 0.5), s) for s in (rng.random() for _ in range(2000))]
-    best = ev.optimal_threshold(spark.createDataFrame(rows, "y int, score double"), "y", "score").first()
-    assert 0.45 <= best["threshold"] <= 0.55 and best["cost"] == 0
-
-
-def test_threshold_moves_with_costs(spark):
-    rng = random.Random(2)
-    rows = []
-    for _ in range(5000):
-        s = rng.random()
-        rows.append((int(s + rng.gauss(0, 0.15) > 0.5), s))
+def graded(spark):
+    """Six borrowers, of whom the second, fifth and sixth by score fail to pay."""
+    return spark.createDataFrame(
+        [(0, 0.05, 400.0), (1, 0.15, 900.0), (0, 0.25, 300.0), (0, 0.40, 700.0), (1, 0.60, 100.0), (1, 0.95, 250.0)],
+        "y int, score double, amount double")
+
+
+def test_ranking_metrics(graded):
+    # pairs in right order: 1 of 3 for the second borrower, 3 of 3 for the last two
+    auc = ev.roc_auc_gini(graded, "y", "score").first()
+    assert (auc["auc"], auc["gini"]) == (pytest.approx(7 / 9), pytest.approx(5 / 9))
+    assert ev.ks_statistic(graded, "y", "score").first()["ks"] == pytest.approx(2 / 3)
+    assert ev.average_precision(graded, "y", "score").first()["pr_auc"] == pytest.approx((1 + 1 + 3 / 5) / 3)
+    squares = 0.05**2 + 0.85**2 + 0.25**2 + 0.4**2 + 0.4**2 + 0.05**2
+    assert ev.brier_score(graded, "y", "score").first()["brier"] == pytest.approx(squares / 6)
+
+
+def test_business_outcome(graded):
+    s = ev.business_summary(graded, "y", "score", "amount", threshold=0.25, cost_fp=2.0, cost_fn=0.5).first()
+    assert (s["n_approved"], s["n_false_positive"], s["n_false_negative"]) == (3, 1, 1)  # 0.25 itself is approved
+    assert s["bad_rate_among_approved"] == pytest.approx(1 / 3)
+    assert s["expected_loss"] == pytest.approx(900 * 0.15) and s["opportunity_cost"] == pytest.approx(700 * 0.6)
+    assert s["total_cost"] == pytest.approx(2 * 900 + 0.5 * 700)
+    none = ev.business_summary(graded.limit(0), "y", "score", "amount").first()
+    assert (none["n"], none["approval_rate"]) == (0, None)
+
+
+def test_calibration_bins(graded):
+    bins = {r["bin"] for r in ev.calibration_curve(graded, "y", "score").collect()}
+    assert bins == {0, 1, 2, 4, 6, 9}
+    gaps = [0.05, 0.85, 0.25, 0.4, 0.4, 0.05]
+    assert ev.calibration_error(graded, "y", "score").first()["ece"] == pytest.approx(sum(gaps) / 6)
+
+
+def test_best_threshold_equals_trying_all(spark):
+    rng = random.Random(11)
+    rows = [(int(rng.random() < s), s) for s in (rng.randrange(100) / 100 for _ in range(400))]
     df = spark.createDataFrame(rows, "y int, score double")
-    low = ev.optimal_threshold(df, "y", "score", cost_fp=5.0, cost_fn=0.1).first()["threshold"]
-    high = ev.optimal_threshold(df, "y", "score", cost_fp=0.1, cost_fn=5.0).first()["threshold"]
-    assert low < high
+    for fp, fn in ((1.0, 1.0), (6.0, 1.0), (1.0, 6.0)):
+        def cost(t, fp=fp, fn=fn):
+            return sum(fp if y and s <= t else fn if not y and s > t else 0 for y, s in rows)
+        best = ev.optimal_threshold(df, "y", "score", cost_fp=fp, cost_fn=fn).first()
+        assert best["cost"] == pytest.approx(cost(best["threshold"]))
+        assert best["cost"] <= min(cost(i / 100 + 1e-9) for i in range(1, 99)) + 1e-9
+
+
+def test_shares_are_rounded_half_up(spark):
+    df = spark.createDataFrame([(1000, 2_000_001), (1000, 2_000_000), (1, 3), (0, 5), (1, 0)], "a long, b long")
+    assert [r[0] for r in df.select(rounded_share(F.col("a"), F.col("b"), 3)).collect()] == [0.0, 0.001, 0.333, 0.0, None]
 
 
 def test_auc_one_class_is_null(spark):

@@ -27,3 +27,20 @@ def test_short_series_uses_trend_only_and_backtest(spark):
     assert set(out["model"]) == {"holt"} and len(out) == 3
     bt = fc.forecast_backtest(series, 3).first()
     assert bt["n_train"] == 7 and bt["mape"] < 0.05
+
+
+def test_order_of_rows_does_not_matter(spark):
+    months = pd.date_range("2021-01-01", periods=40, freq="MS")
+    frame = pd.DataFrame({"segment": "overall", "month": months.date, "n_apps": 9,
+                          "default_rate": [0.1 + 0.03 * (t % 12 == 5) + 0.001 * t for t in range(40)]})
+    sorted_rows, shuffled = ([tuple(r) for r in fc.forecast_default_rate(spark.createDataFrame(f), 3).orderBy("month").collect()]
+                             for f in (frame, frame.sample(frac=1, random_state=4)))
+    assert sorted_rows == shuffled
+
+
+def test_seasonal_steps_by_hand():
+    y = np.array([0.0] * 11 + [12.0] + [12.0] + [0.0] * 11)
+    # Both years have the mean 1, so the level is 1 without a trend; only the season learns, by half.
+    # The first month's season of -1 meets 12: error 12, new season (11 - 1) / 2. The last month's 11 meets 0: error 12.
+    sse, ahead = fc._holt_winters(y, 0.0, 0.0, 0.5, True, 1)
+    assert (sse, ahead) == (288.0, [6.0])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from oracle import assert_same, duck
 
 from riskline.plans import streams as plan_streams
@@ -74,3 +75,23 @@ def test_stateful_alert_stream_matches_batch_rules(spark, data_root):
     expected = sorted((r["pending_at"], r["resolved_at"], r["end_state"]) for r in batch.collect()
                       if r["resolved_at"] is not None)
     assert resolved == expected
+
+
+@pytest.mark.parametrize("table,time,job,key", [
+    ("api_requests", "ts", "request_rate", ["window_start", "handler", "status_class"]),
+    ("api_requests", "ts", "error_rate", ["window_start"]),
+    ("api_requests", "ts", "latency_quantiles", ["window_start"]),
+    ("health_probes", "probed_at", "uptime", ["target", "day"]),
+    ("decision_log", "decided_at", "daily_decisions", ["day"]),
+])
+def test_rows_that_are_months_late_count(spark, sf001, scratch, table, time, job, key):
+    late_last = pq.read_table(os.path.join(sf001, f"{table}.parquet")).sort_by([(time, "descending")])
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    pq.write_table(late_last, os.path.join(source, f"{table}.parquet"))
+    paths, landing = _split(source, table, scratch, 2), os.path.join(scratch, "landing")
+    for arrived in (1, 2):
+        _arrive(paths, table, landing, arrived)
+        got = getattr(metrics, job)(spark, landing, os.path.join(scratch, "sink"))
+    name = {"daily_decisions": "stream_daily_decisions"}.get(job, job)
+    assert_same(got, duck(sf001, getattr(plan_streams, name.upper() + "_SQL")), key, rel=1e-7)
