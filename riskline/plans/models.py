@@ -47,7 +47,7 @@ def select_champion(spark: SparkSession, tables_dir: str, params: dict | None =
     rows = materialized_rows(spark, tables_dir)
     train = rows.filter(F.col("split") == "train")
     folds = tr.stratified_folds(train)
-    fold_auc = materialize(tr.cross_validated_auc(train, folds, params or {}))
+    fold_auc = materialize(tr.cross_validated_auc(train, folds, params or dict.fromkeys(FAMILIES)))
     return tr.select_champion(fold_auc, FAMILIES)
 
 
@@ -59,7 +59,7 @@ def _fit_calibrated(rows: DataFrame, family: str, params: dict | None):
 def train_and_register(spark: SparkSession, tables_dir: str, store: str, candidate: bool = False,
                        params: dict | None = None, registered_at: str = "2026-08-01 00:00:00") -> dict:
     """Select a family by CV, refit, calibrate, choose the threshold on validation, evaluate on test, register."""
-    params = params or {}
+    params = params or dict.fromkeys(FAMILIES)
     rows = materialized_rows(spark, tables_dir)
     train = rows.filter(F.col("split") == "train")
     fold_auc = materialize(tr.cross_validated_auc(train, tr.stratified_folds(train), params))
