@@ -17,13 +17,14 @@ COORDINATES = 64
 # Two sets with similarity 0.75 agree in fewer than 34 of 64 coordinates about twice in 100,000 pairs.
 LEAST_MATCHES = 34
 PERCENT = 75
+PARITY_BITS = 1024
 
 _random = np.random.default_rng(7)
 _FACTOR = _random.integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _SHIFT = _random.integers(1, 2**63, COORDINATES, dtype=np.uint64)
 _ROWS = 4096
 
-PROFILE = "doc_id long, text_key long, n_shingles long, set_key long, postings array<long>"
+PROFILE = "doc_id long, text_key long, n_shingles long, set_key long, postings array<long>, parity array<long>"
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -36,19 +37,29 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mix(least + _SHIFT)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` hash buckets, whether it holds an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, signatures = [], [], []
+        sizes, keys, signatures, parities = [], [], [], []
         for shingles in shingle_sets(batch.column("text").to_pylist()):
             sizes.append(len(shingles))
             keys.append(int(mix(shingles).sum(dtype=np.uint64).astype(np.int64)))
             signatures.append(signature(shingles).astype(np.int64) if len(shingles) else np.empty(0, np.int64))
+            parities.append(parity(shingles))
         ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
         flat = np.concatenate(signatures) if signatures else np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-            ["doc_id", "text_key", "n_shingles", "set_key", "postings"])
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(parities, pa.list_(pa.int64()))],
+            ["doc_id", "text_key", "n_shingles", "set_key", "postings", "parity"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +92,16 @@ def _similar_size(a: str, b: str):
     return F.expr(f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})")
 
 
+def _few_differences(a: str, b: str, size_a: str, size_b: str):
+    """False only for sets whose parities differ in more bits than the shingles that similar sets may differ in.
+
+    Exact, so no link is lost. It parts edited copies of one text from each other
+    up to about 600 shingles; longer sets mostly pass and are told apart later.
+    """
+    bits = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(PARITY_BITS // 64))
+    return F.expr(f"{100 + PERCENT} * ({bits}) <= {100 - PERCENT} * ({size_a} + {size_b})")
+
+
 def _star_pairs(lists: DataFrame, order: Column) -> DataFrame:
     """Pair every member of a posting list with its first member in ``order``, where they are not in one component yet."""
     centres = lists.groupBy("key").agg(
@@ -90,33 +111,40 @@ def _star_pairs(lists: DataFrame, order: Column) -> DataFrame:
             .select(F.col("set_key").alias("a"), F.col("c.set_key").alias("b")).distinct())
 
 
-def _common_centre_pairs(lists: DataFrame) -> DataFrame:
+def _common_centre_pairs(lists: DataFrame, classes: DataFrame) -> DataFrame:
     """Lists that share many members mostly share their centre too, so that few distinct pairs arise."""
     return _star_pairs(lists, F.col("set_key"))
 
 
-def _own_centre_pairs(lists: DataFrame) -> DataFrame:
+def _own_centre_pairs(lists: DataFrame, classes: DataFrame) -> DataFrame:
     """Each list has a centre of its own, so that a set meets many members of a group it may belong to."""
     return _star_pairs(lists, F.xxhash64("set_key", "key"))
 
 
-def _other_pairs(lists: DataFrame) -> DataFrame:
-    """Pair all members of a posting list that are in different components; of lists with the same members one is enough."""
+def _other_pairs(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pair members of a posting list that are in different components and may be similar.
+
+    Of lists with the same members one is enough. The join itself compares
+    parities, so that a long list of sets that only share a passage, or of heavily
+    edited copies, yields few pairs.
+    """
     mixed = (lists.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"),
                                       F.expr("bit_xor(xxhash64(set_key))").alias("members"))
              .where("lo < hi").groupBy("n", "members").agg(F.min("key").alias("key")))
-    left = lists.join(mixed, "key", "left_semi")
-    right = left.select("key", F.col("set_key").alias("b"), F.col("component").alias("cb"), F.col("n_shingles").alias("nb"))
+    left = lists.join(mixed, "key", "left_semi").join(classes.select("set_key", "parity"), "set_key")
+    right = left.select("key", F.col("set_key").alias("b"), F.col("component").alias("cb"), F.col("n_shingles").alias("nb"),
+                        F.col("parity").alias("other"))
     return (left.join(right, "key").where("set_key < b AND component != cb").where(_similar_size("n_shingles", "nb"))
+            .where(_few_differences("parity", "other", "n_shingles", "nb"))
             .select(F.col("set_key").alias("a"), "b").distinct())
 
 
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Keep pairs that agree in enough coordinates and whose whole shingle sets are similar enough."""
-    thin = classes.select("set_key", "postings")
+    thin = classes.select("set_key", "postings", "parity", "n_shingles")
     matched = stored(
-        pairs.join(thin.toDF("a", "pa"), "a").join(thin.toDF("b", "pb"), "b")
-        .where(F.size(F.array_intersect("pa", "pb")) >= LEAST_MATCHES).select("a", "b"), "matched-pairs")
+        pairs.join(thin.toDF("a", "pa", "ya", "na"), "a").join(thin.toDF("b", "pb", "yb", "nb"), "b")
+        .where(_few_differences("ya", "yb", "na", "nb")).where(F.size(F.array_intersect("pa", "pb")) >= LEAST_MATCHES).select("a", "b"), "matched-pairs")
     wanted = matched.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(
         classes.select("set_key", "first"), "set_key").select("set_key", "first.doc_id", "first.text_key")
     texts = docs.alias("d").join(
@@ -150,12 +178,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = stored(
         profiles.where("n_shingles > 0").groupBy("set_key").agg(
             F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"),
-            F.first("n_shingles").alias("n_shingles"), F.first("postings").alias("postings")), "classes")
+            F.first("n_shingles").alias("n_shingles"), F.first("postings").alias("postings"),
+            F.first("parity").alias("parity")), "classes")
     postings = stored(_rare_postings(classes), "postings")
     links = None
     lists = postings.withColumn("component", F.col("set_key"))
     for pairs in (_common_centre_pairs, _own_centre_pairs, _other_pairs):
-        found = _links(pairs(lists), classes, docs)
+        found = _links(pairs(lists, classes), classes, docs)
         links = stored(found if links is None else links.union(found), "links")
         groups = connected_components(links)
         lists = postings.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(

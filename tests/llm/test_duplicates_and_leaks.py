@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from riskline.llm import decontamination, jobs, near_duplicates
@@ -67,6 +68,17 @@ def test_groups_equal_brute_force(spark, copies):
     assert as_tuples(near_duplicates.near_duplicate_groups(docs)) == brute_groups(copies)
 
 
+@pytest.mark.parametrize("size", [1, 150, 3000])
+def test_parities_never_differ_more_than_sets(size):
+    pick = np.random.default_rng(size)
+    for shared in (0, size // 2, size - 1, size):
+        a, b = np.split(pick.integers(0, 2**64 - 1, 2 * size, dtype=np.uint64), 2)
+        b[:shared] = a[:shared]
+        bits = np.bitwise_count((near_duplicates.parity(a) ^ near_duplicates.parity(b)).view(np.uint64)).sum()
+        assert bits <= 2 * (size - shared)
+        assert (bits > 0) == (size > shared)
+
+
 def test_groups_of_the_documents_table(spark, sf001):
     rows = [tuple(r) for r in jobs.read(spark, sf001, "documents").select("doc_id", "text").collect()]
     assert as_tuples(jobs.near_duplicate_documents(spark, sf001)) == brute_groups(rows)
