@@ -76,16 +76,16 @@ def _rare_postings(classes: DataFrame) -> DataFrame:
     ``COORDINATES - LEAST_MATCHES + 1`` keys of each, in any common order of the
     keys. Ordered from rare to frequent, keys of passages that many documents
     share come last and are hardly posted; keys that one set alone has count
-    towards the prefix but need no posting.
+    towards the prefix but need no posting. ``typical`` is the sum of a set's key frequencies.
     """
     keys = classes.select("set_key", "n_shingles", F.explode("postings").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     prefix = COORDINATES - LEAST_MATCHES + 1
     return (keys.join(shared, "key").groupBy("set_key", "n_shingles")
-            .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+            .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"), F.sum("n").alias("typical"))
             .withColumn("room", F.lit(prefix - COORDINATES) + F.size("keys")).where("room > 0")
-            .select("set_key", "n_shingles", F.explode(F.slice("keys", F.lit(1), F.col("room"))).alias("k"))
-            .select("set_key", "n_shingles", F.col("k.key").alias("key")))
+            .select("set_key", "n_shingles", "typical", F.explode(F.slice("keys", F.lit(1), F.col("room"))).alias("k"))
+            .select("set_key", "n_shingles", "typical", F.col("k.key").alias("key")))
 
 
 def _similar_size(a: str, b: str):
@@ -112,8 +112,11 @@ def _star_pairs(lists: DataFrame, order: Column) -> DataFrame:
 
 
 def _common_centre_pairs(lists: DataFrame, classes: DataFrame) -> DataFrame:
-    """Lists that share many members mostly share their centre too, so that few distinct pairs arise."""
-    return _star_pairs(lists, F.col("set_key"))
+    """The centre is the set whose keys are the most frequent: of edited copies, the text that they come from.
+
+    Lists that share many members mostly share their centre too, so that few distinct pairs arise.
+    """
+    return _star_pairs(lists, -F.col("typical"))
 
 
 def _own_centre_pairs(lists: DataFrame, classes: DataFrame) -> DataFrame:
