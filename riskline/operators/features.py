@@ -90,6 +90,17 @@ def salting_plan(txns: DataFrame, bucket_days: int = BUCKET_DAYS,
     return hot_keys(txns, bucket_days, rows_per_key)
 
 
+def transactions_in_reach(apps: DataFrame, txns: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Transactions between the earliest look-back start and the last application: a constant range for the scan.
+
+    The range is read with one small query over ``apps``; without applications
+    no transaction is in reach.
+    """
+    first, last = apps.agg(F.min("applied_at").cast("string"), F.max("applied_at").cast("string")).first()
+    start = F.lit(first).cast("timestamp_ntz") - F.make_dt_interval(F.lit(lookback_days))
+    return txns.filter((F.col("txn_ts") >= start) & (F.col("txn_ts") < F.lit(last).cast("timestamp_ntz")))
+
+
 def lookback_pairs(apps: DataFrame, txns: DataFrame, lookback_days: int = LOOKBACK_DAYS,
                    bucket_days: int = BUCKET_DAYS, include_lower: bool = True,
                    hot: DataFrame | None = None) -> DataFrame:
@@ -137,6 +148,7 @@ def lookback_aggregates(apps: DataFrame, txns: DataFrame, bucket_days: int = BUC
     transactions as landed (identical copies are counted once here). Returns one
     row per application that has at least one transaction in its 180-day window.
     """
+    txns = transactions_in_reach(apps, txns)
     # One parse per payload; a payload that is not an object parses to NULL fields.
     parsed = F.from_json(F.col("details"), DETAILS)
     # Identical copies are removed after projecting to the few fields used, so
@@ -157,16 +169,20 @@ def lookback_aggregates(apps: DataFrame, txns: DataFrame, bucket_days: int = BUC
     def total(cond: Column) -> Column:
         return F.sum(F.when(cond, F.col("amount")))
 
+    def names(c: Column) -> Column:
+        # Several distinct counts would copy every joined row; a set holds only the window's distinct names.
+        return F.size(F.collect_set(c)).cast("long")
+
     return joined.groupBy("application_id").agg(
         F.count_if(out & w30).alias("out_cnt_30d"), total(out & w30).alias("out_sum_30d"),
         F.count_if(out & w90).alias("out_cnt_90d"), total(out & w90).alias("out_sum_90d"),
         F.count_if(out).alias("out_cnt_180d"), total(out).alias("out_sum_180d"),
         F.count_if(inn & w90).alias("in_cnt_90d"), total(inn & w90).alias("in_sum_90d"),
-        F.count_distinct(F.when(w90, F.col("category"))).alias("n_categories_90d"),
-        F.count_distinct(F.when(w90, F.col("merchant"))).alias("n_merchants_90d"),
+        names(F.when(w90, F.col("category"))).alias("n_categories_90d"),
+        names(F.when(w90, F.col("merchant"))).alias("n_merchants_90d"),
         F.count_if(out & w90 & night).alias("night_out_cnt_90d"),
         F.count_if(out & w90 & (F.col("channel") == "mobile")).alias("mobile_out_cnt_90d"),
-        F.count_distinct(F.col("city")).alias("n_cities_180d"),
+        names(F.col("city")).alias("n_cities_180d"),
     )
 
 
@@ -229,11 +245,12 @@ def client_spend_profile(apps: DataFrame, txns: DataFrame, bucket_days: int = BU
     (23:00-05:59); a NULL hour is not night. Missing values become 0.
     """
     hour = F.from_json(F.col("details"), DETAILS)["hour"]
-    tx = txns.filter(F.col("direction") == "out").select(
+    outflows = transactions_in_reach(apps, txns, 91).filter(F.col("direction") == "out")
+    tx = outflows.select(
         "txn_id", "client_id", "txn_ts", "amount", hour.alias("hour")).distinct()
     pairs = lookback_pairs(apps.select("application_id", "client_id", "applied_at"), tx, 91, bucket_days,
                            include_lower=False,
-                           hot=salting_plan(txns.filter(F.col("direction") == "out"), bucket_days, rows_per_key))
+                           hot=salting_plan(outflows, bucket_days, rows_per_key))
     in30 = F.col("txn_ts") > _window_start(31)
     aggs = pairs.groupBy("application_id").agg(
         F.sum(F.when(in30, F.col("amount"))).alias("out_30"),

@@ -56,12 +56,19 @@ def orphan_rows(apps: DataFrame, txns: DataFrame, clients: DataFrame) -> DataFra
     return a.unionByName(t).distinct()
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """64-bit hash of a whole row. Hashing skips nulls, so which columns are null is hashed as well."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+
+
 def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Key values on two or more rows, with the number of rows and of distinct rows among them."""
+    """Key values on two or more rows, with the number of rows and of distinct rows among them.
+
+    Rows of one key are told apart by their hashes, so that no payload is shuffled.
+    """
     parts = []
     for name, (df, key) in tables.items():
-        # Distinct rows are counted exactly: first collapse identical rows per key, then count.
-        per_row = df.groupBy(key, *[c for c in df.columns if c != key]).agg(F.count("*").alias("_n"))
+        per_row = df.groupBy(key, _row_hash(df).alias("_row")).agg(F.count("*").alias("_n"))
         agg = per_row.groupBy(key).agg(F.sum("_n").alias("n_rows"), F.count("*").alias("n_variants"))
         parts.append(agg.filter(F.col("n_rows") >= 2).select(
             F.lit(name).alias("table_name"), F.col(key).cast("long").alias("key_value"),
@@ -70,13 +77,19 @@ def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def load_summary(clients: DataFrame, apps: DataFrame, txns: DataFrame) -> DataFrame:
-    """Distinct row count per base table and the default rate of labelled applications."""
-    b = clients.dropDuplicates().agg(F.count("*").alias("n_rows")).select(
+    """Distinct row count per base table and the default rate of labelled applications.
+
+    Copies are found by key and row hash, so that no payload is shuffled.
+    """
+    def distinct(df: DataFrame, key: str, *kept: str) -> DataFrame:
+        return df.select(key, _row_hash(df).alias("_row"), *kept).distinct()
+
+    b = distinct(clients, "client_id").agg(F.count("*").alias("n_rows")).select(
         F.lit("borrowers").alias("table_name"), "n_rows", F.lit(None).cast("double").alias("default_rate"))
-    a = apps.dropDuplicates().agg(
+    a = distinct(apps, "application_id", "has_default_12m").agg(
         F.count("*").alias("n_rows"),
         F.avg(F.col("has_default_12m").cast("double")).alias("default_rate")).select(
         F.lit("loan_applications").alias("table_name"), "n_rows", "default_rate")
-    t = txns.dropDuplicates().agg(F.count("*").alias("n_rows")).select(
+    t = distinct(txns, "txn_id").agg(F.count("*").alias("n_rows")).select(
         F.lit("account_txns").alias("table_name"), "n_rows", F.lit(None).cast("double").alias("default_rate"))
     return b.unionByName(a).unionByName(t)

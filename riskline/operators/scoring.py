@@ -50,8 +50,8 @@ def _body_number(name: str):
 
 def score_payload_batch(payloads: DataFrame, threshold: float = APPROVAL_THRESHOLD) -> DataFrame:
     """Fallback-rule scores for valid payloads; those with an application id are to be logged."""
-    valid = validate_payloads(payloads).filter("valid").select("payload_id")
-    body = payloads.join(valid, "payload_id", "left_semi")
+    keys = F.json_object_keys(F.col("body"))
+    body = payloads.filter(F.size(F.array_except(F.array(*map(F.lit, MODEL_INPUTS)), keys)) == 0)
     score = rule_score(_body_number("util_income_30d"), _body_number("night_share_90d"),
                        _body_number("num_open_loans"))
     return body.select(

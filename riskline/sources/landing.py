@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskline.functions.json_schemas import ALERT_BODY
 from riskline.operators.quality import ALLOWED_TERMS
+from riskline.session import materialize
 from riskline.sources import fs
 from riskline.sources.tables import SCHEMAS
 
@@ -49,20 +50,24 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     pointer = _pointer(root)
     if not fs.exists(spark, pointer):
         return None
-    name = spark.read.text(pointer).first()
-    return os.path.join(root, "snapshots", name[0].strip()) if name else None
+    latest = spark.read.schema("number long, snapshot string").json(pointer).agg(F.max_by("snapshot", "number")).first()[0]
+    return os.path.join(root, "snapshots", latest) if latest else None
 
 
 def _switch(spark: SparkSession, root: str, snapshot_id: str) -> None:
-    """Point readers at the new snapshot: the pointer is written last, as one small text file."""
-    spark.createDataFrame([(snapshot_id,)], "value string").coalesce(1).write.mode("overwrite").text(_pointer(root))
+    """Point readers at the new snapshot with a line of a higher number; older lines stay, so one is always readable."""
+    pointer, top = _pointer(root), 0
+    if fs.exists(spark, pointer):
+        top = spark.read.schema("number long, snapshot string").json(pointer).agg(F.max("number")).first()[0] or 0
+    spark.createDataFrame([(top + 1, snapshot_id)], "number long, snapshot string").coalesce(1).write.mode("append").json(pointer)
 
 
 def load_portfolio(spark: SparkSession, landing: dict[str, DataFrame], root: str) -> DataFrame:
     """Validate and load borrowers, applications and transactions into a new month-partitioned snapshot.
 
     Identical copies are dropped; rows breaking a rule go to ``quarantine``
-    with their reasons; accepted rows are written partitioned by event month.
+    with their reasons; accepted rows are written partitioned by event month,
+    in files that hold one month each and split large months.
     The pointer switches to the snapshot only after all three tables are
     written. Returns the per-table counts (also written with the snapshot).
     """
@@ -80,16 +85,15 @@ def load_portfolio(spark: SparkSession, landing: dict[str, DataFrame], root: str
             marked = distinct.join(clients.withColumn("_known", F.lit(True)), "client_id", "left")
             known = F.coalesce(F.col("_known"), F.lit(False))
             checked = marked.withColumn("_reasons", _reasons(load_rules(table, known))).drop("_known")
-        checked = checked.persist()
+        checked = materialize(checked)
         month = F.date_format(F.col(EVENT_TIME[table]), "yyyy-MM")
         accepted = checked.filter(F.size("_reasons") == 0).drop("_reasons").withColumn("event_month", month)
         rejected = checked.filter(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
-        accepted.write.mode("overwrite").partitionBy("event_month").parquet(os.path.join(folder, table))
+        accepted.hint("rebalance", "event_month").write.mode("overwrite").partitionBy("event_month").parquet(os.path.join(folder, table))
         rejected.write.mode("overwrite").parquet(os.path.join(folder, "quarantine", table))
         stats = checked.agg(F.count("*").alias("n"), F.count_if(F.size("_reasons") > 0).alias("r")).first()
         n_read = raw.count()
         counts.append((table, n_read, n_read - stats["n"], stats["r"], stats["n"] - stats["r"]))
-        checked.unpersist()
     result = spark.createDataFrame(
         counts, "table_name string, rows_read long, copies_dropped long, rows_rejected long, rows_loaded long")
     result.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "_load_counts"))
@@ -205,13 +209,12 @@ def write_alert_batch(webhooks: DataFrame, log_path: str, quarantine_path: str,
     not duplicate rows. Event ids continue above the highest id of earlier batches.
     """
     top = _highest(webhooks.sparkSession, log_path, "event_id", f"batch_id < {int(batch_id)}")
-    rows = alert_rows(webhooks).persist()
+    rows = alert_rows(webhooks)
     accepted = rows.filter("accepted").select(*ALERT_COLUMNS).withColumn(
         "event_id", F.lit(top + 1) + F.monotonically_increasing_id())
     accepted.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
     rows.filter(~F.col("accepted")).select("received_at", "body").write.mode("overwrite").parquet(
         os.path.join(quarantine_path, f"batch_id={batch_id}"))
-    rows.unpersist()
 
 
 def append_decisions(existing_log: DataFrame, scored: DataFrame, log_path: str, decided_at: str) -> DataFrame:

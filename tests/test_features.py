@@ -145,3 +145,17 @@ def test_feature_plan_has_no_cartesian_product_or_python_udf(spark, sf001):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_feature_plan_reads_a_time_range_and_copies_no_rows(spark, sf001):
+    from riskline.plans.features import credit_features as job
+
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and "txn_ts" in line)
+    assert "txn_ts" in scan.split("DataFilters")[1].split(">=")[0] and "Expand" not in plan
+
+
+def test_no_applications_reach_no_transactions(spark):
+    apps, txns, clients = _tables(spark)
+    assert credit_features(apps.filter("false"), txns, clients).count() == 0
+    assert client_spend_profile(apps.filter("false"), txns).count() == 0

@@ -6,8 +6,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from riskline.operators.quality import duplicate_keys
+from riskline.plans import scoring
 from riskline.sources import landing as ld
 from riskline.sources.tables import SCHEMAS
 
@@ -93,3 +96,37 @@ def test_union_batches_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, 0.1)], "application_id long, score double")
     b = spark.createDataFrame([(0.1, 1)], "score double, application_id long")
     assert union_batches(a, b, a).count() == 3
+
+
+def test_failed_load_leaves_the_old_snapshot_readable(spark, scratch):
+    def landing(n):
+        time = dt.datetime(2025, 1, 2)
+        apps = [(i, 1, time, Decimal(5), 12, "car", None, None, 30, 1, 1, None) for i in range(n)]
+        return {"borrowers": spark.createDataFrame([(1, time, "north", None)], SCHEMAS["borrowers"]),
+                "loan_applications": spark.createDataFrame(apps, SCHEMAS["loan_applications"]),
+                "account_txns": spark.createDataFrame([], SCHEMAS["account_txns"])}
+
+    ld.load_portfolio(spark, landing(2), scratch)
+    ld.load_portfolio(spark, landing(3), scratch)
+    assert ld.read_loaded(spark, scratch, "loan_applications").count() == 3
+    broken = landing(4) | {"account_txns": spark.createDataFrame([(1, 1)], "txn_id long, client_id long")}
+    with pytest.raises(Exception, match="direction|txn_ts"):
+        ld.load_portfolio(spark, broken, scratch)
+    assert ld.read_loaded(spark, scratch, "loan_applications").count() == 3
+
+
+def test_rows_that_differ_only_in_which_value_is_null_are_variants(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, None, "a"), (2, "b", "b")]
+    df = spark.createDataFrame(rows, "id long, x string, y string")
+    assert [tuple(r) for r in duplicate_keys({"t": (df, "id")}).collect()] == [("t", 1, 3, 2)]
+
+
+def test_payload_scores_are_logged_and_invalid_payloads_reported(spark, sf001, scratch):
+    scored = scoring.score_payload_batch(spark, sf001, root=scratch)
+    log = ld.read_log_folder(spark, os.path.join(scratch, "decision_log"), "decision_log")
+    assert log.count() == scored.filter("application_id IS NOT NULL").count() > 0
+    assert log.select("decision_id").distinct().count() == log.count()
+    invalid = spark.read.parquet(os.path.join(scratch, "invalid_payloads"))
+    checked = scoring.validate_payloads(spark, sf001)
+    assert sorted(invalid.select("payload_id").collect()) == sorted(checked.filter("NOT valid").select("payload_id").collect())
+    assert invalid.filter("parse_ok AND size(missing_keys) = 0").count() == 0
