@@ -84,10 +84,7 @@ def shadow_summary(decisions: DataFrame) -> DataFrame:
     gap_micro = (F.abs(F.col("score") - F.col("challenger_score")) * F.lit(1_000_000)).cast("long")
     agg = decisions.agg(F.count("challenger_score").alias("n_shadow"),
                         F.sum(gap_micro).alias("_gap"))
-    # mean = gap / (n * 1e6); rounded to 4 places = floor((2*gap*1e4 + n*1e6) / (2*n*1e6)) / 1e4
-    x = F.col("_gap").cast("decimal(38,0)") * F.lit(10_000)
-    y = F.col("n_shadow").cast("decimal(38,0)") * F.lit(1_000_000)
-    mean = F.when(F.col("n_shadow") > 0, F.floor((x * 2 + y) / (y * 2)).cast("double") / F.lit(10_000.0))
+    mean = rounded_share(F.col("_gap"), F.col("n_shadow") * 1_000_000, 4)
     return agg.select("n_shadow", mean.alias("mean_abs_gap"))
 
 
