@@ -9,43 +9,71 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from riskline.llm.storage import stored, with_workers
 
 MOST_PIVOTS = 8192
-PERMUTATION = 16  # nearest pivots that represent a vector
 POSTED = 4  # pivots under whose lists a vector stands
-PROBED = 16  # lists that a query reads
-RERANKED = 0.5  # share of a list, by footrule distance, whose cosines are computed
-LEAST_RERANKED = 1024
+LEAST_PROBED = 16  # lists that a query reads at least
+SAMPLED = 64  # queries compared with all vectors to find how many lists must be read
+SOUGHT = 0.95  # share of the sample's true neighbours that those lists hold
 LIST_ROWS = 16_384
+BLOCK = 256  # queries compared with a list at a time
 
 RANKED = "query_id long, vec_id long, score double"
 
 
-def footrule(query: np.ndarray, others: np.ndarray, pivots: int) -> np.ndarray:
-    """Sum of rank differences between a query's pivot order and others; a pivot beyond the order ranks last."""
-    last = others.shape[1]
-    rank = np.full(pivots, last, dtype=np.int32)
-    rank[query] = np.arange(last)
-    theirs = rank[others]
-    own = (last - np.arange(last)).sum()
-    return np.abs(theirs - np.arange(last)).sum(axis=1) + own - (last - theirs).sum(axis=1)
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """Distinct rows whose vectors are finite, not zero and of the most frequent size."""
-    finite = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")).where(
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    finite = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("embedding")).where(
         "vec_id IS NOT NULL AND embedding IS NOT NULL AND exists(embedding, x -> x <> 0)"
         " AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
     sizes = finite.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     return finite.where(F.size("embedding") == (sizes["size"] if sizes else 0)).distinct()
 
 
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The batch's embeddings at unit length, one a row."""
+    return _unit(np.asarray(batch.column("embedding").flatten(), dtype=float).reshape(batch.num_rows, -1)).astype(np.float32)
+
+
+def _lists_needed(ordered: DataFrame, asked: DataFrame, pivots: np.ndarray, k: int) -> int:
+    """How many lists a query must read to meet ``SOUGHT`` of its true neighbours, by a sample of the queries.
+
+    ``ordered`` holds every vector with the pivots that it is posted under.
+    """
+    rows = asked.orderBy(F.xxhash64("embedding"), "query_id").limit(SAMPLED).select("embedding").collect()
+    rows = [r.embedding for r in rows if len(r.embedding) == pivots.shape[1]]
+    if not rows or len(pivots) <= LEAST_PROBED:
+        return 0
+    sample = _unit(np.array(rows)).astype(np.float32)
+    ranks = (-(sample @ pivots.T)).argsort(axis=1).argsort(axis=1)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, needs = np.empty((len(sample), 0), np.float32), np.empty((len(sample), 0), int)
+        for batch in batches:
+            if batch.num_rows:
+                posted = np.asarray(batch.column("pivots").flatten()).reshape(batch.num_rows, -1)
+                scores = np.hstack([scores, sample @ _matrix(batch).T])
+                best = np.argsort(-scores, axis=1)[:, :k + 1]
+                needs = np.hstack([needs, ranks[:, posted].min(axis=2) + 1])
+                scores, needs = np.take_along_axis(scores, best, 1), np.take_along_axis(needs, best, 1)
+        queries = np.repeat(np.arange(len(sample)), scores.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(queries), pa.array(scores.ravel()), pa.array(needs.ravel())], ["query", "score", "need"])
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "need")
+    nearby = ordered.select("embedding", "pivots").mapInArrow(nearest, "query long, score float, need long").withColumn(
+        "rank", F.row_number().over(best)).where(F.col("rank").between(2, k + 1))  # the first is mostly the query itself
+    needs = [r.need for r in nearby.select("need").collect()]
+    return int(np.quantile(needs, SOUGHT, method="higher")) if needs else 0
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """For each query its ``k`` nearest vectors by cosine: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
@@ -54,15 +82,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     vectors, and those of an unusual size, take no part; repeated rows count once.
 
     Some vectors, as many as half the root of their number, are the pivots. Every
-    vector is represented by the order of its nearest pivots and posted under the
-    first few. A query reads the lists of its own nearest pivots, ranks their
-    members by the footrule distance between the orders, and computes the cosine
-    of the better half. Small tables have so few pivots that all lists are read.
-    Long lists are split. Equal vectors are posted once, with the smallest ids.
+    vector is posted under its nearest few. A query reads the lists of its own
+    nearest pivots and computes the cosine of every member. How many lists that
+    takes depends on the table: the less its vectors cluster, the more. So a
+    sample of the queries is first compared with all vectors, and every query
+    reads as many lists as hold ``SOUGHT`` of the sample's true neighbours.
+    Small tables have so few pivots that all lists are read. Long lists are
+    split. Equal vectors are posted once, with the smallest ids.
     """
     with_workers(vectors)
     spark = vectors.sparkSession
-    usable = stored(_usable(vectors), "vectors")
+    usable = _usable(vectors)
     asked = _usable(queries).select(F.col("vec_id").alias("query_id"), "embedding")
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = stored(
@@ -74,43 +104,48 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     pivots = spark.sparkContext.broadcast(_unit(np.array([r.embedding for r in rows])).astype(np.float32))
 
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = pivots.value
-        length = min(PERMUTATION, len(points))
-        for batch in batches:
-            if batch.num_rows:
-                batch_vectors = np.asarray(batch.column("embedding").flatten()).reshape(batch.num_rows, -1)
-                near = -(_unit(batch_vectors).astype(np.float32) @ points.T)
-                best = np.argpartition(near, length - 1, axis=1)[:, :length]
-                best = np.take_along_axis(best, np.take_along_axis(near, best, 1).argsort(axis=1, kind="stable"), 1)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(list(best.astype(np.int32)), pa.list_(pa.int32()))], [*batch.schema.names, "pivots"])
-
-    ordered = distinct.mapInArrow(order, "embedding array<double>, ids array<long>, pivots array<int>")
-    posted = stored(ordered.withColumn("pivot", F.explode(F.slice("pivots", 1, POSTED))), "pivot-lists")
-    lists = posted.groupBy("pivot").agg(F.ceil(F.count("*") / LIST_ROWS).cast("int").alias("parts"))
+    def nearest(most: int):
+        """A function that adds to each row its ``most`` nearest pivots, in order."""
+        def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            length = min(most, len(pivots.value))
+            for batch in batches:
+                if batch.num_rows:
+                    near = -(_matrix(batch) @ pivots.value.T)
+                    best = np.argpartition(near, length - 1, axis=1)[:, :length]
+                    best = np.take_along_axis(best, np.take_along_axis(near, best, 1).argsort(axis=1, kind="stable"), 1)
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.columns, pa.array(list(best.astype(np.int32)), pa.list_(pa.int32()))], [*batch.schema.names, "pivots"])
+        return order
+
+    def with_pivots(df: DataFrame, most: int) -> DataFrame:
+        return df.mapInArrow(nearest(most), StructType([*df.schema, StructField("pivots", ArrayType(IntegerType()))]))
+
+    ordered = stored(with_pivots(distinct, POSTED), "vectors-with-pivots")
+    probed = max(LEAST_PROBED, _lists_needed(ordered, asked, pivots.value, k))
+    posted = ordered.select("embedding", "ids", F.explode("pivots").alias("pivot"))
+    lists = ordered.select(F.explode("pivots").alias("pivot")).groupBy("pivot").agg(
+        F.ceil(F.count("*") / LIST_ROWS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("embedding"), F.col("parts")).cast("int")
     members = posted.join(F.broadcast(lists), "pivot").withColumn("part", part).drop("parts")
-    probes = asked.mapInArrow(order, "query_id long, embedding array<double>, pivots array<int>").withColumn(
-        "pivot", F.explode(F.slice("pivots", 1, PROBED))).join(F.broadcast(lists), "pivot").withColumn(
-        "part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts")
+    probes = with_pivots(asked, probed).select("query_id", "embedding", F.explode("pivots").alias("pivot")).join(
+        F.broadcast(lists), "pivot").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts")
 
     def search(asking: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asking) and len(listed):
-            candidates, orders = np.stack(listed.embedding), np.stack(listed.pivots)
-            lengths = np.linalg.norm(candidates, axis=1)
-            most = max(LEAST_RERANKED, int(len(listed) * RERANKED))
-            for query_id, embedding, pivot_order in zip(asking.query_id, asking.embedding, asking.pivots):
-                at = np.arange(len(listed))
-                if len(listed) > most:
-                    at = np.argpartition(footrule(pivot_order, orders, len(pivots.value)), most)[:most]
-                scores = candidates[at] @ embedding / (lengths[at] * np.linalg.norm(embedding))
-                if len(at) > 4 * k:  # ties with the last are kept
-                    least = np.partition(scores, -(k + 1))[-(k + 1)]
-                    at, scores = at[scores >= least - 1e-12], scores[scores >= least - 1e-12]
-                found += [(query_id, vec_id, score) for i, score in zip(at, scores)
-                          for vec_id in listed.ids.iat[i] if vec_id != query_id]
+            candidates = _unit(np.stack(listed.embedding).astype(float))
+            wanted = _unit(np.stack(asking.embedding).astype(float))
+            ids, query_ids = listed.ids.tolist(), asking.query_id.tolist()
+            for first in range(0, len(wanted), BLOCK):
+                scores = wanted[first:first + BLOCK] @ candidates.T
+                least = np.full(len(scores), -np.inf)
+                if len(listed) > k + 1:  # ties with the last are kept
+                    least = np.partition(scores, -(k + 1), axis=1)[:, -(k + 1)] - 1e-12
+                queries_at, at = np.nonzero(scores >= least[:, None])
+                # The product's rounding depends on the block; these sums do not, so a vector scores the same in every list.
+                exact = (candidates[at] * wanted[first + queries_at]).sum(axis=1)
+                found += [(query_ids[first + q], vec_id, score) for q, i, score in zip(queries_at, at, exact)
+                          for vec_id in ids[i] if vec_id != query_ids[first + q]]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     found = probes.groupBy("pivot", "part").cogroup(members.groupBy("pivot", "part")).applyInPandas(search, RANKED)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from riskline.llm import jobs, neighbours, quality
 
@@ -43,6 +45,17 @@ def test_recall_with_many_pivots(spark):
     assert len(found) == 5 * len(want) and hits >= 0.9 * len(found)
 
 
+def test_recall_without_clusters(spark, scratch):
+    draw = np.random.default_rng(6).normal(size=(30_000, 128))
+    pq.write_table(pa.table({"vec_id": range(len(draw)), "embedding": list(draw)}), f"{scratch}/vectors.parquet")
+    table = spark.read.parquet(f"{scratch}/vectors.parquet")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 150 = 0")).toPandas()
+    unit = draw / np.linalg.norm(draw, axis=1, keepdims=True)
+    want = {q: set(np.argsort(-(unit @ unit[q]))[1:6]) for q in range(0, len(draw), 150)}
+    hits = sum(len(set(g.vec_id) & want[q]) for q, g in found.groupby("query_id"))
+    assert len(found) == 5 * len(want) and hits >= 0.9 * len(found)
+
+
 def test_small_tables_are_searched_whole(spark, sf001):
     vectors = [(r.vec_id, r.embedding) for r in jobs.read(spark, sf001, "embeddings").collect()]
     found = jobs.similar_vectors(spark, sf001).orderBy("query_id", "rank").toPandas()
