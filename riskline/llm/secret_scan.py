@@ -22,12 +22,13 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 MOST_TRAINING_ROWS = 3000
 OUTSIDE, BEGIN, INSIDE = range(3)
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
-# Only such tokens may belong to a secret; all others are outside, which cuts the chain into short independent pieces.
-LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 CONTEXT_WORDS = ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key", "auth", "bearer",
                  "credential", "private", "access", "login")
-WINDOW = 60  # characters on each side in which the neighbouring words are looked up
+# Words with digits, very long words, and names that a secret may follow. The field reads all words around them.
+POSSIBLE = re.compile(r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,}|[A-Za-z0-9+/_-]{16,})")
+NAMED = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(CONTEXT_WORDS)})(?![A-Za-z0-9])")
+WINDOW = 60  # characters read on each side of a possible secret
 FEATURES = 320
 
 
@@ -63,41 +64,63 @@ def _neighbour(token: str) -> int:
     return next((i for i, word in enumerate(CONTEXT_WORDS, 1) if low == word or low.endswith("_" + word)), 0)
 
 
+_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+
+
 class Chain(NamedTuple):
-    """Consecutive long tokens with their features; what precedes and follows is outside."""
+    """Consecutive tokens with their features; what precedes and follows is outside."""
 
     spans: list[tuple[int, int]]
     features: list[list[int]]
 
 
+def _stretches(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the parts of a text around possible secrets; parts that touch are one."""
+    seeds = [m.span() for m in POSSIBLE.finditer(text)]
+    lower = text.lower() if text.isascii() else text.translate(_LOWER)  # of the same length as the text
+    if any(word in lower for word in CONTEXT_WORDS):
+        seeds = sorted(seeds + [m.span() for m in NAMED.finditer(lower)])
+    first, last = 0, -1
+    for start, end in seeds:
+        if start - WINDOW > last:
+            if last >= 0:
+                yield first, last
+            first = max(0, start - WINDOW)
+            if first and (cut := TOKEN.match(text, first)) and TOKEN.match(text, first - 1):  # begins within a word
+                first = min(start, cut.end())
+        last = max(last, end + WINDOW)
+    if last >= 0:
+        yield first, last
+
+
 def chains(text: str) -> Iterator[Chain]:
     """The stretches of a text in which secrets may lie, with features of each token.
 
     A feature is a number below ``FEATURES``: the token's shape and length, the
-    words before and after it, the sign before it, and how many digits the file has.
+    words before and after it, the sign before it, how many digits the file has,
+    and whether it is assigned to a name that secrets have.
     """
     digits = None
-    spans: list[tuple[int, int]] = []
-    features: list[list[int]] = []
-    for match in LONG_TOKEN.finditer(text):
-        token = match.group()
-        if token.isalpha():
-            continue
+    for first, last in _stretches(text):
         if digits is None:
             digits = min(7, int(40 * sum(map(text.count, "0123456789")) / len(text)))
-        start, end = match.span()
-        before, after = text[max(0, start - WINDOW):start], text[end:end + WINDOW]
-        words, following = TOKEN.findall(before), TOKEN.search(after)
-        sign = 1 + ":=\"'(/.".find(before.rstrip(" ")[-1:] or " ")
-        row = [_shape(token), 128 + _length(token), 144 + digits, 160 + sign, 176 + _neighbour(words[-1] if words else ""),
-               208 + _neighbour(following.group() if following else ""), 240 + 8 * sign + _length(token)]
-        if spans and text[spans[-1][1]:start].strip():  # another word lies between
+        spans = []
+        for match in TOKEN.finditer(text, first):
+            if match.start() >= last:
+                break
+            spans.append(match.span())
+        tokens = [text[start:end] for start, end in spans]
+        names = [0, *map(_neighbour, tokens), 0]
+        features = []
+        for i, (token, (start, _)) in enumerate(zip(tokens, spans)):
+            before = text[max(0, start - 9):start].rstrip(" ")
+            assigned = before.rstrip(" \"'")[-1:] in (":", "=")  # also with a quote between
+            sign = 1 + ":=\"'(/.".find((before.rstrip(" \"'") if assigned else before)[-1:] or " ")
+            features.append([
+                _shape(token), 128 + _length(token), 144 + digits, 160 + sign, 176 + names[i], 208 + names[i + 2],
+                240 + 8 * sign + _length(token), 304 + 4 * (len(token) >= 8) + 2 * (names[i] > 0) + assigned])
+        if spans:
             yield Chain(spans, features)
-            spans, features = [], []
-        spans.append((start, end))
-        features.append(row)
-    if spans:
-        yield Chain(spans, features)
 
 
 class Field(NamedTuple):
@@ -119,11 +142,12 @@ def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
 def decode(field: Field, features: list[list[int]]) -> list[int]:
     """The most likely states of a chain (Viterbi); it starts after an outside token."""
     move = field.move + _BARRED
-    best, back = move[OUTSIDE] + field.emit[features[0]].sum(axis=0), []
-    for row in features[1:]:
+    emit = field.emit[np.array(features)].sum(axis=1)
+    best, back = move[OUTSIDE] + emit[0], []
+    for e in emit[1:]:
         ways = best[:, None] + move
         back.append(ways.argmax(axis=0))
-        best = ways.max(axis=0) + field.emit[row].sum(axis=0)
+        best = ways.max(axis=0) + e
     states = [int(np.argmax(best + move[:, OUTSIDE]))]
     for step in reversed(back):
         states.append(int(step[states[-1]]))
@@ -161,9 +185,17 @@ def fit(examples: list[tuple[list[list[int]], list[int]]], passes: int = 6, rate
 
 
 def labelled_chains(text: str) -> Iterator[tuple[list[list[int]], list[int]]]:
-    """Chains of a text with the states that the fixed patterns give their tokens."""
-    known = [s for s in pattern_spans(text) if s.kind != 2 or not text[s.start:s.end].isdigit()]
+    """Chains of a text with the states that the fixed patterns give their tokens.
+
+    Of an assignment only the value is the secret. Chains with a value too short
+    for the pattern are left out, as nothing tells whether it is one.
+    """
+    known = [s._replace(start=ASSIGN.match(text, s.start).start(2)) if s.kind == 0 else s
+             for s in pattern_spans(text) if s.kind != 2 or not text[s.start:s.end].isdigit()]
+    unsure = [m.span(2) for m in ASSIGN.finditer(text) if m.end() - m.start(2) < 12]
     for chain in chains(text):
+        if any(start < chain.spans[-1][1] and chain.spans[0][0] < end for start, end in unsure):
+            continue
         states, previous = [], None
         for start, end in chain.spans:
             owner = next((s for s in known if s.start < end and start < s.end), None)
