@@ -24,6 +24,7 @@ from riskline.operators import drift as dr
 from riskline.operators import evaluation as ev
 from riskline.operators import forecast as fc
 from riskline.operators import training as tr
+from riskline.operators.ordered import exact_quantiles
 from riskline.operators.scoring import fallback_scoring
 from riskline.plans import monitoring as mon
 from riskline.plans.features import production_features
@@ -204,6 +205,19 @@ def score_applications(spark: SparkSession, tables_dir: str, decided_at: str = "
     return ld.append_decisions(tb.decision_log(spark, tables_dir), scored, log_path, decided_at)
 
 
+def score_summary(scored: DataFrame) -> DataFrame:
+    """Per ``batch_name`` a struct ``score``: count, mean, deviation, extremes and exact quantiles of the scores."""
+    s = F.col("score")
+    moments = scored.groupBy("batch_name").agg(
+        F.count("*").cast("double").alias("count"), F.avg(s).alias("mean"), F.stddev_samp(s).alias("std"),
+        F.min(s).alias("min"), F.max(s).alias("max"))
+    counts = scored.where(s.isNotNull()).groupBy("batch_name", "score").agg(F.count("*").alias("cnt"))
+    quantiles = exact_quantiles(counts, ["batch_name"], "score", "cnt", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    return moments.join(quantiles, "batch_name", "left").select("batch_name", F.struct(
+        "count", "mean", "std", "min", F.col("p10").alias("10%"), F.col("p50").alias("50%"), F.col("p90").alias("90%"),
+        "max").alias("score"))
+
+
 def monitor_batches(spark: SparkSession, tables_dir: str, created_at: str = "2026-08-01 00:00:00") -> DataFrame:
     """Score the baseline and each month with the production model; append drift and quality events."""
     store = model_store(spark, tables_dir)
@@ -219,13 +233,7 @@ def monitor_batches(spark: SparkSession, tables_dir: str, created_at: str = "202
     report = dr.drift_report(drift, "value", ascending=False)
     monthly = features.filter(F.col("applied_at") >= F.lit(mon.CURRENT_FROM).cast("timestamp_ntz")).withColumn(
         "batch_name", F.date_format("applied_at", "yyyy-MM"))
-    s = F.col("score")
-    q = F.percentile(s, [0.1, 0.5, 0.9])
-    score_summary = monthly.groupBy("batch_name").agg(F.struct(
-        F.count("*").cast("double").alias("count"), F.avg(s).alias("mean"), F.stddev_samp(s).alias("std"),
-        F.min(s).alias("min"), q[0].alias("10%"), q[1].alias("50%"), q[2].alias("90%"),
-        F.max(s).alias("max")).alias("score"))
-    drift_events = report.join(score_summary, "batch_name", "left").select(
+    drift_events = report.join(score_summary(monthly), "batch_name", "left").select(
         "batch_name", F.lit("data_drift").alias("report_type"), F.col("dataset_drift").alias("drift_detected"),
         F.to_json(F.struct("drifted_columns", "total_columns", "share_drifted", "dataset_drift",
                            F.transform("top_drifted", lambda p: F.array(p["name"], p["value"].cast("string")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from riskline.plans import models
 
 
@@ -20,3 +22,14 @@ def test_without_a_model_the_rule_scores(spark, sf001, monkeypatch):
     monkeypatch.setattr(models, "_model_for_alias", lambda *_: None)
     assert {r.model_version for r in models.score_by_alias(spark, sf001).collect()} == {"fallback-rule"}
     assert models.monitor_batches(spark, sf001).where("report_type = 'data_drift'").count() > 0
+
+
+def test_score_summary_gathers_no_month_in_one_buffer(spark):
+    rows = [("2026-01", i * 7 % 101 / 101) for i in range(300)] + [("2026-01", None), ("2026-02", 0.5), ("2026-03", None)]
+    scored = spark.createDataFrame(rows, "batch_name string, score double")
+    summary = models.score_summary(scored)
+    assert "percentile" not in summary._jdf.queryExecution().toString()
+    found = {r.batch_name: r.score for r in summary.collect()}
+    want = {r.batch_name: r.q for r in scored.groupBy("batch_name").agg(F.percentile("score", [0.1, 0.5, 0.9]).alias("q")).collect()}
+    assert all(abs(found["2026-01"][f"{p}%"] - q) < 1e-12 for p, q in zip((10, 50, 90), want["2026-01"]))
+    assert found["2026-01"]["count"] == 301 and found["2026-02"]["50%"] == 0.5 and found["2026-03"]["50%"] is None
