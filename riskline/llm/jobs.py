@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import (
-    decontamination, license_scan, near_duplicates, neighbours, packing, quality, secret_scan, token_count, warc,
+    decontamination, license_scan, near_duplicates, neighbours, packing, personal_data, quality, secret_scan,
+    token_count, warc,
 )
 
 QUERY_STEP = 50
@@ -82,3 +83,8 @@ def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None
     """Token count of each document under a unigram vocabulary."""
     return token_count.token_counts(
         read(spark, tables_dir, "documents"), vocabulary or tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the spans of the base kinds, and all spans."""
+    return personal_data.personal_data_summary(personal_data.personal_data(read(spark, tables_dir, "documents")))
