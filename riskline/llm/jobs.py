@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import (
-    decontamination, license_scan, near_duplicates, neighbours, packing, personal_data, quality, secret_scan,
-    token_count, warc,
+    decontamination, importance, lexical_search, license_scan, near_duplicates, neighbours, packing, personal_data,
+    quality, secret_scan, token_count, warc,
 )
 
 QUERY_STEP = 50
@@ -88,3 +88,13 @@ def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in each document: counts by kind, a digest of the spans of the base kinds, and all spans."""
     return personal_data.personal_data_summary(personal_data.personal_data(read(spark, tables_dir, "documents")))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents of at least 20 words, drawn towards the words of the benchmark, with all weights."""
+    return importance.importance_resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.ranked_search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
