@@ -287,6 +287,8 @@ def fit(rows: DataFrame, settings: Settings = Settings(), rows_per_block: int =
     if not sizes:
         raise ValueError("no rows to learn from")
     n_rows, n_models, n_features = sum(r.n for r in sizes.values()), max(sizes) + 1, max(r.width for r in sizes.values())
+    # Preprocessing may give the models different numbers of columns; those that one lacks are 0 and never split.
+    rows = rows.withColumn("x", F.expr(f"concat(x, array_repeat(0D, {n_features} - size(x)))"))
     edges = {m: [np.empty(0)] * n_features for m in range(n_models)} | _edges(rows, n_rows, n_features, s.bins)
     if max(r.n for r in sizes.values()) <= rows_per_block:
         grown = _blocks(rows.repartition(n_models, "model"), edges).mapPartitions(partial(_grow_whole, n_features, s)).persist()

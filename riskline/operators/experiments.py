@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from riskline.functions.contract import APPROVAL_THRESHOLD
 from riskline.functions.stats import normal_two_sided_p
+from riskline.operators import boosting
 from riskline.operators.evaluation import business_summary, roc_auc_gini, with_scalars
 from riskline.operators.ordered import running_sums
-from riskline.session import ship_package
+from riskline.session import materialize, ship_package
 
 Z_975 = 1.96  # two-sided 5 % critical value used by the sizing rule
 Z_POWER_80 = 0.8416212335729143  # standard normal quantile of 0.8
@@ -118,49 +119,33 @@ UPLIFT_COVARIATES = ["risk", "amount", "income", "term_months", "age", "credit_h
 
 def two_model_uplift(rows: DataFrame, covariates: list[str] = UPLIFT_COVARIATES, folds: int = 3,
                      rounds: int = 200, depth: int = 3, rate: float = 0.05, seed: int = 42,
-                     id_col: str = "application_id", parallelism: int = 4) -> DataFrame:
+                     id_col: str = "application_id") -> DataFrame:
     """Out-of-fold conversion probabilities under treatment and control, their difference and own-arm score.
 
     Rows are split into ``folds`` by a seeded hash of the id. For each fold, one
-    boosted model per arm is fitted on that arm's rows outside the fold, and
-    both models score every row of the fold. The six fits are independent and
-    are submitted up to ``parallelism`` at a time.
+    boosted model per arm learns from that arm's rows outside the fold, and
+    both score every row of the fold. All models grow in the same passes.
     """
-    from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     # Trees split on a sentinel for missing values.
-    prepared = rows.select(id_col, "treatment", F.col("converted").cast("double").alias("label"),
-                           *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in covariates]) \
+    data = rows.select(id_col, "treatment", F.col("converted").cast("double").alias("label"),
+                       *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in covariates]) \
         .withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(folds)).cast("int"))
-    from riskline.operators.training import stable_layout
-
-    data = stable_layout(VectorAssembler(inputCols=covariates, outputCol="features").transform(prepared), id_col)
-
-    def fit(task):
-        k, arm = task
-        train = data.filter((F.col("fold") != k) & (F.col("treatment") == arm))
-        return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed,
-                             checkpointInterval=10).fit(train)
-
-    from concurrent.futures import ThreadPoolExecutor
-
-    tasks = [(k, arm) for k in range(folds) for arm in (1, 0)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = dict(zip(tasks, pool.map(fit, tasks)))
-    parts = []
-    for k in range(folds):
-        held = data.filter(F.col("fold") == k)
-        scored = held.select(id_col, "treatment", "label")
-        for arm, name in [(1, "p_treated"), (0, "p_control")]:
-            preds = models[(k, arm)].transform(held).select(id_col, vector_to_array("probability")[1].alias(name))
-            scored = scored.join(preds, id_col, "inner")
-        parts.append(scored)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(id_col, "treatment", F.col("label").cast("int").alias("converted"), "p_treated", "p_control",
-                      (F.col("p_treated") - F.col("p_control")).alias("uplift"),
+    data = materialize(VectorAssembler(inputCols=covariates, outputCol="features").transform(data))
+    jobs = data.withColumn("arm", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "held", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    held = F.col("held") == F.col("fold")
+    jobs = jobs.where(held | (F.col("arm") == F.col("treatment"))).select(
+        (2 * F.col("held") + F.col("arm")).alias("model"), F.col(id_col).alias("key"), "features", "label",
+        F.when(held, 0.0).otherwise(1.0).alias("weight"))
+    settings = boosting.Settings(rounds=rounds, depth=depth, rate=rate, row_share=1.0, column_share=1.0, least_weight=1.0, seed=seed)
+    arm = lambda k: F.max(F.when(F.col("model") % 2 == k, F.col("score")))
+    # A row's own fold is the one for which both arms' models have not seen it.
+    scores = boosting.fit(jobs, settings).scores().withColumn("held", F.floor(F.col("model") / 2).cast("int"))
+    out = data.join(scores, (F.col(id_col) == F.col("key")) & (F.col("fold") == F.col("held"))).groupBy(
+        id_col, "treatment", F.col("label").cast("int").alias("converted")).agg(
+        arm(1).alias("p_treated"), arm(0).alias("p_control"))
+    return out.select("*", (F.col("p_treated") - F.col("p_control")).alias("uplift"),
                       F.when(F.col("treatment") == 1, F.col("p_treated")).otherwise(F.col("p_control"))
                       .alias("own_arm_score"))

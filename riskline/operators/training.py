@@ -1,6 +1,6 @@
-"""Model training: time split, preprocessing, folds, MLlib learners, calibration and importance.
+"""Model training: time split, preprocessing, folds, learners, calibration and importance.
 
-Preprocessing parameters are fitted with distributed aggregates (medians from
+Preprocessing parameters are fitted from one table of value counts (medians from
 running counts, moments, level lists) and turned into a savable
 ``SQLTransformer`` + ``VectorAssembler`` pipeline, so a fitted model is one
 ``PipelineModel`` that scores a DataFrame JVM-side.
@@ -9,18 +9,21 @@ running counts, moments, level lists) and turned into a savable
 from __future__ import annotations
 
 import base64
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskline.functions.contract import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from riskline.functions.expressions import ts_literal
+from riskline.operators import boosting
 from riskline.operators.ordered import exact_quantiles, ordered_pass
+from riskline.session import materialize
 
 TRAIN_END = "2025-06-30 00:00:00"
 VALIDATION_END = "2025-09-30 00:00:00"
@@ -41,53 +44,73 @@ def split_summary(rows: DataFrame) -> DataFrame:
                                      F.avg(F.col("target").cast("double")).alias("default_rate"))
 
 
-def fit_numeric_prep(train: DataFrame, columns: list[str] = NUMERIC_FEATURES) -> DataFrame:
+def value_counts(train: DataFrame, numeric: list[str] = NUMERIC_FEATURES, text: list[str] = CATEGORICAL_FEATURES,
+                 by: list[str] = []) -> DataFrame:
+    """How often each value of each model input occurs: the one pass over the rows that preprocessing needs.
+
+    One row per ``column_name`` and value, in ``v`` for numbers and in ``level`` for text; a missing value has neither.
+    """
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"), F.lit(None).cast("string").alias("level"))
+             for c in numeric]
+    cells += [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("v"), F.col(c).alias("level")) for c in text]
+    return (train.select(*by, F.explode(F.array(*cells)).alias("c")).select(*by, "c.*")
+            .groupBy(*by, "column_name", "v", "level").agg(F.count("*").alias("cnt")))
+
+
+def numeric_prep(counts: DataFrame, columns: list[str] = NUMERIC_FEATURES, by: list[str] = []) -> DataFrame:
     """Per numeric column: median (mean of middle pair for even counts), then mean and scale after imputing."""
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
-                                for c in columns]))
-    long = train.select(cells.alias("c")).select("c.*")
-    counts = long.filter(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count("*").alias("cnt"))
-    medians = exact_quantiles(counts, ["column_name"], "v", "cnt", {"median": 0.5})
-    names = train.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    totals = long.groupBy("column_name").agg(F.count("*").alias("n"), F.count("v").alias("n_present"),
-                                             F.sum("v").alias("s"))
-    base = names.join(medians, "column_name", "left").join(totals, "column_name", "left")
+    group = [*by, "column_name"]
+    counts = counts.where(F.col("column_name").isin(columns))
+    medians = exact_quantiles(counts.where("v IS NOT NULL"), group, "v", "cnt", {"median": 0.5})
+    present = F.when(F.col("v").isNotNull(), F.col("cnt"))
+    totals = counts.groupBy(*group).agg(F.sum("cnt").alias("n"), F.coalesce(F.sum(present), F.lit(0)).alias("n_present"),
+                                        F.sum(F.col("v") * F.col("cnt")).alias("s"))
+    if not by:
+        totals = counts.sparkSession.createDataFrame([(c,) for c in columns], "column_name string").join(
+            totals, "column_name", "left")
+    base = totals.join(medians, group, "left")
     filled = F.coalesce(F.col("median"), F.lit(0.0))
     base = base.withColumn("mean", (F.coalesce(F.col("s"), F.lit(0.0))
                                     + (F.col("n") - F.col("n_present")) * filled) / F.col("n"))
-    dev = counts.join(base.select("column_name", "mean"), "column_name", "inner").groupBy("column_name").agg(
+    dev = counts.join(base.select(*group, "mean"), group, "inner").groupBy(*group).agg(
         F.sum(F.col("cnt") * F.pow(F.col("v") - F.col("mean"), 2)).alias("ss"))
-    out = base.join(dev, "column_name", "left")
+    out = base.join(dev, group, "left")
     var = (F.coalesce(F.col("ss"), F.lit(0.0))
            + (F.col("n") - F.col("n_present")) * F.pow(filled - F.col("mean"), 2)) / F.col("n")
     std = F.sqrt(var)
     scale = F.when(std > 0, std).otherwise(F.lit(1.0))
-    return out.select("column_name", "median", "mean", scale.alias("scale"))
+    return out.select(*group, "median", "mean", scale.alias("scale"))
 
 
-def fit_categorical_prep(train: DataFrame, columns: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
+def categorical_prep(counts: DataFrame, columns: list[str] = CATEGORICAL_FEATURES, by: list[str] = []) -> DataFrame:
     """Per text column and level: index in ascending text order and whether it is the mode (ties: smallest)."""
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level"))
-                                for c in columns]))
-    counts = (train.select(cells.alias("c")).select("c.*").filter(F.col("level").isNotNull())
-              .groupBy("column_name", "level").agg(F.count("*").alias("cnt")))
-    run = ordered_pass(counts, ["column_name"], "level", {"_idx": F.lit(1)})
-    mode = counts.groupBy("column_name").agg(
+    group = [*by, "column_name"]
+    counts = counts.where(F.col("column_name").isin(columns)).where("level IS NOT NULL")
+    run = ordered_pass(counts, group, "level", {"_idx": F.lit(1)})
+    mode = counts.groupBy(*group).agg(
         F.min_by("level", F.struct((-F.col("cnt")).alias("c"), F.col("level").alias("l"))).alias("_mode"))
-    return run.join(mode, "column_name", "inner").select(
-        "column_name", "level", (F.col("_idx") - 1).cast("int").alias("level_index"),
+    return run.join(mode, group, "inner").select(
+        *group, "level", (F.col("_idx") - 1).cast("int").alias("level_index"),
         (F.col("level") == F.col("_mode")).alias("is_mode"))
 
 
+def fit_numeric_prep(train: DataFrame, columns: list[str] = NUMERIC_FEATURES) -> DataFrame:
+    return numeric_prep(materialize(value_counts(train, columns, [])), columns)
+
+
+def fit_categorical_prep(train: DataFrame, columns: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    return categorical_prep(materialize(value_counts(train, [], columns)), columns)
+
+
 def _text_literal(value: str) -> str:
     """A SQL expression for any text, safe against quotes (base64-encoded UTF-8)."""
     return f"decode(unbase64('{base64.b64encode(value.encode('utf-8')).decode('ascii')}'), 'UTF-8')"
 
 
-def preprocessor(numeric_prep: DataFrame, categorical_prep: DataFrame) -> PipelineModel:
-    """A fitted, savable preprocessing pipeline built from the (small) fitted parameter tables."""
-    nums = {r["column_name"]: r for r in numeric_prep.collect()}
-    cats = categorical_prep.orderBy("column_name", "level_index").collect()
+def preprocessor(numeric: list[Row], categorical: list[Row]) -> PipelineModel:
+    """A fitted, savable preprocessing pipeline built from the rows of the (small) fitted parameter tables."""
+    nums = {r["column_name"]: r for r in numeric}
+    cats = sorted(categorical, key=lambda r: (r["column_name"], r["level_index"]))
     exprs, out_cols = [], []
     for c in NUMERIC_FEATURES:
         r = nums[c]
@@ -108,7 +131,18 @@ def preprocessor(numeric_prep: DataFrame, categorical_prep: DataFrame) -> Pipeli
 
 
 def fit_preprocessor(train: DataFrame) -> PipelineModel:
-    return preprocessor(fit_numeric_prep(train), fit_categorical_prep(train))
+    counts = materialize(value_counts(train))
+    return preprocessor(numeric_prep(counts).collect(), categorical_prep(counts).collect())
+
+
+def fold_preprocessors(data: DataFrame, folds: int) -> dict[int, PipelineModel]:
+    """For each fold the preprocessing fitted on all other folds; one pass over the rows serves all."""
+    counts = materialize(
+        value_counts(data, by=["fold"]).withColumn("held", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+        .where("held != fold").groupBy("held", "column_name", "v", "level").agg(F.sum("cnt").alias("cnt")))
+    numeric, categorical = numeric_prep(counts, by=["held"]).collect(), categorical_prep(counts, by=["held"]).collect()
+    return {k: preprocessor([r for r in numeric if r["held"] == k], [r for r in categorical if r["held"] == k])
+            for k in range(folds)}
 
 
 def balanced_weights(train: DataFrame, label: str = "target") -> Column:
@@ -121,7 +155,7 @@ def balanced_weights(train: DataFrame, label: str = "target") -> Column:
 
 
 def make_learner(family: str, train: DataFrame, params: dict | None = None):
-    """An MLlib estimator for a model family, with the documented hyperparameters unless overridden."""
+    """An MLlib estimator for logistic regression or a forest, with the documented hyperparameters unless overridden."""
     p = dict(params or {})
     if family == "logistic":
         n = train.count()
@@ -134,12 +168,6 @@ def make_learner(family: str, train: DataFrame, params: dict | None = None):
                                       numTrees=p.pop("numTrees", 300), maxDepth=p.pop("maxDepth", 12),
                                       minInstancesPerNode=p.pop("minInstancesPerNode", 50),
                                       seed=p.pop("seed", 42), **p)
-    if family == "boosted_trees":
-        return GBTClassifier(featuresCol=FEATURES_COL, labelCol="target", weightCol="w",
-                             maxIter=p.pop("maxIter", 500), maxDepth=p.pop("maxDepth", 5),
-                             stepSize=p.pop("stepSize", 0.05), subsamplingRate=p.pop("subsamplingRate", 0.9),
-                             featureSubsetStrategy=p.pop("featureSubsetStrategy", "0.8"),
-                             checkpointInterval=p.pop("checkpointInterval", 10), seed=p.pop("seed", 42), **p)
     raise ValueError(f"unknown model family {family}")
 
 
@@ -162,17 +190,32 @@ def stable_layout(df: DataFrame, id_col: str = "application_id", partitions: int
     return df.repartition(max(1, n), id_col).sortWithinPartitions(id_col)
 
 
-def fit_classifier(train: DataFrame, family: str, params: dict | None = None) -> PipelineModel:
-    """Fit preprocessing on ``train`` only, then the classifier; returns one PipelineModel."""
-    prep = fit_preprocessor(train)
+def boosting_settings(params: dict | None = None) -> boosting.Settings:
+    """Documented settings of the boosted trees unless overridden, by their MLlib names or their own."""
+    names = {"maxIter": "rounds", "maxDepth": "depth", "stepSize": "rate", "subsamplingRate": "row_share"}
+    return boosting.Settings(**{names.get(k, k): v for k, v in (params or {}).items()})
+
+
+def fit_classifier(train: DataFrame, family: str, params: dict | None = None, prep: PipelineModel | None = None,
+                   id_col: str = "application_id") -> PipelineModel:
+    """Fit preprocessing on ``train`` only, unless given, then the classifier; returns one PipelineModel."""
+    prep = prep or fit_preprocessor(train)
     prepared = prep.transform(train.withColumn("w", sample_weight(family, train)))
-    if family in ("random_forest", "boosted_trees"):
-        # Sampling learners: fix the row layout so the seed alone decides the model.
-        prepared = stable_layout(prepared)
-    model = make_learner(family, train, params).fit(prepared)
+    if family == "boosted_trees":
+        model = boosting.fit(_boosting_rows(prepared, F.lit(0), id_col), boosting_settings(params)).mllib_model(0, FEATURES_COL)
+    elif family == "random_forest":
+        # It samples rows: fix their layout so the seed alone decides the model.
+        model = make_learner(family, train, params).fit(stable_layout(prepared))
+    else:
+        model = make_learner(family, train, params).fit(prepared)
     return PipelineModel(stages=[*prep.stages, model])
 
 
+def _boosting_rows(prepared: DataFrame, model: Column, id_col: str = "application_id", weight: Column | None = None) -> DataFrame:
+    return prepared.select(model.alias("model"), F.col(id_col).cast("long").alias("key"), F.col(FEATURES_COL).alias("features"),
+                           F.col("target").alias("label"), (F.col("w") if weight is None else weight).alias("weight"))
+
+
 def _clean(scored: DataFrame) -> DataFrame:
     helper = [c for c in scored.columns if c.startswith("_x_")]
     return scored.drop(*helper, FEATURES_COL, "rawPrediction", "probability", "prediction", "w")
@@ -209,30 +252,39 @@ def cross_validated_auc(train: DataFrame, folds: DataFrame, families: dict[str,
                         id_col: str = "application_id", parallelism: int = 4) -> DataFrame:
     """AUC per (family, fold): preprocessing and model refitted on the other folds each time.
 
-    The family x fold fits are independent, so up to ``parallelism`` of them are
-    submitted at once from driver threads (as MLlib's cross-validator does);
-    the scored folds are evaluated together in one grouped AUC.
+    The boosted models of all folds grow in the same passes. The other fits are
+    independent, so up to ``parallelism`` of them are submitted at once from
+    driver threads (as MLlib's cross-validator does). All scored folds are
+    evaluated together in one grouped AUC.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     from riskline.operators.evaluation import roc_auc_gini
 
-    data = train.join(folds.select(id_col, "fold"), id_col, "inner")
-    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    tasks = [(family, params, k) for family, params in families.items() for k in fold_ids]
+    data = materialize(train.join(folds.select(id_col, "fold"), id_col, "inner"))
+    n_folds = data.agg(F.max("fold")).first()[0] + 1
+    preps = fold_preprocessors(data, n_folds)
 
-    def fit(task):
-        family, params, k = task
-        model = fit_classifier(data.filter(F.col("fold") != k), family, params)
+    def fit(task: tuple[str, int]) -> DataFrame:
+        family, k = task
+        model = fit_classifier(data.filter(F.col("fold") != k), family, families[family], preps[k])
         return raw_scores(model, data.filter(F.col("fold") == k)).select(
             F.lit(family).alias("family"), F.lit(k).alias("fold"), "target", "raw_score")
 
+    def boost(family: str) -> DataFrame:
+        prepared = data.withColumn("w", sample_weight(family, data))
+        learned = F.when(F.col("fold") == F.col("model"), 0.0).otherwise(F.col("w"))
+        rows = [_boosting_rows(preps[k].transform(prepared.withColumn("model", F.lit(k))), F.lit(k), id_col, learned)
+                for k in range(n_folds)]
+        scores = boosting.fit(reduce(DataFrame.unionByName, rows), boosting_settings(families[family])).scores()
+        return scores.join(data.select(F.col(id_col).alias("key"), F.col("fold").alias("model"), "target"), ["key", "model"]).select(
+            F.lit(family).alias("family"), F.col("model").alias("fold"), "target", F.col("score").alias("raw_score"))
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(fit, tasks))
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    return roc_auc_gini(scored, "target", "raw_score", ["family", "fold"])
+        boosted = [pool.submit(boost, family) for family in families if family == "boosted_trees"]
+        others = pool.map(fit, [(family, k) for family in families if family != "boosted_trees" for k in range(n_folds)])
+        scored = [*others, *(b.result() for b in boosted)]
+    return roc_auc_gini(reduce(DataFrame.unionByName, scored), "target", "raw_score", ["family", "fold"])
 
 
 def select_champion(fold_auc: DataFrame, order: list[str]) -> DataFrame:
