@@ -87,8 +87,11 @@ def brier_score(df: DataFrame, label: str, score: str, by: list[str] | None = No
 
 
 def calibration_bin(score: Column, n_bins: int = 10) -> Column:
-    """(number of edges k/n that are <= score) - 1, clamped to 0..n-1, edges as doubles."""
-    edges = F.array(*[F.lit(k / n_bins) for k in range(n_bins + 1)])
+    """(number of edges k * (1/n) that are <= score) - 1, clamped to 0..n-1, multiplied in doubles.
+
+    With ten bins, 3 * 0.1 lies just above 0.3, so that a score of exactly 0.3 falls in bin 2; 0.6 and 0.7 alike.
+    """
+    edges = F.array(*[F.lit(k * (1 / n_bins)) for k in range(n_bins + 1)])
     count = F.size(F.filter(edges, lambda e: e <= score))
     return F.least(F.greatest(count - F.lit(1), F.lit(0)), F.lit(n_bins - 1))
 

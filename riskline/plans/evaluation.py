@@ -138,7 +138,7 @@ SELECT model_version, count(*) AS n, avg((score - y) * (score - y)) AS brier FRO
 CALIBRATION_CURVE_SQL = f"""
 WITH s AS ({SCORED_OUTCOMES_SQL}),
 b AS (SELECT *, least(greatest(
-        (SELECT count(*) FROM range(11) e(k) WHERE k / 10.0 <= score) - 1, 0), 9)::INT AS bin FROM s)
+        (SELECT count(*) FROM range(11) e(k) WHERE k * 0.1::DOUBLE <= score) - 1, 0), 9)::INT AS bin FROM s)
 SELECT model_version, bin, count(*) AS n, avg(score) AS mean_predicted, avg(y) AS observed_rate
 FROM b GROUP BY 1, 2
 """

@@ -11,24 +11,26 @@ calibration as in training) and saves it under that version before scoring.
 from __future__ import annotations
 
 import json
-import logging
 import os
 from zlib import crc32
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.functions.contract import DEFAULT_STORED_THRESHOLD, MODEL_INPUTS, SCORING_FROM
+from riskline.functions.contract import DEFAULT_STORED_THRESHOLD, FALLBACK_VERSION, MODEL_INPUTS, SCORING_FROM
 from riskline.functions.expressions import decide
 from riskline.operators import drift as dr
 from riskline.operators import evaluation as ev
 from riskline.operators import forecast as fc
 from riskline.operators import training as tr
+from riskline.operators.features import credit_features
+from riskline.operators.monitoring_log import retrain_signal
 from riskline.operators.ordered import exact_quantiles
 from riskline.operators.scoring import fallback_scoring
 from riskline.plans import monitoring as mon
 from riskline.plans.features import production_features
-from riskline.plans.training import materialized_rows
+from riskline.plans.training import labelled_rows, materialized_rows
 from riskline.session import materialize, shared_dir, work_dir
 from riskline.sources import landing as ld
 from riskline.sources import model_store as ms
@@ -38,9 +40,13 @@ MODEL_NAME = "credit_pd"
 FAMILIES = ["logistic", "random_forest", "boosted_trees"]
 
 
-def model_store(spark: SparkSession, tables_dir: str) -> str:
-    """Where the models trained on a folder of tables are kept, for all later jobs on it."""
-    return shared_dir(spark, "models", str(crc32(tables_dir.rstrip("/").encode())))
+def model_store(spark: SparkSession, tables_dir: str, registry: str = "models") -> str:
+    """Where the models trained on a folder of tables are kept, for all later jobs on it.
+
+    Jobs that act on the aliases of the exported registry alone keep their models
+    in the store "exported", apart from what other training jobs registered.
+    """
+    return shared_dir(spark, registry, str(crc32(tables_dir.rstrip("/").encode())))
 
 
 def select_champion(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
@@ -57,6 +63,20 @@ def _fit_calibrated(rows: DataFrame, family: str, params: dict | None):
     return classifier, tr.fit_calibrated(classifier, rows.filter(F.col("split") == "validation"))
 
 
+def test_metrics(scored: DataFrame, threshold: float) -> dict:
+    """How well calibrated scores hold on the test split, and what approving up to ``threshold`` would cost."""
+    auc = ev.roc_auc_gini(scored, "target", "p_default").first()
+    summary = ev.business_summary(scored, "target", "p_default", "amount", threshold).first()
+    return {
+        "test_auc": auc["auc"], "test_gini": auc["gini"],
+        "test_ks": ev.ks_statistic(scored, "target", "p_default").first()["ks"],
+        "test_pr_auc": ev.average_precision(scored, "target", "p_default").first()["pr_auc"],
+        "test_brier": ev.brier_score(scored, "target", "p_default").first()["brier"],
+        "test_ece": ev.calibration_error(scored, "target", "p_default").first()["ece"],
+        "approval_rate": summary["approval_rate"], "cost_per_applicant": summary["cost_per_applicant"],
+    }
+
+
 def train_and_register(spark: SparkSession, tables_dir: str, store: str, candidate: bool = False,
                        params: dict | None = None, registered_at: str = "2026-08-01 00:00:00") -> dict:
     """Select a family by CV, refit, calibrate, choose the threshold on validation, evaluate on test, register."""
@@ -65,26 +85,16 @@ def train_and_register(spark: SparkSession, tables_dir: str, store: str, candida
     train = rows.filter(F.col("split") == "train")
     fold_auc = materialize(tr.cross_validated_auc(train, tr.stratified_folds(train), params))
     family = tr.select_champion(fold_auc, FAMILIES).filter("is_champion").first()["family"]
-    classifier, calibrated = _fit_calibrated(rows, family, params.get(family))
+    _, calibrated = _fit_calibrated(rows, family, params.get(family))
     held = materialize(tr.calibrated_scores(calibrated, rows.filter(F.col("split").isin("validation", "test"))))
     validation, test = held.filter(F.col("split") == "validation"), held.filter(F.col("split") == "test")
     threshold = ev.optimal_threshold(validation, "target", "p_default").first()["threshold"]
-    auc = ev.roc_auc_gini(test, "target", "p_default").first()
-    metrics = {
-        "family": family, "threshold": threshold, "test_auc": auc["auc"], "test_gini": auc["gini"],
-        "test_ks": ev.ks_statistic(test, "target", "p_default").first()["ks"],
-        "test_pr_auc": ev.average_precision(test, "target", "p_default").first()["pr_auc"],
-        "test_brier": ev.brier_score(test, "target", "p_default").first()["brier"],
-        "test_ece": ev.calibration_error(test, "target", "p_default").first()["ece"],
-    }
-    summary = ev.business_summary(test, "target", "p_default", "amount", threshold).first()
-    metrics.update({"approval_rate": summary["approval_rate"], "cost_per_applicant": summary["cost_per_applicant"]})
+    metrics = {"family": family, "threshold": threshold, **test_metrics(test, threshold)}
     exported = tb.read_table(spark, tables_dir, "model_versions")
     version = ms.register(spark, store, calibrated, MODEL_NAME, family, threshold, metrics["test_auc"],
                           "candidate" if candidate else "production", registered_at, exported=exported)
     metrics.update({"version": version, "alias": "candidate" if candidate else "production"})
-    return {"metrics": metrics, "classifier": classifier, "calibrated": calibrated, "held": held,
-            "fold_auc": fold_auc, "rows": rows}
+    return {"metrics": metrics, "calibrated": calibrated, "held": held, "fold_auc": fold_auc}
 
 
 def train_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,16 +121,23 @@ def permutation_importance(spark: SparkSession, tables_dir: str, sample_rows: in
 
 
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After training: calibration, importance and forecast tables as CSV; threshold and metrics as JSON."""
+    """Reports on the production model: calibration, importance and forecast as CSV; threshold and metrics as JSON.
+
+    The model is the stored one; only without any is one trained.
+    """
     root = work_dir(spark, "reports")
-    result = train_and_register(spark, tables_dir, model_store(spark, tables_dir))
-    held = result["held"]
-    test = held.filter(F.col("split") == "test")
-    sample = materialize(result["rows"].filter(F.col("split") == "test").orderBy("applied_at", "application_id")
-                         .limit(10_000))
+    store = model_store(spark, tables_dir)
+    named = _model_for_alias(spark, tables_dir, store, "production")
+    if named is None:
+        train_and_register(spark, tables_dir, store)
+        named = _model_for_alias(spark, tables_dir, store, "production")
+    model, version, threshold = named
+    test = materialize(labelled_rows(spark, tables_dir).filter(F.col("split") == "test"))
+    scored = materialize(tr.calibrated_scores(model, test))
+    sample = materialize(test.orderBy("applied_at", "application_id").limit(10_000))
     tables = {
-        "calibration": ev.calibration_curve(test, "target", "p_default"),
-        "importance": tr.permutation_importance(result["classifier"], sample, MODEL_INPUTS),
+        "calibration": ev.calibration_curve(scored, "target", "p_default"),
+        "importance": tr.permutation_importance(PipelineModel(stages=model.stages[:-1]), sample, MODEL_INPUTS),
         "forecast": fc.forecast_default_rate(fc.cohort_series(tb.applications(spark, tables_dir), []), 6),
     }
     listing = []
@@ -128,9 +145,8 @@ def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         path = os.path.join(root, f"{name}_csv")
         df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
         listing.append((name, "csv", path, spark.read.option("header", True).csv(path).count()))
-    m = result["metrics"]
-    for name, payload in {"threshold": {"threshold": m["threshold"], "version": m["version"]},
-                          "metrics": m}.items():
+    for name, payload in {"threshold": {"threshold": threshold, "version": version},
+                          "metrics": test_metrics(scored, threshold)}.items():
         path = os.path.join(root, f"{name}_json")
         spark.createDataFrame([(json.dumps(payload, default=float),)], "value string").coalesce(1) \
             .write.mode("overwrite").text(path)
@@ -139,7 +155,10 @@ def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_for_alias(spark: SparkSession, tables_dir: str, store: str, alias: str):
-    """The calibrated model and threshold an alias names, materialising the version when absent."""
+    """The calibrated model, version and threshold an alias names, fitting the version when it has no stored model.
+
+    None if the alias names no version, or if the stored model is missing or damaged: scoring then goes on without it.
+    """
     exported = tb.read_table(spark, tables_dir, "model_versions")
     named = ms.resolve(spark, store, MODEL_NAME, alias, exported)
     if named is None:
@@ -151,8 +170,11 @@ def _model_for_alias(spark: SparkSession, tables_dir: str, store: str, alias: st
         ms.register(spark, store, calibrated, MODEL_NAME, family, named["threshold"], named["test_auc"], None,
                     "2026-08-01 00:00:00", version=named["version"], exported=exported)
         named = ms.resolve(spark, store, MODEL_NAME, alias, exported)
+    model = ms.load_usable(spark, named["path"])
+    if model is None:
+        return None
     threshold = named["threshold"] if named["threshold"] is not None else DEFAULT_STORED_THRESHOLD
-    return ms.load(named["path"]), str(named["version"]), float(threshold)
+    return model, str(named["version"]), float(threshold)
 
 
 def score_with_alias(features: DataFrame, model, version: str, threshold: float) -> DataFrame:
@@ -173,38 +195,79 @@ def score_by_alias(spark: SparkSession, tables_dir: str, alias: str = "productio
 
 
 def score_requests(features: DataFrame, champion, challenger) -> DataFrame:
-    """Champion score and decision plus the candidate's shadow score (NULL without a candidate)."""
-    model, version, threshold = champion
-    scored = score_with_alias(features, model, version, threshold)
-    if challenger is None:
-        return scored.withColumn("challenger_score", F.lit(None).cast("double"))
-    shadow = tr.calibrated_scores(challenger[0], features).select(
-        "application_id", F.col("p_default").alias("challenger_score"))
-    return scored.join(shadow, "application_id", "left")
+    """Champion score and decision plus the candidate's shadow score, in one pass over the features.
+
+    Without a usable champion the fallback rule scores; without a usable candidate only the shadow score is NULL.
+    """
+    shadow = F.lit(None).cast("double")
+    if challenger is not None:
+        features = tr.calibrated_scores(challenger[0], features).withColumnRenamed("p_default", "_shadow").drop("raw_score")
+        shadow = F.col("_shadow")
+    if champion is None:
+        return fallback_scoring(features)
+    return score_with_alias(features, *champion).withColumn("challenger_score", shadow).drop("_shadow")
+
+
+def _features_of(spark: SparkSession, tables_dir: str, requested: DataFrame) -> DataFrame:
+    """Features of the applications whose ids are in ``requested``, from their clients' transactions only."""
+    apps = tb.applications(spark, tables_dir).join(requested.select("application_id"), "application_id", "left_semi")
+    return credit_features(apps, tb.raw_transactions(spark, tables_dir), tb.borrowers(spark, tables_dir), only_their_clients=True)
 
 
 def score_applications(spark: SparkSession, tables_dir: str, decided_at: str = "2026-08-01 00:00:00") -> DataFrame:
     """Score the application ids named in scoring requests, shadow-score, decide and append to the log."""
     store = model_store(spark, tables_dir)
     champion = _model_for_alias(spark, tables_dir, store, "production")
-    try:
-        challenger = _model_for_alias(spark, tables_dir, store, "candidate")
-    except Exception:  # a damaged candidate leaves its own scores empty and nothing else
-        logging.getLogger(__name__).exception("the candidate model cannot be loaded")
-        challenger = None
+    challenger = _model_for_alias(spark, tables_dir, store, "candidate")
     requested = tb.read_table(spark, tables_dir, "score_payloads").select("application_id").dropna().distinct()
-    apps = tb.applications(spark, tables_dir).join(requested, "application_id", "left_semi")
-    from riskline.operators.features import credit_features
-    features = credit_features(apps, tb.raw_transactions(spark, tables_dir), tb.borrowers(spark, tables_dir),
-                               only_their_clients=True)
-    if champion is None:
-        scored = fallback_scoring(features)
-    else:
-        scored = score_requests(features, champion, challenger)
+    scored = score_requests(_features_of(spark, tables_dir, requested), champion, challenger)
     log_path = os.path.join(work_dir(spark, "decisions"), "decision_log")
     return ld.append_decisions(tb.decision_log(spark, tables_dir), scored, log_path, decided_at)
 
 
+def rescore_fallback_decisions(spark: SparkSession, tables_dir: str, store: str | None = None,
+                               decided_at: str = "2026-08-01 00:00:00") -> DataFrame:
+    """Rescore the applications whose latest decision came from the fallback rule, after an outage.
+
+    The production model of the registry scores them, or the rule again if that
+    model is unusable. New decisions are appended to a decision log of their own run;
+    the result shows old and new decision of each application.
+    """
+    log = tb.decision_log(spark, tables_dir)
+    latest = log.groupBy("application_id").agg(
+        F.max_by(F.struct("model_version", "score", "decision"), "decision_id").alias("old"))
+    pending = materialize(latest.where(F.col("old.model_version") == FALLBACK_VERSION).select(
+        "application_id", F.col("old.score").alias("old_score"), F.col("old.decision").alias("old_decision")))
+    champion = _model_for_alias(spark, tables_dir, store or model_store(spark, tables_dir, "exported"), "production")
+    scored = materialize(score_requests(_features_of(spark, tables_dir, pending), champion, None).select(
+        "application_id", "model_version", "score", "decision", "challenger_score"))
+    ld.append_decisions(log, scored, os.path.join(work_dir(spark, "decisions"), "decision_log"), decided_at)
+    return pending.join(scored, "application_id").select(
+        "application_id", "old_score", "old_decision", "model_version", "score", "decision",
+        (F.col("decision") != F.col("old_decision")).alias("changed"))
+
+
+def retrain_on_drift(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Train a candidate model if the latest drift report warrants it; list all versions afterwards.
+
+    The production alias stays where it is. Without the signal nothing is trained.
+    """
+    store = store or model_store(spark, tables_dir, "exported")
+    exported = tb.read_table(spark, tables_dir, "model_versions")
+    aliases = {alias: ms.resolve(spark, store, MODEL_NAME, alias, exported) for alias in ("candidate", "production")}
+    named = {alias: found["version"] for alias, found in aliases.items() if found}
+    new = None
+    if retrain_signal(tb.read_table(spark, tables_dir, "monitoring_log")).first()["retrain"]:
+        new = named["candidate"] = train_and_register(spark, tables_dir, store, candidate=True)["metrics"]["version"]
+    alias = F.lit(None).cast("string")
+    for name, version in sorted(named.items()):  # production last: it wins where both name one version
+        alias = F.when(F.col("version") == version, name).otherwise(alias)
+    # A version of the exported registry may have a second row for its stored model.
+    versions = ms.registry(spark, store, exported).where(F.col("model_name") == MODEL_NAME).groupBy("version").agg(
+        F.min_by(F.struct("family", "threshold", "test_auc"), F.col("path").isNotNull()).alias("row"))
+    return versions.select("version", alias.alias("alias"), "row.*", F.coalesce(F.col("version") == F.lit(new), F.lit(False)).alias("is_new"))
+
+
 def score_summary(scored: DataFrame) -> DataFrame:
     """Per ``batch_name`` a struct ``score``: count, mean, deviation, extremes and exact quantiles of the scores."""
     s = F.col("score")
@@ -249,18 +312,15 @@ def monitor_batches(spark: SparkSession, tables_dir: str, created_at: str = "202
                                        created_at)
 
 
-def stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applications scored as they arrive on a stream, the production model resolved per micro-batch."""
+def stream_decisions(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Applications scored as they arrive on a stream, the production model resolved per micro-batch.
+
+    ``root`` holds the stream's progress and decisions; given again, the stream goes on where it stopped.
+    """
     from riskline.streaming import decisions as sd
 
     store = model_store(spark, tables_dir)
-    root = work_dir(spark, "stream_decisions")
-
-    def resolve():
-        return _model_for_alias(spark, tables_dir, store, "production")
-
-    def score(features: DataFrame, champion) -> DataFrame:
-        return score_requests(features, champion, None)
-
-    return sd.stream_decisions(spark, tables_dir, root, tb.raw_transactions(spark, tables_dir),
-                               tb.borrowers(spark, tables_dir), resolve, score)
+    return sd.stream_decisions(
+        spark, tables_dir, root or work_dir(spark, "stream_decisions"), tb.raw_transactions(spark, tables_dir),
+        tb.borrowers(spark, tables_dir), lambda: _model_for_alias(spark, tables_dir, store, "production"),
+        lambda features, champion: score_requests(features, champion, None), files_per_trigger)
