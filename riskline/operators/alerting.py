@@ -2,7 +2,7 @@
 
 Rules are evaluated per (rule, series) on each metric's own time grid. A
 breach must last the rule's ``for`` duration before the alert fires; a gap in
-the series (no data) ends a breach and is reported as its own end state.
+the series (no data) ends a breach and, if it lasts as long, raises an alert of its own.
 Each series is a time-ordered run of at most one point per minute, so the
 ordering windows are bounded by the time span covered, not by data volume.
 """
@@ -10,11 +10,10 @@ ordering windows are bounded by the time span covered, not by data volume.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from riskline.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -89,63 +88,71 @@ def evaluate_rules(series: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
         F.when(F.col("above"), F.col("peak_high")).otherwise(F.col("peak_low")).alias("peak"))
 
 
-NOTIFICATION_SCHEMA = ("rule string, severity string, sent_at timestamp, state string, n_firing long, "
-                       "n_resolved long, reason string, title string")
-
-
-def _notify(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Alertmanager-style grouping for one alert name: wait, then send changes per interval, repeat."""
-    rule, severity = pdf["rule"].iloc[0], pdf["severity"].iloc[0]
-    wait, interval, repeat = POLICY.get(severity, DEFAULT_POLICY)
-    alerts = [(r.firing_at, r.resolved_at if pd.notna(r.resolved_at) else None, r.series)
-              for r in pdf.itertuples() if pd.notna(r.firing_at)]
-    if not alerts:
-        return pd.DataFrame(columns=NOTIFICATION_SCHEMA_COLUMNS)
-    alerts.sort(key=lambda a: a[0])
-    starts = sorted({a[0] for a in alerts})
-    # Simulate up to the last known time: an alert still firing at the end of the data stops there.
-    horizon = max(max(a[0] for a in alerts), max((a[1] for a in alerts if a[1] is not None), default=alerts[0][0]),
-                  pdf["evaluated_until"].max())
-    out = []
-
-    def active_at(t):
-        return frozenset(s for f, r, s in alerts if f <= t and (r is None or t < r))
-
-    last_set: frozenset = frozenset()
-    last_sent = None
-    idx = 0
-    while idx < len(starts):
-        t = starts[idx] + pd.Timedelta(seconds=wait)
-        while True:
-            current = active_at(t)
-            if current != last_set:
-                resolved = len(last_set - current)
-                state = "firing" if current else "resolved"
-                reason = "initial" if last_sent is None or not last_set else "changed"
-                out.append((rule, severity, t, state, len(current), resolved, reason,
-                            f"[{state.upper()}:{len(current) if current else resolved}] {rule}"))
-                last_set, last_sent = current, t
-            elif current and (t - last_sent).total_seconds() >= repeat:
-                out.append((rule, severity, t, "firing", len(current), 0, "repeat",
-                            f"[FIRING:{len(current)}] {rule}"))
-                last_sent = t
-            if not current or t > horizon:
-                break
-            t = t + pd.Timedelta(seconds=interval)
-        while idx < len(starts) and starts[idx] <= t:
-            idx += 1
-    return pd.DataFrame(out, columns=NOTIFICATION_SCHEMA_COLUMNS)
-
-
-NOTIFICATION_SCHEMA_COLUMNS = [c.split(" ")[0] for c in NOTIFICATION_SCHEMA.split(", ")]
+def no_data_runs(points: DataFrame, spans: DataFrame, rules: list[Rule] = RULES, step: int = 60) -> DataFrame:
+    """Runs of missing steps that outlast the rule's duration, per rule and series of a regularly sampled metric.
+
+    ``points`` has ``rule``, ``series`` and ``t``; ``spans`` the ``first`` and ``last`` time at which
+    each rule is evaluated. A series without any point in the span belongs in ``spans``
+    with its ``series``; all others take the span of their rule. ``data_back_at`` is null if
+    the data stay away to the end of the span.
+    """
+    duration = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.for_seconds)])
+    span = spans.select("rule", "series", F.unix_seconds("first").alias("first"), F.unix_seconds("last").alias("last"))
+    of_rule = span.groupBy("rule").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    series = points.select("rule", "series").unionByName(span.where("series IS NOT NULL").select("rule", "series")).distinct()
+    edges = series.join(F.broadcast(of_rule), "rule").select(
+        "rule", "series", F.explode(F.array(
+            F.struct((F.col("first") - step).alias("t"), F.lit(False).alias("ends")),
+            F.struct((F.col("last") + step).alias("t"), F.lit(True).alias("ends")))).alias("e")).select("rule", "series", "e.*")
+    seen = points.select("rule", "series", F.unix_seconds("t").alias("t"), F.lit(False).alias("ends")).unionByName(edges)
+    after = Window.partitionBy("rule", "series").orderBy("t")
+    gaps = seen.withColumn("next", F.lead(F.struct("t", "ends")).over(after)).where(F.col("next.t") - F.col("t") > step)
+    since, lasts = F.col("t") + step, duration[F.col("rule")]
+    return gaps.where(F.col("next.t") - step >= since + lasts).select(
+        "rule", "series", F.timestamp_seconds(since).alias("no_data_since"), F.timestamp_seconds(since + lasts).alias("alert_at"),
+        F.when(~F.col("next.ends"), F.timestamp_seconds("next.t")).alias("data_back_at"))
 
 
 def alert_notifications(alerts: DataFrame, evaluated_until: DataFrame) -> DataFrame:
-    """Notifications sent per alert name under the severity's grouping policy.
+    """Notifications sent per rule: after a wait, then whenever the set of firing alerts changed, and as reminders.
 
-    ``evaluated_until`` gives, per rule, the last evaluated time; alerts still
-    firing then are followed up to it.
+    The alerts of a rule form a group until all are resolved. It is looked at once
+    its wait is over and at every interval from then on; a change is sent at the next
+    look. Without changes, a reminder follows after the repeat time. Times follow
+    ``POLICY`` by severity. ``evaluated_until`` gives, per rule, the time up to which
+    alerts still firing are followed.
     """
-    ship_package(alerts.sparkSession)
-    firing = alerts.filter(F.col("firing_at").isNotNull()).join(evaluated_until, "rule", "inner")
-    return firing.groupBy("rule").applyInPandas(_notify, NOTIFICATION_SCHEMA)
+    wait, interval, repeat = (
+        reduce(lambda other, s: F.when(F.col("severity") == s, POLICY[s][i]).otherwise(other), POLICY, F.lit(DEFAULT_POLICY[i]))
+        for i in range(3))
+    seconds = lambda c: F.unix_seconds(F.col(c))
+    changes = alerts.where("firing_at IS NOT NULL").select("rule", "severity", "series", F.explode(F.array(
+        F.struct(seconds("firing_at").alias("t"), F.lit(1).alias("change")),
+        F.struct(seconds("resolved_at").alias("t"), F.lit(-1).alias("change")))).alias("c")).select(
+        "rule", "severity", "series", "c.*").where("t IS NOT NULL")
+    # One row per time: the alerts firing from then on. A group begins where none fired before.
+    order = Window.partitionBy("rule").orderBy("t")
+    active = changes.groupBy("rule", "severity", "t").agg(F.sum("change").alias("net")).withColumn(
+        "firing", F.sum("net").over(order)).withColumn(
+        "begins", F.when(F.col("firing") == F.col("net"), F.col("t"))).withColumn(
+        "group", F.last("begins", ignorenulls=True).over(order))
+    first = F.col("group") + wait
+    look = first + F.greatest(F.lit(0), F.ceil((F.col("t") - first) / interval)) * interval
+    looked = active.withColumn("look", look)
+    changed = changes.join(looked.select("rule", "t", "group", "look"), ["rule", "t"]).groupBy(
+        "rule", "group", "look", "series").agg(F.sum("change").alias("net")).where("net != 0").groupBy(
+        "rule", "group", "look").agg(F.count_if(F.col("net") < 0).alias("n_resolved"))
+    state = looked.groupBy("rule", "severity", "group", "look").agg(F.max_by("firing", "t").alias("n_firing"))
+    by_group = Window.partitionBy("rule", "group").orderBy("look")
+    sent = state.join(changed, ["rule", "group", "look"]).join(evaluated_until, "rule").withColumn(
+        "reason", F.when(F.row_number().over(by_group) == 1, "initial").otherwise("changed")).withColumn(
+        "until", F.coalesce(F.lead("look").over(by_group), seconds("evaluated_until")))
+    every = F.ceil(repeat / interval) * interval
+    reminders = sent.where(F.col("n_firing") > 0).where(F.col("look") + every < F.col("until")).withColumn(
+        "look", F.explode(F.sequence(F.col("look") + every, F.col("until") - 1, every))).withColumn(
+        "reason", F.lit("repeat")).withColumn("n_resolved", F.lit(0).cast("long"))
+    label = F.when(F.col("n_firing") > 0, "firing").otherwise("resolved")
+    number = F.when(F.col("n_firing") > 0, F.col("n_firing")).otherwise(F.col("n_resolved"))
+    return sent.unionByName(reminders).select(
+        "rule", "severity", F.timestamp_seconds("look").alias("sent_at"), label.alias("state"), F.col("n_firing").cast("long"),
+        "n_resolved", "reason", F.concat(F.lit("["), F.upper(label), F.lit(":"), number, F.lit("] "), F.col("rule")).alias("title"))

@@ -93,3 +93,27 @@ def load_summary(clients: DataFrame, apps: DataFrame, txns: DataFrame) -> DataFr
     t = distinct(txns, "txn_id").agg(F.count("*").alias("n_rows")).select(
         F.lit("account_txns").alias("table_name"), "n_rows", F.lit(None).cast("double").alias("default_rate"))
     return b.unionByName(a).unionByName(t)
+
+
+def redelivered_rows(df: DataFrame, key: str, long_text: str) -> DataFrame:
+    """Rows that repeat another row under a new ``key``, with ``original_<key>``, the smallest key of that content.
+
+    Identical copies count once. Rows agree if all columns but the key do, nulls
+    included. The long text column is compared by its SHA-256, so that no payload
+    is shuffled; the result holds the digest in its place.
+    """
+    content = [c for c in df.columns if c != key]
+    rows = df.withColumn(long_text, F.unhex(F.sha2(long_text, 256)))
+    originals = rows.groupBy(*content).agg(F.min(key).alias("_first"), F.max(key).alias("_last")).where("_first < _last")
+    same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in content])
+    return rows.alias("r").join(originals.alias("o"), same).where(F.col(f"r.{key}") > F.col("o._first")).select(
+        "r.*", F.col("o._first").alias(f"original_{key}")).dropDuplicates([key])
+
+
+def without_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row of each key, where rows of one key are identical copies.
+
+    Only rows of keys that occur several times are shuffled; the others pass straight through.
+    """
+    repeated = df.groupBy(key).count().where("count > 1").select(key)
+    return df.join(repeated, key, "left_anti").unionByName(df.join(repeated, key, "left_semi").dropDuplicates([key]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskline.functions.expressions import ntz_as_utc
@@ -13,22 +13,37 @@ from riskline.sources import tables as tb
 from riskline.streaming import metrics as mt
 
 
-def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute metric points (rule, series, t, value, step_seconds) from the logs."""
+def _sampled_metrics(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Metric points per minute with data (rule, series, t, value), and the span in which each rule is evaluated.
+
+    Requests are judged from the first to the last minute with any, probes from the first to the last of any target.
+    """
     requests = tb.read_table(spark, tables_dir, "api_requests")
-    counts = mt.request_counts(requests)
-    err = counts.select(F.lit("HighErrorRate").alias("rule"), F.lit("all").alias("series"),
-                        F.col("w.end").alias("t"), (F.col("n_5xx") / F.col("n_requests")).alias("value"))
-    rate = counts.select(F.lit("LowRequestRate").alias("rule"), F.lit("all").alias("series"),
-                         F.col("w.end").alias("t"), (F.col("n_requests") / F.lit(300.0)).alias("value"))
-    lat = mt.latency_buckets(requests, "5 minutes", "1 minute").select(
-        F.lit("HighLatencyP95").alias("rule"), F.lit("all").alias("series"), F.col("w.end").alias("t"),
-        mt.bucket_quantile(F.col("cum"), F.col("n"), 0.95).alias("value"))
+    counts = materialize(mt.request_counts(requests).select(F.col("w.end").alias("t"), "n_requests", "n_5xx"))
+    point = lambda rule, series, value: [F.lit(rule).alias("rule"), series.alias("series"), "t", value.alias("value")]
+    everything = F.lit("all")
+    err = counts.select(*point("HighErrorRate", everything, F.col("n_5xx") / F.col("n_requests")))
+    lat = mt.latency_buckets(requests, "5 minutes", "1 minute").withColumn("t", F.col("w.end")).select(
+        *point("HighLatencyP95", everything, mt.bucket_quantile(F.col("cum"), F.col("n"), 0.95)))
     probes = tb.read_table(spark, tables_dir, "health_probes").groupBy(
-        "target", F.window("probed_at", "1 minute").alias("w")).agg(F.avg("up").alias("value")).select(
-        F.lit("ProbeDown").alias("rule"), F.col("target").alias("series"), F.col("w.end").alias("t"), "value")
-    minute = err.unionByName(rate).unionByName(lat).unionByName(probes).withColumn(
-        "step_seconds", F.lit(60).cast("long"))
+        "target", F.window("probed_at", "1 minute").alias("w")).agg(F.avg("up").alias("up")).withColumn("t", F.col("w.end")).select(
+        *point("ProbeDown", F.col("target"), F.col("up")))
+    # A minute without requests has a request rate of 0.
+    after = F.lead("t").over(Window.orderBy("t"))
+    quiet = counts.select("t", after.alias("next")).where("next > t + INTERVAL 1 MINUTE").select(F.explode(F.expr(
+        "sequence(t + INTERVAL 1 MINUTE, next - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)")).alias("t"), F.lit(0).cast("long").alias("n_requests"))
+    rate = counts.select("t", "n_requests").unionByName(quiet).select(
+        *point("LowRequestRate", everything, F.col("n_requests") / F.lit(300.0)))
+    span = lambda df: df.agg(F.min("t").alias("first"), F.max("t").alias("last")).where("first IS NOT NULL")
+    requested = span(counts).select(F.explode(F.array(F.lit("HighErrorRate"), F.lit("HighLatencyP95"))).alias("rule"),
+                                    everything.alias("series"), "first", "last")
+    probed = span(probes).select(F.lit("ProbeDown").alias("rule"), F.lit(None).cast("string").alias("series"), "first", "last")
+    return err.unionByName(lat).unionByName(probes).unionByName(rate), requested.unionByName(probed)
+
+
+def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric points (rule, series, t, value, step_seconds) of all rules from the logs."""
+    minute = _sampled_metrics(spark, tables_dir)[0].withColumn("step_seconds", F.lit(60).cast("long"))
     drift = tb.read_table(spark, tables_dir, "monitoring_log").filter(F.col("report_type") == "data_drift").select(
         F.lit("DataDriftHigh").alias("rule"), F.lit("all").alias("series"),
         ntz_as_utc(F.col("created_at")).alias("t"),
@@ -37,6 +52,15 @@ def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minute.unionByName(drift)
 
 
+def no_data_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for rules that have had no data to judge for as long as a breach would have to last.
+
+    The drift rule keeps its last report and the request rate is 0 without requests, so these always have data.
+    """
+    points, spans = _sampled_metrics(spark, tables_dir)
+    return al.no_data_runs(points.where("rule != 'LowRequestRate'"), spans)
+
+
 def sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breach intervals per rule and series, with when each alert fired and how it ended."""
     return al.evaluate_rules(metric_series(spark, tables_dir))
@@ -50,7 +74,7 @@ def alert_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def error_rate_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HighErrorRate firing and resolved events, evaluated as a stateful stream over the request log."""
+    """HighErrorRate firing and resolved events from the request log read as a stream."""
     from riskline.session import work_dir
     from riskline.streaming.alerts import error_rate_alerts
 

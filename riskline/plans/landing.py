@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from riskline.functions.contract import SCORING_FROM
 from riskline.operators import monitoring_log as ml
+from riskline.operators import quality
 from riskline.operators import scoring as sc
 from riskline.plans.features import production_features
-from riskline.session import work_dir
+from riskline.session import materialize, work_dir
 from riskline.sources import landing as ld
 from riskline.sources import tables as tb
 
@@ -49,6 +50,15 @@ def reload_production_batches(spark: SparkSession, tables_dir: str) -> DataFrame
     return out
 
 
+def remove_redelivered_txns(spark: SparkSession, tables_dir: str, cleaned_path: str | None = None) -> DataFrame:
+    """List payments delivered again under new ids, and write the transactions without them."""
+    txns = tb.raw_transactions(spark, tables_dir)
+    again = materialize(quality.redelivered_rows(txns, "txn_id", long_text="details"))
+    quality.without_copies(txns.join(again.select("txn_id"), "txn_id", "left_anti"), "txn_id").write.parquet(
+        cleaned_path or os.path.join(work_dir(spark, "transactions"), "account_txns"))
+    return again.select("txn_id", "original_txn_id", "client_id", "txn_ts", "amount")
+
+
 def csv_interchange(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applications written as headerless CSV and read back with the declared schema."""
     path = os.path.join(work_dir(spark, "csv"), "loan_applications")
@@ -134,3 +144,9 @@ SELECT received_at, json_extract_string(body, '$.title') AS title,
 FROM alert_webhooks
 WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.title') = 'VARCHAR'
 """
+
+REMOVE_REDELIVERED_TXNS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM account_txns),
+o AS (SELECT *, min(txn_id) OVER (PARTITION BY client_id, txn_ts, amount, direction, category, details) AS original_txn_id FROM p)
+SELECT txn_id, original_txn_id, client_id, txn_ts, amount FROM o WHERE txn_id > original_txn_id
+"""

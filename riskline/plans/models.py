@@ -78,7 +78,8 @@ def test_metrics(scored: DataFrame, threshold: float) -> dict:
 
 
 def train_and_register(spark: SparkSession, tables_dir: str, store: str, candidate: bool = False,
-                       params: dict | None = None, registered_at: str = "2026-08-01 00:00:00") -> dict:
+                       params: dict | None = None, registered_at: str = "2026-08-01 00:00:00",
+                       run_id: str | None = None) -> dict:
     """Select a family by CV, refit, calibrate, choose the threshold on validation, evaluate on test, register."""
     params = params or dict.fromkeys(FAMILIES)
     rows = materialized_rows(spark, tables_dir)
@@ -92,7 +93,7 @@ def train_and_register(spark: SparkSession, tables_dir: str, store: str, candida
     metrics = {"family": family, "threshold": threshold, **test_metrics(test, threshold)}
     exported = tb.read_table(spark, tables_dir, "model_versions")
     version = ms.register(spark, store, calibrated, MODEL_NAME, family, threshold, metrics["test_auc"],
-                          "candidate" if candidate else "production", registered_at, exported=exported)
+                          "candidate" if candidate else "production", registered_at, exported=exported, run_id=run_id)
     metrics.update({"version": version, "alias": "candidate" if candidate else "production"})
     return {"metrics": metrics, "calibrated": calibrated, "held": held, "fold_auc": fold_auc}
 
@@ -250,15 +251,20 @@ def rescore_fallback_decisions(spark: SparkSession, tables_dir: str, store: str
 def retrain_on_drift(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Train a candidate model if the latest drift report warrants it; list all versions afterwards.
 
-    The production alias stays where it is. Without the signal nothing is trained.
+    The production alias stays where it is. Without the signal nothing is trained,
+    and a report that led to a new version already does not lead to another when the job runs again.
     """
     store = store or model_store(spark, tables_dir, "exported")
     exported = tb.read_table(spark, tables_dir, "model_versions")
     aliases = {alias: ms.resolve(spark, store, MODEL_NAME, alias, exported) for alias in ("candidate", "production")}
     named = {alias: found["version"] for alias, found in aliases.items() if found}
-    new = None
-    if retrain_signal(tb.read_table(spark, tables_dir, "monitoring_log")).first()["retrain"]:
-        new = named["candidate"] = train_and_register(spark, tables_dir, store, candidate=True)["metrics"]["version"]
+    events, new = tb.read_table(spark, tables_dir, "monitoring_log"), None
+    if retrain_signal(events).first()["retrain"]:
+        report = events.where("report_type = 'data_drift'").agg(F.max("event_id")).first()[0]
+        trained = ms.registry(spark, store).where(F.col("run_id") == f"drift-{report}").first()
+        new = trained["version"] if trained else train_and_register(
+            spark, tables_dir, store, candidate=True, run_id=f"drift-{report}")["metrics"]["version"]
+        named["candidate"] = new
     alias = F.lit(None).cast("string")
     for name, version in sorted(named.items()):  # production last: it wins where both name one version
         alias = F.when(F.col("version") == version, name).otherwise(alias)

@@ -1,82 +1,27 @@
-"""Continuous alert evaluation: a keyed state machine per (rule, series) over a stream of metric points.
-
-A first query writes finished error-share windows (append mode, so a window
-is emitted once the watermark passes it). A second query reads them as a
-stream and runs ``applyInPandasWithState`` keyed by (rule, series): the state
-holds the current breach's start and last point and whether it has fired, so
-an alert fires once a breach has lasted its ``for`` duration, across
-micro-batch boundaries and restarts.
-"""
+"""Alerts on the error share of a request-log stream."""
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from riskline.operators.alerting import RULES
-from riskline.session import ship_package
-from riskline.streaming.metrics import request_counts
-from riskline.streaming.sources import read_stream, run_to_end
-
-EVENT_SCHEMA = "rule string, series string, event string, at timestamp, pending_at timestamp, end_state string"
-STATE_SCHEMA = "start long, last long, fired boolean"
-
-
-def _transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rule, series = key
-    spec = next(r for r in RULES if r.name == rule)
-    start, last, fired = state.get if state.exists else (None, None, False)
-    out = []
-    points = pd.concat(list(batches)).sort_values("t_s")
-    for t, value, step in zip(points["t_s"], points["value"], points["step_seconds"]):
-        t = int(t)
-        breach = value is not None and not pd.isna(value) and (value > spec.threshold if spec.above
-                                                               else value < spec.threshold)
-        contiguous = last is not None and t - last == step
-        if start is not None and not (breach and contiguous):
-            end_state = "ok" if contiguous else "no_data"
-            if fired:
-                out.append((rule, series, "resolved", (t if contiguous else last + step), start, end_state))
-            start, last, fired = None, None, False
-        if breach:
-            if start is None:
-                start = t
-            last = t
-            if not fired and t - start >= spec.for_seconds:
-                fired = True
-                out.append((rule, series, "firing", start + spec.for_seconds, start, None))
-    if start is None:
-        state.remove()
-    else:
-        state.update((start, last, fired))
-    frame = pd.DataFrame(out, columns=["rule", "series", "event", "at_s", "pending_s", "end_state"])
-    frame["at"] = pd.to_datetime(frame["at_s"], unit="s", utc=True)
-    frame["pending_at"] = pd.to_datetime(frame["pending_s"], unit="s", utc=True)
-    yield frame[["rule", "series", "event", "at", "pending_at", "end_state"]]
-
-
-def error_rate_alerts(spark: SparkSession, tables_dir: str, root: str, watermark: str = "10 minutes") -> DataFrame:
-    """HighErrorRate firing/resolved events from the request log, evaluated continuously."""
-    ship_package(spark)
-    metrics_path = os.path.join(root, "metrics")
-    requests = read_stream(spark, tables_dir, "api_requests")
-    points = request_counts(requests, watermark=watermark).select(
-        F.col("w.end").alias("t"), (F.col("n_5xx") / F.col("n_requests")).alias("value"))
-    run_to_end(points.writeStream.outputMode("append").format("parquet").option("path", metrics_path),
-               os.path.join(root, "metrics_checkpoint"))
 
-    metric_stream = (spark.readStream.schema("t timestamp, value double").parquet(metrics_path)
-                     .select(F.lit("HighErrorRate").alias("rule"), F.lit("all").alias("series"),
-                             F.unix_seconds("t").alias("t_s"), "value",
-                             F.lit(60).cast("long").alias("step_seconds")))
-    events = metric_stream.groupBy("rule", "series").applyInPandasWithState(
-        _transitions, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    events_path = os.path.join(root, "events")
-    run_to_end(events.writeStream.outputMode("append").format("parquet").option("path", events_path),
-               os.path.join(root, "events_checkpoint"))
-    return spark.read.schema(EVENT_SCHEMA).parquet(events_path)
+from riskline.operators.alerting import evaluate_rules
+from riskline.streaming.metrics import error_rate
+
+
+def error_rate_alerts(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """HighErrorRate firing and resolved events of all requests that have arrived.
+
+    Each micro-batch adds its counts per window, and the rule is judged on their
+    sums. A request counts in its own minute however late it arrives, and may then
+    change the events of that time. Called again with the same ``root``, the stream
+    goes on where it stopped.
+    """
+    points = error_rate(spark, tables_dir, root).select(
+        F.lit("HighErrorRate").alias("rule"), F.lit("all").alias("series"), F.col("window_end").alias("t"),
+        F.col("error_share").alias("value"), F.lit(60).cast("long").alias("step_seconds"))
+    event = F.explode(F.array(
+        F.struct(F.lit("firing").alias("event"), F.col("firing_at").alias("at"), F.lit(None).cast("string").alias("end_state")),
+        F.struct(F.lit("resolved").alias("event"), F.col("resolved_at").alias("at"), F.col("end_state").alias("end_state"))))
+    return evaluate_rules(points).where("firing_at IS NOT NULL").select("rule", "series", "pending_at", event.alias("e")).where(
+        "e.at IS NOT NULL").select("rule", "series", "e.event", "e.at", "pending_at", "e.end_state")

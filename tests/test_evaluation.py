@@ -41,9 +41,17 @@ def test_business_outcome(graded):
     assert (none["n"], none["approval_rate"]) == (0, None)
 
 
+def test_scores_on_a_bin_edge(spark):
+    """3 * 0.1, 6 * 0.1 and 7 * 0.1 lie just above 0.3, 0.6 and 0.7 in doubles."""
+    scores = [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
+    df = spark.createDataFrame([(s,) for s in scores], "score double")
+    found = [r.bin for r in df.select("score", ev.calibration_bin(F.col("score")).alias("bin")).orderBy("score").collect()]
+    assert found == [0, 1, 2, 2, 4, 5, 5, 6, 8, 9, 9]
+
+
 def test_calibration_bins(graded):
     bins = {r["bin"] for r in ev.calibration_curve(graded, "y", "score").collect()}
-    assert bins == {0, 1, 2, 4, 6, 9}
+    assert bins == {0, 1, 2, 4, 5, 9}
     gaps = [0.05, 0.85, 0.25, 0.4, 0.4, 0.05]
     assert ev.calibration_error(graded, "y", "score").first()["ece"] == pytest.approx(sum(gaps) / 6)
 

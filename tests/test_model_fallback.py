@@ -77,6 +77,7 @@ def test_retraining_follows_the_drift_signal(spark, sf001, scratch, monkeypatch)
     in_production = lambda rows: {r.version for r in rows if r.alias == "production"}
     assert in_production(after.values()) == in_production(calm) != set()
     assert all((after[v].family, after[v].threshold, after[v].test_auc) == (r.family, r.threshold, r.test_auc) for v, r in before.items())
+    assert {r.version: r for r in models.retrain_on_drift(spark, sf001, store).collect()} == after  # the same report: nothing new
     model, version, threshold = models._model_for_alias(spark, sf001, store, "candidate")
     assert (version, threshold) == (str(new), after[new].threshold)
 

@@ -63,6 +63,10 @@ CASES = [
     ("monitoring", "missing_shares", ["batch_name"]),
     ("monitoring", "column_profile", ["side", "column_name"]),
     ("reports", "check_constraints", ["table_name", "row_id"]),
+    ("audit", "reconcile_decisions", ["decision_id"]),
+    ("audit", "fairness_audit", ["attribute", "group_value"]),
+    ("audit", "report_model_performance", ["batch_name"]),
+    ("landing", "remove_redelivered_txns", ["txn_id"]),
     ("reports", "drift_by_month", ["batch_name"]),
     ("reports", "monitoring_history", ["event_id"]),
     ("landing", "compact_monitoring_log", ["batch_name", "report_type"]),
@@ -98,7 +102,7 @@ def test_matches_oracle_sql(spark, sf001, reference, module, name, key):
     assert_same(getattr(mod, name)(spark, sf001), reference(sf001, sql), key, rel=1e-7)
 
 
-ODD_CASES = [c for c in CASES if c[0] in ("features", "reports", "evaluation", "scoring", "monitoring")]
+ODD_CASES = [c for c in CASES if c[0] in ("features", "reports", "evaluation", "scoring", "monitoring", "audit")]
 
 
 @pytest.mark.parametrize("module,name,key", ODD_CASES, ids=[c[1] for c in ODD_CASES])
