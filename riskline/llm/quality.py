@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.storage import small_or_shuffled, with_workers
+from riskline.llm.storage import fitted_in_a_task, small_or_shuffled, with_workers
 from riskline.llm.text_hash import blocks, mix, run_hashes
 
 BITS = 18
@@ -60,7 +60,8 @@ def fit(texts: list[str], labels: list[int], passes: int = PASSES) -> np.ndarray
     rows = []
     for features in ngram_features(texts):
         at, counts = np.unique(features, return_counts=True)
-        rows.append((np.append(at, 2**BITS), np.append(SCALE * counts / max(1, len(features)), 1.0)))
+        values = np.append(SCALE * counts / max(1, len(features)), 1.0)
+        rows.append((np.append(at, 2**BITS).astype(np.int32), values.astype(np.float32)))
     for _ in range(passes):
         for (at, values), label in zip(rows, labels):
             w = weights(at)
@@ -99,9 +100,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_training_rows: int =
     """
     spark = with_workers(docs).sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sample = _training_rows(docs, labels.select(F.col("doc_id").cast("long"), "label"), most_training_rows).toPandas()
-    sample = sample.assign(order=[hash((int(i), 1)) % 1_000_003 for i in sample.doc_id]).sort_values(["order", "doc_id", "text"])
-    weights = spark.sparkContext.broadcast(fit(list(sample.text), list(sample.label)).astype(np.float32))
+    sample = _training_rows(docs, labels.select(F.col("doc_id").cast("long"), "label"), most_training_rows)
+
+    def fit_in_order(rows: list[dict]) -> np.ndarray:
+        rows.sort(key=lambda r: (hash((r["doc_id"], 1)) % 1_000_003, r["doc_id"], r["text"]))
+        return fit([r["text"] for r in rows], [r["label"] for r in rows]).astype(np.float32)
+
+    weights = spark.sparkContext.broadcast(fitted_in_a_task(sample, fit_in_order))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

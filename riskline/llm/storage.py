@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +37,13 @@ def with_workers(df: DataFrame) -> DataFrame:
     """Ship this package to the Python workers that will run its functions over ``df``."""
     ship_package(df.sparkSession)
     return df
+
+
+def fitted_in_a_task(sample: DataFrame, fit: Callable[[list[dict]], Any]) -> Any:
+    """Fit a model on the rows of a bounded sample in one task, and bring only the model to the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit([row for batch in batches for row in batch.to_pylist()])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    found = with_workers(sample).repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found.model) if found else fit([])  # without rows Spark may run no task
