@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -64,8 +65,10 @@ class Flattener:
     def turn(self, role: str | None, parts: list[dict]) -> None:
         self.write(TURN + escape(role or "") + TURN_TEXT)
         start = self.length
-        for part in parts:
-            self.visit(part)
+        # Texts that touch are escaped as one, since control strings may lie across them.
+        for is_text, group in groupby((p for p in parts if p), lambda p: (p["kind"] or "text") == "text"):
+            for part in [{"kind": "text", "text": "".join(p["text"] or "" for p in group)}] if is_text else group:
+                self.visit(part)
         if role == "assistant":
             self.loss.append((start, self.length))
         self.write(TURN_END + "\n")
@@ -110,7 +113,7 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     kind, reference and position of each placeholder and the tokens it expands to).
 
     Rows are ordered by turn, then role and content; repeated rows are kept. A
-    null text is empty, a null role has no name, and rows without conv_id make
+    null text is empty, a null part is nothing, a null role has no name, and rows without conv_id make
     up one conversation.
     """
     if "parts" not in turns.columns:

@@ -7,7 +7,7 @@ from math import comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.native_text import shingles, words
+from riskline.llm.native_text import SHINGLE_WORDS, run_hashes, shingles, words
 from riskline.llm.storage import small_or_shuffled, stored
 
 CONTAINMENT = 0.75
@@ -55,6 +55,21 @@ def item_signatures(items: DataFrame) -> DataFrame:
         F.expr("bit_or(shiftleft(1L, coordinate))").alias("coordinates"))
 
 
+def _short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Documents in which the words of an item of fewer than five words stand consecutively; None without such items."""
+    hashed = lambda texts, key: texts.select(key, F.transform(words("text"), lambda w: F.xxhash64(w)).alias("hashes"))
+    items = stored(hashed(benchmark, "item_id").where(F.size("hashes").between(1, SHINGLE_WORDS - 1)).select(
+        "item_id", F.size("hashes").alias("length"), F.xxhash64("hashes").alias("window")).distinct(), "short-items")
+    lengths = [r.length for r in items.select("length").distinct().collect()]
+    if not lengths:
+        return None
+    windows = F.explode_outer(F.array_distinct(F.concat(*[run_hashes("hashes", n) for n in lengths]))).alias("window")
+    found = hashed(docs, "doc_id").select("doc_id", windows).join(small_or_shuffled(items.select("item_id", "window")), "window")
+    one = F.lit(1).cast("long")
+    return found.select("doc_id", "item_id").distinct().select(
+        "doc_id", "item_id", one.alias("n_shared"), one.alias("n_shingles"), F.lit(1.0).alias("containment"))
+
+
 def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find benchmark items of whose five-word shingles a document contains at least three quarters.
 
@@ -65,13 +80,15 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The share of an item's signature shingles that a document contains estimates
     the containment, however long the document is; pairs with enough of them are
     verified on all shingles. Case and punctuation do not count. An item of fewer
-    than five words is found only in documents with the same words. Items
+    than five words is found where all its words stand consecutively. Items
     without words and rows whose id is null take no part; rows with the same id are
     taken together.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    benchmark = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL")
+    short = _short_items(docs, benchmark)
     items = stored(
-        _shingle_rows(benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL"), "item_id")
+        _shingle_rows(benchmark.where(F.size(words("text")) >= SHINGLE_WORDS), "item_id")
         .groupBy("item_id")
         .agg(F.collect_set("shingle").alias("shingles")).withColumn("n_shingles", F.size("shingles")), "benchmark-items")
     signatures = stored(item_signatures(items), "benchmark-signatures")
@@ -83,7 +100,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = (_shingle_rows(docs.join(suspects, "doc_id", "left_semi"), "doc_id")
               .join(small_or_shuffled(items.select("item_id", "n_shingles", F.explode("shingles").alias("shingle"))), "shingle")
               .distinct().groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_shared")))
-    return (shared.join(candidates, ["doc_id", "item_id"], "left_semi")
+    long = (shared.join(candidates, ["doc_id", "item_id"], "left_semi")
             .where(F.col("n_shared") >= CONTAINMENT * F.col("n_shingles"))
             .select("doc_id", "item_id", "n_shared", F.col("n_shingles").cast("long").alias("n_shingles"),
                     (F.col("n_shared") / F.col("n_shingles")).alias("containment")))
+    return long if short is None else long.unionByName(short).dropDuplicates(["doc_id", "item_id"])

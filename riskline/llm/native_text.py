@@ -25,3 +25,10 @@ def shingles(word_hashes: str) -> Column:
             transform(sequence(0, size({word_hashes}) - {SHINGLE_WORDS}), i -> xxhash64({window}))
         WHEN size({word_hashes}) > 0 THEN array(xxhash64({word_hashes}))
         ELSE array() END)""")
+
+
+def run_hashes(word_hashes: str, length: int) -> Column:
+    """Hashes of all runs of ``length`` consecutive words, from the array of word hashes."""
+    window = ", ".join(f"{word_hashes}[i + {k}]" for k in range(length))
+    return F.expr(f"""CASE WHEN size({word_hashes}) >= {length} THEN
+        transform(sequence(0, size({word_hashes}) - {length}), i -> xxhash64({window})) ELSE array() END""")

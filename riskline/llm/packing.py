@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,6 +21,8 @@ OPEN_SEQUENCES = 4096
 END_TOKEN = 0
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # strings that the vocabulary's tokenizer reads as one token
+LONG_SPACE = re.compile(r"\s{10000,}")  # the splitting pattern goes back over white space and runs out of stack on far longer runs
 OUTPUT_TOKENS = 1 << 20
 PIECES = ("doc_id long, piece int, start long, ids array<int>, sequence_id long, offset long")
 
@@ -63,11 +66,36 @@ class OpenSequences:
         return sequence, self.size - space
 
 
+class Encoder:
+    """The vocabulary's tokenizer, for texts of any kind and length."""
+
+    def __init__(self, ranks: bytes, special: dict[str, int] = SPECIAL_TOKENS):
+        table = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.words = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.whole = tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=table, special_tokens={})
+        self.special = special
+        self.mark = re.compile(f"({'|'.join(map(re.escape, special))})")
+
+    def encode(self, text: str) -> list[int]:
+        ids: list[int] = []
+        for part in self.mark.split(text):
+            ids += [self.special[part]] if part in self.special else self._ordinary(part)
+        return ids
+
+    def _ordinary(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # The last space before a word is split off, and may belong to the word.
+            end = space.end() - (space.end() < len(text))
+            ids += self.words.encode_ordinary(text[at:space.start()]) + self.whole.encode_ordinary(text[space.start():end])
+            at = end
+        return ids + self.words.encode_ordinary(text[at:])
+
+
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of this worker process. Strings of special tokens are ordinary text."""
-    table = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+def _encoder(ranks: bytes) -> Encoder:
+    """The tokenizer of this worker process."""
+    return Encoder(ranks)
 
 
 def cut(length: int, size: int) -> Iterator[tuple[int, int]]:
@@ -96,14 +124,14 @@ def packed_sequences(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKEN
         ranks = with_workers(docs).sparkSession.sparkContext.broadcast(file.read())  # as large as the file
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        encoder = _encoder(ranks.value)
         places = OpenSequences(size, open_sequences)
         task = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_TOKEN], dtype=np.int32)
+                ids = np.array([*encoder.encode(text.as_py() or ""), END_TOKEN], dtype=np.int32)
                 for piece, (a, b) in enumerate(cut(len(ids), size)):
                     sequence, offset = places.place(b - a)
                     rows.append((doc_id.as_py(), piece, a, ids[a:b], task + sequence, offset))

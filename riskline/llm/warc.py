@@ -159,7 +159,7 @@ READ = "page_id long, url string, payload_bytes long, payload_digest string, rec
 def read_archives(archives: DataFrame) -> DataFrame:
     """Read the records of archives back, one row each; ``html`` is null for revisits.
 
-    Each payload is held against the digest in its record.
+    Each payload is held against the digest in its record. There are as many tasks as archives.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p.as_py() for batch in batches for p in batch.column("path")):
@@ -180,7 +180,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
             if rows:
                 yield _batch(rows)
 
-    return with_workers(archives).where("n_records > 0").repartition("path").mapInArrow(read, READ)
+    filled = with_workers(archives).where("n_records > 0")
+    return filled.repartition(max(1, filled.count())).mapInArrow(read, READ)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
