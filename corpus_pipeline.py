@@ -1,7 +1,9 @@
 """A corpus from raw documents to packed training sequences.
 
 Each stage takes (spark, docs, tables_dir) and works on all that the one before it
-kept. All but the last return the columns of ``documents``.
+kept. All but the last return the columns of ``documents``. Decisions hold for a row,
+told by its doc_id and text, so that documents without an id or with a repeated one are judged
+on their own.
 """
 
 from __future__ import annotations
@@ -11,26 +13,30 @@ from pyspark.sql import functions as F
 
 from riskline.llm import decontamination, jobs, near_duplicates, packing, quality, secret_scan
 from riskline.llm.storage import stored
+from riskline.operators.quality import without_copies
+
+ROW = "_row"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects. Rows of one doc_id share its lowest score."""
-    labels = jobs.read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scores = quality.quality_scores(docs, labels)
-    rejected = scores.where("predicted = 0").select("doc_id").distinct()
-    return _without(docs, rejected)
+    """Drop documents that the quality classifier rejects."""
+    docs = _with_row(docs)
+    labels = jobs.read(spark, tables_dir, "labels").join(docs.select("doc_id", ROW), "doc_id").select(
+        F.col(ROW).alias("doc_id"), F.col("quality").alias("label"))
+    return _without(docs, quality.quality_scores(_texts(docs), labels).where("predicted = 0"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, and one row of each doc_id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return _without(docs, groups.where("NOT kept").select("doc_id").distinct()).dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group, and one of rows with equal doc_id and text."""
+    docs = _with_row(docs)
+    groups = near_duplicates.near_duplicate_groups(_texts(docs))
+    return _without(without_copies(docs, ROW), groups.where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    leaks = decontamination.contained_items(docs, jobs.read(spark, tables_dir, "benchmark"))
-    return _without(docs, leaks.select("doc_id").distinct())
+    docs = _with_row(docs)
+    return _without(docs, decontamination.contained_items(_texts(docs), jobs.read(spark, tables_dir, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,9 +49,18 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return packing.packed_sequences(docs, jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Add the key by which operators tell rows apart."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows whose doc_id is not among the dropped ones; rows without doc_id stay."""
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents but for those whose key is in the ``doc_id`` of ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
 
 
 STAGES = [
