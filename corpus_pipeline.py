@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import decontamination, jobs, near_duplicates, packing, quality, secret_scan
-from riskline.llm.storage import stored
-from riskline.operators.quality import without_copies
+from riskline.llm.storage import small_or_shuffled, stored
 
 ROW = "_row"
 
@@ -30,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Keep one document of each near-duplicate group, and one of rows with equal doc_id and text."""
     docs = _with_row(docs)
     groups = near_duplicates.near_duplicate_groups(_texts(docs))
-    return _without(without_copies(docs, ROW), groups.where("NOT kept"))
+    return _without(_one_of_each(docs), groups.where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,9 +57,20 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col(ROW).alias("doc_id"), "text")
 
 
+def _one_of_each(docs: DataFrame) -> DataFrame:
+    """One of the rows with equal keys. Only such rows are shuffled; the texts of all others stay where they are."""
+    repeated = stored(docs.groupBy(ROW).count().where("count > 1").select(ROW), "repeated-rows")
+    n = repeated.count()
+    if not n:
+        return docs
+    keys = small_or_shuffled(repeated, n)
+    return docs.join(keys, ROW, "left_anti").unionByName(docs.join(keys, ROW, "left_semi").dropDuplicates([ROW]))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents but for those whose key is in the ``doc_id`` of ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
+    """The documents but for those whose key is in the ``doc_id`` of ``dropped``; no text is shuffled for a short list."""
+    keys = stored(dropped.select(F.col("doc_id").alias(ROW)).distinct(), "dropped-rows")
+    return docs.join(small_or_shuffled(keys), ROW, "left_anti").drop(ROW)
 
 
 STAGES = [
