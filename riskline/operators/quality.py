@@ -7,8 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskline.session import materialize
+
 ALLOWED_TERMS = [6, 12, 24, 36, 48, 60]
 
+BROADCAST_ROWS = 1_000_000  # ids only: at most some tens of MB on each executor
+
 
 def _violations(rules: list[tuple[str, Column]]) -> Column:
     """Names of the broken rules, in rule order; a NULL input breaks no rule."""
@@ -110,10 +114,16 @@ def redelivered_rows(df: DataFrame, key: str, long_text: str) -> DataFrame:
         "r.*", F.col("o._first").alias(f"original_{key}")).dropDuplicates([key])
 
 
+def short_list(ids: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``ids`` computed once, and marked for broadcast if there are at most ``most``, so that what they are joined to is not shuffled."""
+    ids = materialize(ids)
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def without_copies(df: DataFrame, key: str) -> DataFrame:
     """One row of each key, where rows of one key are identical copies.
 
     Only rows of keys that occur several times are shuffled; the others pass straight through.
     """
-    repeated = df.groupBy(key).count().where("count > 1").select(key)
+    repeated = short_list(df.groupBy(key).count().where("count > 1").select(key))
     return df.join(repeated, key, "left_anti").unionByName(df.join(repeated, key, "left_semi").dropDuplicates([key]))

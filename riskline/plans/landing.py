@@ -54,7 +54,7 @@ def remove_redelivered_txns(spark: SparkSession, tables_dir: str, cleaned_path:
     """List payments delivered again under new ids, and write the transactions without them."""
     txns = tb.raw_transactions(spark, tables_dir)
     again = materialize(quality.redelivered_rows(txns, "txn_id", long_text="details"))
-    quality.without_copies(txns.join(again.select("txn_id"), "txn_id", "left_anti"), "txn_id").write.parquet(
+    quality.without_copies(txns.join(quality.short_list(again.select("txn_id")), "txn_id", "left_anti"), "txn_id").write.parquet(
         cleaned_path or os.path.join(work_dir(spark, "transactions"), "account_txns"))
     return again.select("txn_id", "original_txn_id", "client_id", "txn_ts", "amount")
 

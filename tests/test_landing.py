@@ -130,3 +130,14 @@ def test_payload_scores_are_logged_and_invalid_payloads_reported(spark, sf001, s
     checked = scoring.validate_payloads(spark, sf001)
     assert sorted(invalid.select("payload_id").collect()) == sorted(checked.filter("NOT valid").select("payload_id").collect())
     assert invalid.filter("parse_ok AND size(missing_keys) = 0").count() == 0
+
+
+def test_the_cleaned_transactions_hold_each_payment_once(spark, sf001, tmp_path):
+    from riskline.plans import landing
+    from riskline.sources import tables as tb
+
+    cleaned = tmp_path / "cleaned"
+    again = landing.remove_redelivered_txns(spark, sf001, str(cleaned / "account_txns")).count()
+    left = tb.read_table(spark, str(cleaned), "account_txns")
+    assert again > 0 and left.count() == left.distinct().count() == tb.transactions(spark, sf001).count() - again
+    assert landing.remove_redelivered_txns(spark, str(cleaned)).count() == 0
