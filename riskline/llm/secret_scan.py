@@ -310,7 +310,7 @@ def train_field(docs: DataFrame, most: int = MOST_TRAINING_ROWS, most_chars: int
     sizes = {r.likely: r for r in texts.groupBy("likely").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
     share = lambda r: int(1_000_000 * min(1.0, most / 2 / r.n, most_chars / 2 / max(1, r.chars)))
     step = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = texts.where(reduce(or_, [(F.col("likely") == k) & (step < share(r)) for k, r in sizes.items()], F.lit(False))).select("text").distinct()
+    sample = texts.where(reduce(or_, [(step < share(r)) & (F.col("likely") == k) for k, r in sizes.items()], F.lit(False))).select("text").distinct()
     return fitted_in_a_task(sample, lambda rows: fit([
         example for text in sorted(row["text"] for row in rows) for example in labelled_chains(text)]))
 
