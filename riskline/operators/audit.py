@@ -80,3 +80,27 @@ def monthly_performance(log: DataFrame, apps: DataFrame) -> DataFrame:
             .join(ev.calibration_error(known, "y", "score", by), by, "left")
             .fillna(0, ["n_decided", "n_labelled"])
             .select(*by, "n_decided", "n_labelled", "default_rate", "mean_score", "auc", "brier", "ece"))
+
+
+def swap_sets(log: DataFrame, apps: DataFrame, production_threshold: float, candidate_threshold: float) -> DataFrame:
+    """Whom production and candidate model would approve, alone or both, and how those applicants repaid.
+
+    Of each application the latest decision with a challenger score counts. Scores
+    and thresholds are compared as decimals of six places. Always four rows.
+    ``apps`` must have identical copies removed.
+    """
+    within = lambda score, threshold: F.col(score).cast("decimal(38,6)") <= F.lit(threshold).cast("decimal(38,6)")
+    production, candidate = within("score", production_threshold), within("challenger_score", candidate_threshold)
+    name = (F.when(production & candidate, "both_approve").when(candidate, "swap_in").when(production, "swap_out")
+            .otherwise("both_decline"))
+    latest = latest_per_key(log.select("application_id", "decision_id", "score", "challenger_score").where(
+        "challenger_score IS NOT NULL"), ["application_id"], "decision_id")
+    found = latest.join(apps.select("application_id", "amount", "has_default_12m"), "application_id").groupBy(
+        name.alias("swap_set")).agg(
+        F.count("*").alias("n"), F.sum("amount").alias("total_amount"), F.count("has_default_12m").alias("n_labelled"),
+        F.avg(F.col("has_default_12m").cast("double")).alias("default_rate"))
+    every = log.sparkSession.createDataFrame([(s,) for s in ("both_approve", "swap_in", "swap_out", "both_decline")], "swap_set string")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return every.join(found, "swap_set", "left").select(
+        "swap_set", count("n"), F.coalesce("total_amount", F.lit(0)).cast("decimal(24,2)").alias("total_amount"),
+        count("n_labelled"), "default_rate")

@@ -135,14 +135,19 @@ def fit_preprocessor(train: DataFrame) -> PipelineModel:
     return preprocessor(numeric_prep(counts).collect(), categorical_prep(counts).collect())
 
 
-def fold_preprocessors(data: DataFrame, folds: int) -> dict[int, PipelineModel]:
-    """For each fold the preprocessing fitted on all other folds; one pass over the rows serves all."""
+def _preprocessors(data: DataFrame, part: str, learners: list[int], learns: str) -> dict[int, PipelineModel]:
+    """The preprocessing of each learner, fitted on the parts of the rows that it ``learns`` from; one pass serves all."""
     counts = materialize(
-        value_counts(data, by=["fold"]).withColumn("held", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
-        .where("held != fold").groupBy("held", "column_name", "v", "level").agg(F.sum("cnt").alias("cnt")))
-    numeric, categorical = numeric_prep(counts, by=["held"]).collect(), categorical_prep(counts, by=["held"]).collect()
-    return {k: preprocessor([r for r in numeric if r["held"] == k], [r for r in categorical if r["held"] == k])
-            for k in range(folds)}
+        value_counts(data, by=[part]).withColumn("learner", F.explode(F.array(*map(F.lit, learners))))
+        .where(learns).groupBy("learner", "column_name", "v", "level").agg(F.sum("cnt").alias("cnt")))
+    numeric, categorical = numeric_prep(counts, by=["learner"]).collect(), categorical_prep(counts, by=["learner"]).collect()
+    return {k: preprocessor([r for r in numeric if r["learner"] == k], [r for r in categorical if r["learner"] == k])
+            for k in learners}
+
+
+def fold_preprocessors(data: DataFrame, folds: int) -> dict[int, PipelineModel]:
+    """For each fold the preprocessing fitted on all other folds."""
+    return _preprocessors(data, "fold", list(range(folds)), "learner != fold")
 
 
 def balanced_weights(train: DataFrame, label: str = "target") -> Column:
@@ -287,6 +292,46 @@ def cross_validated_auc(train: DataFrame, folds: DataFrame, families: dict[str,
     return roc_auc_gini(reduce(DataFrame.unionByName, scored), "target", "raw_score", ["family", "fold"])
 
 
+def walk_forward(rows: DataFrame, family: str = "logistic", params: dict | None = None, parallelism: int = 4) -> DataFrame:
+    """For each calendar quarter, how well a model ranks its applications that knew only the labels known when it began.
+
+    ``rows`` are labelled feature rows with ``target``. A label is known twelve
+    months after the application. Preprocessing and model are fitted anew for each
+    quarter; all quarters' preprocessing comes from one pass, and up to
+    ``parallelism`` fits run at once. A quarter is left out while its training rows
+    lack a class. The driver holds only counts by quarter.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from riskline.operators.evaluation import roc_auc_gini
+
+    applied = F.col("applied_at")
+    at_once = applied == F.trunc(applied.cast("date"), "quarter").cast("timestamp_ntz")  # known as the same quarter begins a year later
+    data = materialize(rows.withColumn("quarter", F.year(applied) * 4 + F.quarter(applied) - 1).withColumn(
+        "known", F.col("quarter") + F.when(at_once, 4).otherwise(5)))
+    sizes = data.groupBy("quarter").agg(F.count("*").alias("n_test"), F.avg("target").alias("default_rate"))
+    known = data.groupBy("known").agg(F.count("*").alias("n"), F.sum("target").alias("bad")).collect()
+    trained = {}
+    for quarter in sorted(r.quarter for r in sizes.select("quarter").collect()):
+        n, bad = (sum(r[c] for r in known if r.known <= quarter) for c in ("n", "bad"))
+        if 0 < bad < n:
+            trained[quarter] = n
+    if not trained:
+        return data.sparkSession.createDataFrame([], "quarter_start date, n_train long, n_test long, default_rate double, auc double")
+    preps = _preprocessors(data, "known", list(trained), "known <= learner")
+
+    def score(quarter: int) -> DataFrame:
+        model = fit_classifier(data.where(F.col("known") <= quarter), family, params, preps[quarter])
+        return raw_scores(model, data.where(F.col("quarter") == quarter)).select("quarter", "target", "raw_score")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(score, trained))
+    start = F.make_date(F.floor(F.col("quarter") / 4).cast("int"), F.col("quarter") % 4 * 3 + 1, F.lit(1))
+    n_train = data.sparkSession.createDataFrame(list(trained.items()), "quarter int, n_train long")
+    return sizes.join(n_train, "quarter").join(roc_auc_gini(scored, "target", "raw_score", ["quarter"]), "quarter").select(
+        start.alias("quarter_start"), "n_train", "n_test", "default_rate", "auc")
+
+
 def select_champion(fold_auc: DataFrame, order: list[str]) -> DataFrame:
     """Mean and population deviation of fold AUC per family; highest mean wins, earlier family on ties."""
     from riskline.operators.evaluation import with_scalars

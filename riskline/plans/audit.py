@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.functions.contract import DEFAULT_STORED_THRESHOLD
 from riskline.operators import audit
+from riskline.operators.registry import alias_resolution
 from riskline.plans.models import MODEL_NAME
 from riskline.session import materialize, work_dir
 from riskline.sources import landing as ld
@@ -37,6 +39,14 @@ def report_model_performance(spark: SparkSession, tables_dir: str, created_at: s
     return report
 
 
+def swap_set_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who would be newly approved or declined if the candidate model replaced the production model."""
+    named = alias_resolution(tb.read_table(spark, tables_dir, "model_versions")).where(F.col("model_name") == MODEL_NAME)
+    thresholds = {r.alias: r.threshold for r in named.where(F.col("alias").isin("production", "candidate")).collect()}
+    return audit.swap_sets(tb.decision_log(spark, tables_dir), tb.applications(spark, tables_dir),
+                           *(thresholds.get(alias, DEFAULT_STORED_THRESHOLD) for alias in ("production", "candidate")))
+
+
 # Reference SQL (DuckDB dialect), which tests compare the jobs with.
 RECONCILE_DECISIONS_SQL = """
 WITH v AS (SELECT DISTINCT version::VARCHAR AS model_version, coalesce(threshold, 0.35) AS t FROM model_versions WHERE model_name = 'credit_pd'),
@@ -74,3 +84,18 @@ SELECT x.batch_name, count(s.score) AS n_decided, count(y) AS n_labelled, avg(y)
   any_value(auc) AS auc, avg((score - y) ** 2) AS brier, any_value(ece) AS ece
 FROM (SELECT DISTINCT batch_name FROM m) x LEFT JOIN s USING (batch_name) LEFT JOIN p USING (batch_name) LEFT JOIN e USING (batch_name) GROUP BY 1
 """
+
+SWAP_SET_ANALYSIS_SQL = """
+WITH t AS (SELECT coalesce(max(CASE WHEN alias = 'production' THEN t END), 0.35)::DECIMAL(18,6) AS production,
+             coalesce(max(CASE WHEN alias = 'candidate' THEN t END), 0.35)::DECIMAL(18,6) AS candidate
+           FROM (SELECT alias, arg_max(coalesce(threshold, 0.35), (registered_at, version)) AS t FROM model_versions
+                 WHERE model_name = 'credit_pd' GROUP BY 1)),
+d AS (SELECT application_id, arg_max(score, decision_id) AS score, arg_max(challenger_score, decision_id) AS challenger_score
+      FROM decision_log WHERE challenger_score IS NOT NULL GROUP BY 1),
+s AS (SELECT CASE WHEN score <= production AND challenger_score <= candidate THEN 'both_approve' WHEN challenger_score <= candidate THEN 'swap_in'
+               WHEN score <= production THEN 'swap_out' ELSE 'both_decline' END AS swap_set, amount, has_default_12m
+      FROM d JOIN (SELECT DISTINCT * FROM loan_applications) USING (application_id), t)
+SELECT n.swap_set, count(s.amount) AS n, coalesce(sum(amount), 0) AS total_amount, count(has_default_12m) AS n_labelled,
+  avg(has_default_12m::INT) AS default_rate
+FROM (VALUES ('both_approve'), ('swap_in'), ('swap_out'), ('both_decline')) n(swap_set) LEFT JOIN s USING (swap_set) GROUP BY 1
+"""

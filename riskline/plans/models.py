@@ -23,8 +23,9 @@ from riskline.functions.expressions import decide
 from riskline.operators import drift as dr
 from riskline.operators import evaluation as ev
 from riskline.operators import forecast as fc
+from riskline.operators import quality
 from riskline.operators import training as tr
-from riskline.operators.features import credit_features
+from riskline.operators.features import credit_features, lookback_pairs, salting_plan
 from riskline.operators.monitoring_log import retrain_signal
 from riskline.operators.ordered import exact_quantiles
 from riskline.operators.scoring import fallback_scoring
@@ -248,6 +249,39 @@ def rescore_fallback_decisions(spark: SparkSession, tables_dir: str, store: str
         (F.col("decision") != F.col("old_decision")).alias("changed"))
 
 
+def correct_redelivery_decisions(spark: SparkSession, tables_dir: str, store: str | None = None,
+                                 decided_at: str = "2026-08-01 00:00:00", log_path: str | None = None) -> DataFrame:
+    """Rescore decided applications whose features counted payments that had been delivered twice.
+
+    Features are computed with and without the repeated payments, for the
+    applications that have any in their look-back window. The model that rescores
+    fallback decisions scores both; where the decision changes, the new one is
+    appended to a decision log of this run.
+    """
+    log, txns, clients = tb.decision_log(spark, tables_dir), tb.raw_transactions(spark, tables_dir), tb.borrowers(spark, tables_dir)
+    again = materialize(quality.redelivered_rows(txns, "txn_id", long_text="details").select("txn_id", "client_id", "txn_ts"))
+    apps = tb.applications(spark, tables_dir).join(log.select("application_id"), "application_id", "left_semi")
+    removed = materialize(lookback_pairs(apps, again, hot=salting_plan(again)).groupBy("application_id").agg(
+        F.count("*").alias("n_removed")))
+    apps = materialize(apps.join(removed, "application_id", "left_semi"))
+    cleaned = txns.join(quality.short_list(again.select("txn_id")), "txn_id", "left_anti")
+    before, after = (credit_features(apps, rows, clients, only_their_clients=True).select("application_id", F.struct("*").alias(side))
+                     for side, rows in (("before", txns), ("after", cleaned)))
+    distorted = materialize(before.join(after, "application_id").where("NOT before <=> after"))
+    champion = _model_for_alias(spark, tables_dir, store or model_store(spark, tables_dir, "exported"), "production")
+    old, new = (score_requests(distorted.select(f"{side}.*"), champion, None).select(
+        "application_id", "model_version", F.col("score").alias(f"score_{side}"), F.col("decision").alias(f"decision_{side}"))
+        for side in ("before", "after"))
+    corrected = materialize(old.join(new.drop("model_version"), "application_id").join(removed, "application_id").select(
+        "application_id", "n_removed", "model_version", "score_before", "score_after", "decision_before", "decision_after",
+        (F.col("decision_before") != F.col("decision_after")).alias("changed")))
+    ld.append_decisions(log, corrected.where("changed").select(
+        "application_id", "model_version", F.col("score_after").alias("score"), F.col("decision_after").alias("decision"),
+        F.lit(None).cast("double").alias("challenger_score")),
+        log_path or os.path.join(work_dir(spark, "decisions"), "decision_log"), decided_at)
+    return corrected
+
+
 def retrain_on_drift(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Train a candidate model if the latest drift report warrants it; list all versions afterwards.
 

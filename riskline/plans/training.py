@@ -77,3 +77,8 @@ def fit_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = rows.filter(F.col("split").isin("validation", "test"))
     return tr.calibrated_scores(calibrated, held).select(
         "application_id", "split", "raw_score", F.col("p_default").alias("calibrated"))
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the logistic model would have held up, trained anew for each quarter on the labels known by then."""
+    return tr.walk_forward(labelled_rows(spark, tables_dir))

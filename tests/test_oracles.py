@@ -64,6 +64,7 @@ CASES = [
     ("monitoring", "column_profile", ["side", "column_name"]),
     ("reports", "check_constraints", ["table_name", "row_id"]),
     ("audit", "reconcile_decisions", ["decision_id"]),
+    ("audit", "swap_set_analysis", ["swap_set"]),
     ("audit", "fairness_audit", ["attribute", "group_value"]),
     ("audit", "report_model_performance", ["batch_name"]),
     ("landing", "remove_redelivered_txns", ["txn_id"]),
