@@ -91,9 +91,10 @@ def test_unnamed_and_missing_documents(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_components_of_a_chain_and_a_star(spark):
+@pytest.mark.parametrize("task_links", [10, 500_000])  # more links than a task holds, and fewer
+def test_components_of_a_chain_and_a_star(spark, task_links):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), task_links).collect()
     assert {r.node: r.component for r in found} == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 140)}
 
 
