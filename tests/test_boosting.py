@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from riskline.operators import boosting
@@ -33,6 +36,14 @@ def test_one_task_or_many_give_the_same_trees(rows):
     assert scores(boosting.fit(rows.repartition(5), settings, rows_per_block=200)) == whole
 
 
+def test_sums_of_gradients_stay_out_of_the_driver(rows, monkeypatch):
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda self: collected.append(collect(self)) or collected[-1])
+    boosting.fit(rows, boosting.Settings(rounds=2, depth=3), rows_per_block=200)
+    assert len(collected) >= 2 * 3  # one job for each level
+    assert max(len(pickle.dumps(found)) for found in collected) < 10_000  # a histogram has 5 x 64 sums for each node
+
+
 def test_mllib_applies_the_same_model_and_unseen_rows_are_ranked(rows, spark):
     fitted = boosting.fit(rows, boosting.Settings(rounds=40))
     found = scores(fitted)
