@@ -33,3 +33,13 @@ def test_score_summary_gathers_no_month_in_one_buffer(spark):
     want = {r.batch_name: r.q for r in scored.groupBy("batch_name").agg(F.percentile("score", [0.1, 0.5, 0.9]).alias("q")).collect()}
     assert all(abs(found["2026-01"][f"{p}%"] - q) < 1e-12 for p, q in zip((10, 50, 90), want["2026-01"]))
     assert found["2026-01"]["count"] == 301 and found["2026-02"]["50%"] == 0.5 and found["2026-03"]["50%"] is None
+
+
+def test_versions_of_one_family_are_fitted_once(spark, sf001, monkeypatch, scratch):
+    monkeypatch.setattr(models, "model_store", lambda *_: os.path.join(scratch, "models"))
+    fits, fit = [], models._fit_calibrated
+    monkeypatch.setattr(models, "_fit_calibrated", lambda rows, family, params: fits.append(family) or fit(rows, "logistic", params))
+    logged = models.score_applications(spark, sf001)
+    assert fits == ["boosted_trees"]  # both aliases of the registry name versions of this family
+    new = logged.where("decided_at = '2026-08-01'").collect()
+    assert new and {r.model_version for r in new} == {"11"} and all(r.challenger_score is not None for r in new)
