@@ -86,3 +86,10 @@ def test_champion_of_all_families_with_documented_settings(spark, sf001):
     assert set(found) == set(models.FAMILIES) and all(r.n_folds == 5 and 0.4 < r.mean_auc < 1 for r in found.values())
     champion = max(found.values(), key=lambda r: r.mean_auc)
     assert [r.family for r in found.values() if r.is_champion] == [champion.family]
+
+
+def test_a_few_hundred_thousand_rows_need_no_job_for_each_level(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_grow_in_steps", lambda *_: pytest.fail("a job for each level"))
+    data = spark.range(150_000).selectExpr("0 AS model", "id AS key", "array(id % 7D) AS x", "int(id % 7 > 3) AS label", "1D AS weight")
+    fitted = boosting.fit(data.withColumn("features", array_to_vector("x")), boosting.Settings(rounds=2, depth=2))
+    assert fitted.scores().where("score > 0.5").count() == data.where("label = 1").count()
