@@ -123,3 +123,12 @@ def test_refit_with_same_seed_gives_same_output(planted):
     b = tr.raw_scores(tr.fit_classifier(train.repartition(5), "random_forest", params), test)
     key = ["application_id"]
     assert a.select(*key, "raw_score").orderBy(*key).collect() == b.select(*key, "raw_score").orderBy(*key).collect()
+
+
+def test_a_logistic_fit_on_few_rows_runs_in_one_task(spark, monkeypatch):
+    parts, fit = [], tr.LogisticRegression.fit
+    monkeypatch.setattr(tr.LogisticRegression, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    values = [F.col("id").alias("application_id"), (F.col("id") % 2).cast("int").alias("target")]
+    values += [(F.col("id") % 5).cast("double").alias(c) for c in tr.NUMERIC_FEATURES] + [F.lit("a").alias(c) for c in tr.CATEGORICAL_FEATURES]
+    tr.fit_classifier(spark.range(100, numPartitions=6).select(*values), "logistic", {"maxIter": 2})
+    assert parts == [1]
